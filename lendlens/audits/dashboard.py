@@ -5,15 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlens.functions.arithmetic import amount_sum
 from lendlens.functions.text import folded, known
 from lendlens.operators.scopes import in_every_scope, year_scope
 from lendlens.operators.spelling import near_matches
-from lendlens.operators.totals import counted_totals, grouped_totals, merge_partials, side_by_side
+from lendlens.operators.totals import (
+    TABLE_NO,
+    counted_totals,
+    grouped_totals,
+    merge_partials,
+    numbered,
+)
 from lendlens.period import ALL_YEARS, Scope, parse_scope
 from lendlens.plans.charts import ALL_CHARTS, LIVE_CHARTS, SLICE, label_subtotals
 from lendlens.sources.scratch import materialize
 from lendlens.sources.warehouse import Facts, Warehouse
-from lendlens.tables import AMOUNT_TOTAL, CHARTS, COORDINATES, MEASURES
+from lendlens.tables import CHARTS, COORDINATES, MEASURES
 
 
 def chart_drift(charts: DataFrame, facts: Sequence[DataFrame], scope: Scope) -> DataFrame:
@@ -22,8 +29,9 @@ def chart_drift(charts: DataFrame, facts: Sequence[DataFrame], scope: Scope) ->
     A row is `'missing'` if it is not stored, an `'orphan'` if it has no facts, and otherwise
     `'current'` or `'stale'`.
     """
-    partials = [label_subtotals(year_scope(table, scope), LIVE_CHARTS) for table in facts]
-    fresh = merge_partials(partials, SLICE).select(*SLICE, F.struct(*MEASURES).alias("fresh"))
+    rows = numbered([grouped_totals(year_scope(table, scope), LIVE_CHARTS) for table in facts])
+    fresh = merge_partials([label_subtotals(rows, LIVE_CHARTS, [TABLE_NO])], SLICE)
+    fresh = fresh.select(*SLICE, F.struct(*MEASURES).alias("fresh"))
     shown = (F.col("scope") == parse_scope(scope)) & F.col("chart_type").isin(*LIVE_CHARTS)
     stored = charts.where(shown).select(*SLICE, F.struct(*MEASURES).alias("stored"))
     status = (
@@ -41,28 +49,23 @@ def chart_drift(charts: DataFrame, facts: Sequence[DataFrame], scope: Scope) ->
 
 def collapsed_subtotals(facts: Facts, dims: Sequence[str] = ("province", *ALL_CHARTS)) -> DataFrame:
     """The labels, in every scope, whose subtotal is identical in both tables and so counts once."""
-    measures = ["rows", *MEASURES]
-
-    def subtotals(table: DataFrame) -> DataFrame:
-        combined = grouped_totals(table.withColumn("rows", F.lit(1)), ["loan_year", *dims], measures)
-        return in_every_scope(label_subtotals(combined, dims, ["loan_year"], measures), SLICE)
-
-    sides = {side: subtotals(table) for side, table in facts._asdict().items()}
-    history, current = (F.struct(*(f"{side}_{name}" for name in MEASURES)) for side in sides)
+    rows = numbered([counted_totals(table, ["loan_year", *dims]) for table in facts])
+    yearly = label_subtotals(rows, dims, [TABLE_NO, "loan_year"], ["row_count", *MEASURES])
+    row_counts = [
+        F.max(F.when(F.col(TABLE_NO) == n, F.col("row_count"))).alias(f"{side}_rows")
+        for n, side in enumerate(facts._fields)
+    ]
     return (
-        side_by_side(sides, ["scope", *SLICE])
-        .where(history == current)
-        .select(
-            "scope",
-            F.col("chart_type").alias("dimension"),
-            "label",
-            "history_rows",
-            "current_rows",
-            F.col("history_borrowers").alias("shown_borrowers"),
-            F.col("history_disbursed").alias("shown_disbursed"),
-            (F.col("history_borrowers") * 2).alias("plain_borrowers"),
-            (F.col("history_disbursed") * 2).cast(AMOUNT_TOTAL).alias("plain_disbursed"),
+        in_every_scope(yearly, [TABLE_NO, *SLICE])
+        .groupBy("scope", F.col("chart_type").alias("dimension"), "label", *MEASURES)
+        .agg(
+            *row_counts,
+            *(F.col(name).alias(f"shown_{name}") for name in MEASURES),
+            F.sum("borrowers").alias("plain_borrowers"),
+            amount_sum("disbursed").alias("plain_disbursed"),
         )
+        .dropna(subset=["history_rows", "current_rows"])
+        .drop(*MEASURES)
     )
 
 

@@ -1,4 +1,8 @@
-"""The rules by which a feed record, sixteen fields of text, becomes a fact row."""
+"""The rules by which a feed record, sixteen fields of text, becomes a fact row.
+
+The rules are put together as SQL text. Built from Column objects, they would cost more than a
+thousand calls into the JVM each time they are used.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,39 +11,57 @@ from lendlens.tables import FACT_SCHEMA, FEED_KEYS
 
 # How the numeric fields must be written. A cast alone would also accept `+5`, `4.5E6` or a third
 # decimal, which it would silently drop.
-_WHOLE_NUMBER = r"\A-?[0-9]+\z"
-_MONEY = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
 NUMBER_FORMATS = {
-    "loan_year": _WHOLE_NUMBER,
-    "loan_month": _WHOLE_NUMBER,
-    "borrowers": _WHOLE_NUMBER,
-    "disbursed": _MONEY,
+    "loan_year": "-?[0-9]+",
+    "loan_month": "-?[0-9]+",
+    "borrowers": "-?[0-9]+",
+    "disbursed": "-?[0-9]+([.][0-9]{1,2})?",
 }
 
+# The four numbers as nearly every record has them: unpadded, and too short to overflow. Matching
+# this once spares such a record four matches and four casts.
+_PLAIN_NUMBERS = "[0-9]{1,9};[0-9]{1,9};[0-9]{1,18};[0-9]{1,18}([.][0-9]{1,2})?"
+
+_ALL_NULL = f"coalesce({', '.join(FEED_KEYS.values())}) IS NULL"
+
 
-def typed_field(fact_column: str) -> Column:
-    """One fact column from its feed field. Text is untouched; a blank number is null."""
-    field = F.col(FEED_KEYS[fact_column])
-    if fact_column in NUMBER_FORMATS:
-        field = F.trim(field).try_cast(FACT_SCHEMA[fact_column].dataType)
-    return field.alias(fact_column)
+def typed_fact() -> Column:
+    """A good record as a struct of the fact columns. Text is untouched; a blank number is null."""
+    return F.expr(f"struct({', '.join(f'{_typed(name)} AS {name}' for name in FEED_KEYS)})")
 
 
 def is_malformed(fact_column: str) -> Column:
     """Whether a numeric field holds text that is no such number, or one too large for its type."""
-    text = F.trim(FEED_KEYS[fact_column])
-    fits = text.rlike(NUMBER_FORMATS[fact_column]) & typed_field(fact_column).isNotNull()
-    return text.isNotNull() & (text != "") & ~fits
+    return F.expr(_malformed(fact_column))
 
 
 def is_all_null() -> Column:
     """Whether no field arrived at all, which is what an error object in an array looks like."""
-    return F.coalesce(*FEED_KEYS.values()).isNull()
+    return F.expr(_ALL_NULL)
 
 
 def record_fault() -> Column:
     """Why a record is bad: `'all_null'` or the key of its first malformed number. Null if good."""
-    fault = F.when(is_all_null(), "all_null")
-    for fact_column in NUMBER_FORMATS:
-        fault = fault.when(is_malformed(fact_column), FEED_KEYS[fact_column])
-    return fault
+    numbers = " || ';' || ".join(FEED_KEYS[name] for name in NUMBER_FORMATS)
+    faults = " ".join(f"WHEN {_malformed(name)} THEN '{FEED_KEYS[name]}'" for name in NUMBER_FORMATS)
+    return F.expr(
+        f"CASE WHEN {_matches(numbers, _PLAIN_NUMBERS)} THEN NULL"
+        f" WHEN {_ALL_NULL} THEN 'all_null' {faults} END"
+    )
+
+
+def _typed(fact_column: str) -> str:
+    field = FEED_KEYS[fact_column]
+    if fact_column not in NUMBER_FORMATS:
+        return field
+    return f"try_cast(trim({field}) AS {FACT_SCHEMA[fact_column].dataType.simpleString()})"
+
+
+def _malformed(fact_column: str) -> str:
+    text = f"trim({FEED_KEYS[fact_column]})"
+    fits = f"{_matches(text, NUMBER_FORMATS[fact_column])} AND {_typed(fact_column)} IS NOT NULL"
+    return f"({text} <> '' AND NOT ({fits})) IS TRUE"
+
+
+def _matches(text: str, pattern: str) -> str:
+    return rf"({text}) RLIKE r'\A{pattern}\z'"

@@ -1,8 +1,6 @@
 """Expressions over labels: the names of places, institutions and categories."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,12 +8,12 @@ from pyspark.sql import functions as F
 
 def or_blank(name: str) -> Column:
     """The label under its own name, with null shown as `''`, the dashboard's "unknown"."""
-    return F.coalesce(name, F.lit("")).alias(name)
+    return F.expr(f"coalesce({name}, '') AS {name}")
 
 
 def known(*names: str) -> Column:
     """Whether all these labels are neither null nor `''`."""
-    return reduce(operator.and_, [F.col(name) != "" for name in names])
+    return F.expr(" AND ".join(f"{name} <> ''" for name in names))
 
 
 def folded(label: Column | str) -> Column:
@@ -30,8 +28,8 @@ def skeleton(label: Column | str) -> Column:
 
 def each_label(names: Sequence[str], name_as: str, value_as: str) -> Column:
     """A generator that turns these columns into one row each: the column's name and its value."""
-    pairs = [part for name in names for part in (F.lit(name), F.col(name))]
-    return F.stack(F.lit(len(names)), *pairs).alias(name_as, value_as)
+    pairs = ", ".join(f"'{name}', {name}" for name in names)
+    return F.expr(f"stack({len(names)}, {pairs}) AS ({name_as}, {value_as})")
 
 
 def heaviest(label: str, weight: str) -> Column:

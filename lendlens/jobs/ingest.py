@@ -21,6 +21,7 @@ from lendlens.plans.feed import (
 )
 from lendlens.plans.snapshots import merge_cells
 from lendlens.sources.landing import FETCH, land_responses, landed_responses
+from lendlens.sources.scratch import cached
 from lendlens.sources.warehouse import Warehouse
 from lendlens.tables import FACT_COLUMNS, FACTS_CURRENT, FEED_RECORDS, FEED_RESPONSES, Table
 
@@ -68,7 +69,8 @@ def load_snapshot(warehouse: Warehouse, feed: DataFrame, allow_empty: bool = Fal
 
 def ingest_snapshot(warehouse: Warehouse, run_date: date, allow_empty: bool = False) -> Verdict:
     """The ingest job: load the fetch that landed for the run date and its year."""
-    return load_snapshot(warehouse, snapshot_read(warehouse, run_date), allow_empty)
+    with cached(snapshot_read(warehouse, run_date)) as feed:
+        return load_snapshot(warehouse, feed, allow_empty)
 
 
 def ingest_backlog(warehouse: Warehouse) -> DataFrame:

@@ -20,12 +20,19 @@ from lendlens.tables import MEASURES
 
 Merge = Literal["distinct", "all"]
 
+TABLE_NO = "table_no"
+
 
 def pooled(tables: Sequence[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of the tables, repeats included. `fill_missing` lets their columns differ."""
     return reduce(lambda rows, more: rows.unionByName(more, fill_missing), tables)
 
 
+def numbered(tables: Sequence[DataFrame]) -> DataFrame:
+    """All rows of the tables, each with the position of its table as `table_no`."""
+    return pooled([table.withColumn(TABLE_NO, F.lit(n)) for n, table in enumerate(tables)])
+
+
 def sums(rows: DataFrame, measures: Sequence[str] = MEASURES) -> list[Column]:
     """One aggregate per measure of `rows`, under the measure's own name."""
     amounts = {field.name for field in rows.schema if isinstance(field.dataType, DecimalType)}
@@ -63,11 +70,16 @@ def merge_partials(
 ) -> DataFrame:
     """One total per key from the subtotals of several tables.
 
-    A null label joins `''` only here, after identical subtotals have been found.
+    A null label joins `''` only after identical subtotals have been found. Both steps share one
+    shuffle, which brings together a key's few subtotals.
     """
-    subtotals = union_partials(partials, merge)
+    if not keys:
+        return global_totals(union_partials(partials, merge))
+    subtotals = pooled(partials)
     labels = {field.name for field in subtotals.schema if isinstance(field.dataType, StringType)}
-    return grouped_totals(subtotals, [or_blank(key) if key in labels else key for key in keys])
+    shown = [or_blank(key) if key in labels else key for key in keys]
+    together = subtotals.select(*shown, F.struct(*keys), *MEASURES).repartition(*keys)
+    return grouped_totals(union_partials([together], merge), keys)
 
 
 def merged_totals(
@@ -78,21 +90,20 @@ def merged_totals(
 
 
 def merged_shares(
-    partials: Sequence[DataFrame], within: Sequence[str], label: str, merge: Merge = "distinct"
+    subtotals: DataFrame, within: Sequence[str], label: str, merge: Merge = "distinct"
 ) -> DataFrame:
     """Merged totals per label, with `share_pct`, the label's share of its group's borrowers.
 
-    The group's total is merged from the tables' own totals. It is not the sum of the labels, which
-    is smaller whenever a single label's subtotal is identical in two tables. Both sides of the join
-    start from the same shuffle of `partials`, so no table is scanned twice.
+    `subtotals` has one row per `table_no`, group and label. A group's total is merged from the
+    tables' own totals. It is not the sum of its labels, which is smaller whenever a single label's
+    subtotal is identical in two tables. Both sides of the join start from the same shuffle, so no
+    table is scanned twice.
     """
-    totals = merged_totals(partials, within, merge)
-    return (
-        merge_partials(partials, [*within, label], merge)
-        .join(totals.select(*within, F.col("borrowers").alias("total")), list(within))
-        .withColumn("share_pct", percent_round(share_of_total("borrowers", "total")))
-        .drop("total")
-    )
+    per_table = grouped_totals(subtotals, [TABLE_NO, *within])
+    totals = merge_partials([per_table], within, merge).selectExpr(*within, "borrowers AS total")
+    share = percent_round(share_of_total("borrowers", "total")).alias("share_pct")
+    labels = merge_partials([subtotals], [*within, label], merge)
+    return labels.join(totals, list(within)).select(*within, label, *MEASURES, share)
 
 
 def side_by_side(sides: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -110,9 +121,5 @@ def side_by_side(sides: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame:
 
 def condense(facts: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
     """Stand-ins for the fact tables, made in one scan, that give the same sums over these keys."""
-    subtotals = [
-        grouped_totals(table, keys).withColumn("table_no", F.lit(number))
-        for number, table in enumerate(facts)
-    ]
-    stored = materialize(pooled(subtotals))
-    return [stored.where(F.col("table_no") == n).drop("table_no") for n in range(len(facts))]
+    stored = materialize(numbered([grouped_totals(table, keys) for table in facts]))
+    return [stored.where(f"{TABLE_NO} = {n}").drop(TABLE_NO) for n in range(len(facts))]

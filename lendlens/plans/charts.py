@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lendlens.functions.text import each_label, or_blank
 from lendlens.operators.merge import insert_missing, update_matched, upsert
 from lendlens.operators.scopes import in_every_scope, year_scope
-from lendlens.operators.totals import Merge, grouped_totals, merged_shares
+from lendlens.operators.totals import TABLE_NO, Merge, grouped_totals, merged_shares, numbered
 from lendlens.period import ALL_YEARS, Scope, parse_scope
 from lendlens.sources.warehouse import Warehouse
 from lendlens.tables import CHARTS, MEASURES
@@ -29,26 +29,28 @@ Mode = Literal["update", "upsert", "seed"]
 _WRITERS = {"update": update_matched, "upsert": upsert, "seed": insert_missing}
 
 
-def label_subtotals(
-    facts: DataFrame, dims: Sequence[str], by: Sequence[str] = (), measures=MEASURES
+def combination_totals(
+    facts: DataFrame, dims: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """One table's sums per `chart_type` and `label`, with null labels still apart from `''`.
+    """The least of a fact table that its charts need.
 
-    The six chart dimensions have few combinations, so they are summed together first and only
-    those sums are repeated for each chart. With other dimensions that would not shrink the table.
+    The six chart dimensions have few combinations, so they are summed together, and only those sums
+    are then repeated for each chart. With other dimensions that would not shrink the table.
     """
-    if len(dims) > 1 and set(dims) <= set(ALL_CHARTS):
-        facts = grouped_totals(facts, [*by, *dims], measures)
-    slices = facts.select(*by, each_label(dims, *SLICE), *measures)
-    return grouped_totals(slices, [*by, *SLICE], measures)
+    if set(dims) <= set(ALL_CHARTS):
+        return grouped_totals(facts, [*by, *dims])
+    return facts.select(*by, *dims, *MEASURES)
 
 
-def charts_from_subtotals(
-    partials: Sequence[DataFrame], scope: Scope, merge: Merge = "distinct"
+def label_subtotals(
+    rows: DataFrame,
+    dims: Sequence[str],
+    by: Sequence[str] = (),
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
-    """Chart rows of one scope from the `label_subtotals` of each fact table."""
-    rows = merged_shares(partials, ["chart_type"], "label", merge)
-    return rows.withColumn("scope", F.lit(parse_scope(scope))).select(*CHARTS.schema.names)
+    """The sums per `by`, `chart_type` and `label`, with null labels still apart from `''`."""
+    slices = rows.select(*by, each_label(dims, *SLICE), *measures)
+    return grouped_totals(slices, [*by, *SLICE], measures)
 
 
 def charts_for_scope(
@@ -58,17 +60,27 @@ def charts_for_scope(
     merge: Merge = "distinct",
 ) -> DataFrame:
     """The charts of one scope. Shares are whole numbers each, so they need not add up to 100."""
-    partials = [label_subtotals(year_scope(table, scope), dims) for table in facts]
-    return charts_from_subtotals(partials, scope, merge)
+    rows = numbered([combination_totals(year_scope(table, scope), dims) for table in facts])
+    return charts_of_combinations(rows, scope, dims, merge)
+
+
+def charts_of_combinations(
+    rows: DataFrame, scope: Scope, dims: Sequence[str] = LIVE_CHARTS, merge: Merge = "distinct"
+) -> DataFrame:
+    """The same from the `numbered` combination totals that each fact table has in the scope."""
+    charts = merged_shares(label_subtotals(rows, dims, [TABLE_NO]), ["chart_type"], "label", merge)
+    return charts.withColumn("scope", F.lit(parse_scope(scope))).select(*CHARTS.schema.names)
 
 
 def charts_for_every_scope(
     facts: Sequence[DataFrame], dims: Sequence[str] = ALL_CHARTS, merge: Merge = "distinct"
 ) -> DataFrame:
     """The charts of each year that has facts, and of all years together."""
-    partials = [in_every_scope(label_subtotals(t, dims, ["loan_year"]), SLICE) for t in facts]
-    rows = merged_shares(partials, ["scope", "chart_type"], "label", merge)
-    return rows.select(*CHARTS.schema.names)
+    rows = numbered([combination_totals(table, dims, ["loan_year"]) for table in facts])
+    yearly = label_subtotals(rows, dims, [TABLE_NO, "loan_year"])
+    subtotals = in_every_scope(yearly, [TABLE_NO, *SLICE])
+    charts = merged_shares(subtotals, ["scope", "chart_type"], "label", merge)
+    return charts.select(*CHARTS.schema.names)
 
 
 def chart_rows(totals: DataFrame, dim: str, scope: Scope) -> DataFrame:

@@ -4,29 +4,27 @@ A decoded *feed* has one row per record, with the sixteen feed fields as text. A
 records leaves one placeholder row, so that failed and empty answers can still be counted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlens.functions.records import record_fault, typed_field
+from lendlens.functions.records import record_fault, typed_fact
 from lendlens.sources.landing import landed_fetch
 from lendlens.sources.warehouse import Warehouse
-from lendlens.tables import FACT_COLUMNS, FEED_KEYS, FEED_RECORDS
+from lendlens.tables import FEED_KEYS, FEED_RECORDS
 
 # What a row of a decoded feed stands for, in its `entry` column.
 RECORD, FAILED_BODY, EMPTY_BODY = "record", "failed_body", "empty_body"
 
 # Spark reads a bare JSON number through a double, which loses the digits of large amounts and
-# turns the malformed count `7.0` into something else. Quoting it first keeps it as written. A
-# quote after a word character always closes a string, so this matches only between key and value.
-_BARE_NUMBER = r'"(?<=\w")[ \t\r\n]*:[ \t\r\n]*(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
-
-# The parser stops after the first JSON value and accepts an object in place of an array. Inside
-# an envelope it has to read a body to its very end, and reports whatever it could not read.
-_RECORD_TYPE = "struct<" + ", ".join(f"{key}: string" for key in FEED_KEYS.values()) + ">"
-_ENVELOPE_TYPE = f"bodies array<array<{_RECORD_TYPE}>>, closed boolean, unreadable string"
+# changes how a malformed one is written. Quoting it first keeps it as it is. A quote after a word
+# character always closes a string, so a colon after that stands between a key and its value.
+_BARE_NUMBER = (
+    r':(?!")(?<=\w"\s{0,999}:)[ \t\r\n]*+(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+)
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -34,23 +32,26 @@ _STRICT_JSON = {
 }
 
 
-def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add `records`, the objects in `body`; null unless the body is a JSON array of objects."""
-    quoted = F.regexp_replace("body", _BARE_NUMBER, '":"$1"')
-    wrapped = F.concat(F.lit('{"bodies":['), quoted, F.lit('],"closed":true}'))
-    envelope = F.col("envelope")
-    records = F.get(envelope["bodies"], 0)
-    sound = (
-        envelope["unreadable"].isNull()
-        & envelope["closed"]
-        & (F.size(envelope["bodies"]) == 1)
-        & F.forall(records, lambda record: record.isNotNull())
+def parse_bodies(responses: DataFrame, fields: Collection[str] = FEED_KEYS.values()) -> DataFrame:
+    """Add `records`, the objects in `body`; null unless the body is a JSON array of objects.
+
+    Spark's parser stops after the first JSON value and takes an object in place of an array. So
+    the body is put inside an envelope, which the parser can close only by reading all of it.
+    Without `fields` the bodies are just checked, which is several times faster.
+    """
+    body = F.regexp_replace("body", _BARE_NUMBER, ':"$1"') if fields else F.col("body")
+    record = ", ".join(f"{field}: string" for field in fields)
+    envelope = F.from_json(
+        F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}')),
+        f"bodies array<array<struct<{record}>>>, closed boolean, unreadable string",
+        _STRICT_JSON,
     )
-    return (
-        responses.withColumn("envelope", F.from_json(wrapped, _ENVELOPE_TYPE, _STRICT_JSON))
-        .withColumn("records", F.when(sound, records))
-        .drop("envelope")
+    records = F.expr(
+        "CASE WHEN envelope.unreadable IS NULL AND envelope.closed AND size(envelope.bodies) = 1"
+        " AND forall(get(envelope.bodies, 0), record -> record IS NOT NULL)"
+        " THEN get(envelope.bodies, 0) END"
     )
+    return responses.withColumn("envelope", envelope).withColumn("records", records).drop("envelope")
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -98,12 +99,16 @@ def snapshot_validate(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def fact_project(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Good records as fact rows, after the columns in `keep`."""
-    return records.select(*keep, *map(typed_field, FACT_COLUMNS))
+    return records.withColumn("fact", typed_fact()).select(*keep, "fact.*")
 
 
 def good_facts(records: DataFrame, keep: Sequence[str] = ("cutoff_date",)) -> DataFrame:
-    """The records that are not bad, as fact rows with the date of their snapshot."""
-    return fact_project(records.where(record_fault().isNull()), keep)
+    """The records that are not bad, as fact rows with the date of their snapshot.
+
+    Each record generates one row or none. A plain filter would do the same, but Catalyst restates
+    a filter for every subset of the columns renamed after it, which here takes half a minute.
+    """
+    return records.select(*keep, F.inline(F.when(record_fault().isNull(), F.array(typed_fact()))))
 
 
 def newest_snapshot(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlens.functions.arithmetic import ratio, widened
 from lendlens.functions.text import known, or_blank
-from lendlens.operators.totals import grouped_totals, pooled
+from lendlens.operators.totals import counted_totals, grouped_totals, pooled
 from lendlens.period import ALL_YEARS
 from lendlens.plans.charts import LIVE_CHARTS, SLICE, label_subtotals
 from lendlens.sources.scratch import materialize
@@ -91,13 +91,14 @@ def sample_facts(warehouse: Warehouse, fraction: float, seed: int = 0) -> DataFr
 
 def preview_charts(sample: DataFrame) -> DataFrame:
     """Per chart and label, its rows in the sample and its percentage of the sampled borrowers."""
-    rows = sample.where(F.col("borrowers") > 0).select(
-        *map(or_blank, LIVE_CHARTS), "borrowers", F.lit(1).alias("sample_rows")
-    )
-    slices = materialize(label_subtotals(rows, LIVE_CHARTS, measures=["sample_rows", "borrowers"]))
+    served = sample.where(F.col("borrowers") > 0)
+    combinations = counted_totals(served, list(map(or_blank, LIVE_CHARTS)), ["borrowers"])
+    slices = materialize(label_subtotals(combinations, LIVE_CHARTS, (), ["row_count", "borrowers"]))
     charts = slices.groupBy("chart_type").agg(F.sum("borrowers").alias("sampled"))
     share = (ratio("borrowers", "sampled") * 100).alias("share_estimate")
-    return slices.join(charts, "chart_type").select(*SLICE, "sample_rows", share)
+    return slices.join(charts, "chart_type").select(
+        *SLICE, F.col("row_count").alias("sample_rows"), share
+    )
 
 
 def approx_outlet_reach(spark: SparkSession, data_dir: str) -> DataFrame:

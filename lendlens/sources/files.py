@@ -2,7 +2,6 @@
 
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -11,10 +10,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._context = spark.sparkContext
-        self._hadoop = self._context._jvm.org.apache.hadoop.fs
-        self._new_path = self._hadoop.Path
-        self._fs = self._new_path(location).getFileSystem(self._context._jsc.hadoopConfiguration())
+        context = spark.sparkContext
+        self._new_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._new_path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
         """The full location of `name`."""
@@ -48,14 +46,9 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename a file or folder, never over another; `FileExistsError` if the name is taken."""
-        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-        no_options = self._context._gateway.new_array(self._hadoop.Options.Rename, 0)
-        try:
-            context.rename(self._resolve(name), self._resolve(new_name), no_options)
-        except Py4JJavaError as error:
-            if self.exists(new_name):
-                raise FileExistsError(self.path(new_name)) from error
-            raise
+        if self.exists(new_name) or not self._fs.rename(*map(self._resolve, (name, new_name))):
+            error = FileExistsError if self.exists(new_name) else OSError
+            raise error(f"cannot rename {self.path(name)} to {new_name}")
 
     def make_folder(self, name: str) -> None:
         """Make a folder, with its parents, unless it is there."""

@@ -7,9 +7,10 @@ lists or opens the files of another.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendlens.sources.warehouse import Warehouse
+from lendlens.sources.warehouse import Warehouse, no_rows
 from lendlens.tables import FEED_RESPONSES
 
 FETCH = ("cutoff_date", "request_year")
@@ -17,6 +18,21 @@ FETCH = ("cutoff_date", "request_year")
 _LANDING = "landing"
 
 
+def response_files(spark: SparkSession, location: str, cutoff_date: date) -> DataFrame:
+    """Saved answers, one whole body per file, as the responses for a date and its year.
+
+    A response is identified by its date and its path. Spark passes over files of zero bytes.
+    """
+    file, day = F.col("_metadata"), F.lit(cutoff_date)
+    return spark.read.text(location, wholetext=True).select(
+        F.xxhash64(day, file["file_path"]).alias("response_id"),
+        day.alias("cutoff_date"),
+        F.year(day).alias("request_year"),
+        file["file_modification_time"].cast("timestamp_ntz").alias("received_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def land_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """File the responses that are not there yet, so that a repeated delivery doubles nothing."""
     if warehouse.root.exists(_LANDING):
@@ -37,8 +53,8 @@ def landed_fetch(warehouse: Warehouse, cutoff_date: date, request_year: int) ->
 
 
 def _read(warehouse: Warehouse, folder: str) -> DataFrame:
-    reader = warehouse.spark.read.schema(FEED_RESPONSES.schema)
+    schema = FEED_RESPONSES.schema
     if not warehouse.root.exists(folder):
-        return reader.parquet()
-    reader = reader.option("basePath", warehouse.root.path(_LANDING))
-    return reader.parquet(warehouse.root.path(folder)).select(*FEED_RESPONSES.schema.names)
+        return no_rows(warehouse.spark, schema)
+    reader = warehouse.spark.read.schema(schema).option("basePath", warehouse.root.path(_LANDING))
+    return reader.parquet(warehouse.root.path(folder)).select(*schema.names)

@@ -15,7 +15,7 @@ Nothing is overwritten or removed.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -70,7 +70,12 @@ class Version:
 
 def table_scan(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read Parquet files with a declared schema, so that no footer is opened to infer one."""
-    return spark.read.schema(schema).parquet(location).select(*schema.names)
+    return _only(spark.read.schema(schema).parquet(location), schema.names)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which Catalyst removes from any plan that uses it."""
+    return spark.range(0).limit(0).to(schema.toNullable())
 
 
 class Warehouse:
@@ -87,7 +92,7 @@ class Warehouse:
 
     def facts(self) -> Facts:
         """Both fact tables, without any bookkeeping columns that a job has added."""
-        return Facts(*(self.read(table).select(*FACT_COLUMNS) for table in FACT_TABLES))
+        return Facts(*(_only(self.read(table), FACT_COLUMNS) for table in FACT_TABLES))
 
     def all_facts(self) -> DataFrame:
         """Every row of both fact tables."""
@@ -95,26 +100,24 @@ class Warehouse:
 
     def read(self, table: Table, version: Version | None = None) -> DataFrame:
         """The table as it is now. Later changes do not affect the DataFrame."""
-        return pooled(self.scans(table, version))
+        version = version or self.version(table)
+        scans = self.scans(table, version)
+        return pooled(scans) if scans else no_rows(self.spark, self._columns(table, version))
 
     def read_or_empty(self, table: Table, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of `like` if no job has written it yet."""
         version = self.version(table)
-        if version.number:
-            return self.read(table, version)
-        return self.spark.read.schema(like.schema).parquet()
+        return self.read(table, version) if version.number else no_rows(self.spark, like.schema)
 
     def scans(self, table: Table, version: Version | None = None) -> list[DataFrame]:
         """The file scans that together are the table; each still has Spark's `_metadata` column."""
         version = version or self.version(table)
         scans = self._initial_scans(table, version) if version.keeps_initial else []
-        if version.number:
-            columns = StructType.fromJson(version.columns)
+        if version.folders:
+            columns = self._columns(table, version)
             reader = self.spark.read.schema(columns).option("basePath", self.root.path(table.name))
             folders = [self.root.path(folder) for folder in version.folders]
-            scans.append(reader.parquet(*folders).select(*columns.names))
-        if not scans:
-            raise LookupError(f"no job has written {table.name} in {self.root.location}")
+            scans.append(_only(reader.parquet(*folders), columns.names))
         return scans
 
     def version(self, table: Table) -> Version:
@@ -190,13 +193,20 @@ class Warehouse:
             return [load]
         return [f"{load}/{name}" for name in sorted(self.root.children(load)) if "=" in name]
 
-    def unused_loads(self, table: Table) -> list[str]:
-        """Loads outside the latest version, for a retention policy to remove once they are old."""
-        if not self.root.exists(table.name):
-            return []
-        loads = {name for name in self.root.children(table.name) if name.startswith("load=")}
-        used = {folder.split("/")[1] for folder in self.version(table).folders}
-        return [self.root.path(f"{table.name}/{name}") for name in sorted(loads - used)]
+    def unused_loads(self) -> list[str]:
+        """The loads outside every table's latest version: superseded, failed or still running."""
+        unused = []
+        for name in sorted(self.root.children(".")):
+            loads = {load for load in self.root.children(name) if load.startswith("load=")}
+            if loads:
+                used = {folder.split("/")[1] for folder in self.version(Table(name)).folders}
+                unused += [self.root.path(f"{name}/{load}") for load in sorted(loads - used)]
+        return unused
+
+    def _columns(self, table: Table, version: Version) -> StructType:
+        if not version.number and table.schema is None:
+            raise LookupError(f"no job has written {table.name} in {self.root.location}")
+        return StructType.fromJson(version.columns) if version.number else table.schema
 
     def _initial_scans(self, table: Table, version: Version) -> list[DataFrame]:
         if self.parent:
@@ -206,7 +216,7 @@ class Warehouse:
         if version.replaced_partitions:
             value = F.coalesce(F.col(table.partition_by).cast("string"), F.lit(_NULL_PARTITION))
             scans = [scan.where(~value.isin(version.replaced_partitions)) for scan in scans]
-        return [scan.select(*table.schema.names) for scan in scans] if version.number else scans
+        return [_only(scan, table.schema.names) for scan in scans] if version.number else scans
 
     def _publish(self, table: Table, version: Version) -> None:
         try:
@@ -215,6 +225,11 @@ class Warehouse:
             raise ConcurrentChange(f"{table.name} was changed by another job") from error
 
 
+def _only(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """These columns in this order; a scan puts its partition columns last."""
+    return rows if rows.columns == list(names) else rows.selectExpr(*names)
+
+
 def _version_file(table: Table, number: int) -> str:
     return f"{table.name}/_versions/{number}.json"
 

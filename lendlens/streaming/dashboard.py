@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lendlens.operators.merge import modified_stamp, upsert
 from lendlens.operators.scopes import year_scope
-from lendlens.operators.totals import grouped_totals
+from lendlens.operators.totals import grouped_totals, numbered
 from lendlens.period import RUN_YEAR, Scope, parse_scope
-from lendlens.plans.charts import CHART_KEY, LIVE_CHARTS, charts_from_subtotals, label_subtotals
+from lendlens.plans.charts import CHART_KEY, LIVE_CHARTS, charts_of_combinations, combination_totals
 from lendlens.plans.feed import good_facts, newest_snapshot
 from lendlens.plans.headline import outstanding_totals, show_in_summary
 from lendlens.plans.provinces import province_totals
@@ -37,18 +37,19 @@ HISTORY_BY_PROVINCE = Table("history_province_subtotals")
 def keep_charts_live(warehouse: Warehouse, current: DataFrame, scope: Scope) -> DataStreamWriter:
     """Upsert the charts of a scope as current facts stream in. Every batch renews every share."""
     scope = parse_scope(scope)
-    subtotals = Table(f"history_chart_subtotals_{scope}")
+    history_totals = Table(f"history_combinations_{scope}")
 
-    def write(combinations: DataFrame, tag: str) -> None:
-        history = warehouse.derived(
-            subtotals, FACTS_HISTORY, lambda facts: label_subtotals(year_scope(facts, scope), LIVE_CHARTS)
-        )
-        fresh = charts_from_subtotals([history, label_subtotals(combinations, LIVE_CHARTS)], scope)
+    def combinations(facts: DataFrame) -> DataFrame:
+        return combination_totals(year_scope(facts, scope), LIVE_CHARTS)
+
+    def write(so_far: DataFrame, tag: str) -> None:
+        history = warehouse.derived(history_totals, FACTS_HISTORY, combinations)
+        fresh = charts_of_combinations(numbered([history, so_far]), scope)
         stored = warehouse.read_or_empty(LIVE_CHART_ROWS, like=fresh)
         warehouse.replace(LIVE_CHART_ROWS, upsert(stored, fresh, CHART_KEY), tag=tag)
 
-    running = grouped_totals(year_scope(current, scope), LIVE_CHARTS)
-    return for_each_batch(warehouse, f"live_charts_{scope}", running, write, mode="complete")
+    name = f"{LIVE_CHART_ROWS.name}_{scope}"
+    return for_each_batch(warehouse, name, combinations(current), write, mode="complete")
 
 
 def keep_map_live(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lendlens.functions.records import record_fault, typed_field
+from lendlens.functions.records import record_fault, typed_fact
 from lendlens.operators.merge import upsert
-from lendlens.operators.totals import sums
 from lendlens.plans.feed import (
     EMPTY_BODY,
     FAILED_BODY,
@@ -16,9 +15,9 @@ from lendlens.plans.feed import (
 )
 from lendlens.plans.snapshots import snapshot_dates
 from lendlens.sources.landing import FETCH
-from lendlens.sources.warehouse import Warehouse
+from lendlens.sources.warehouse import Warehouse, no_rows, table_scan
 from lendlens.streaming.runner import for_each_batch, progress_folder, replay
-from lendlens.tables import FACT_COLUMNS, FEED_KEYS, FEED_RESPONSES, Table
+from lendlens.tables import FEED_KEYS, FEED_RESPONSES, Table
 
 FETCH_HEALTH = Table("fetch_health")
 UNIQUE_RESPONSES = Table("unique_responses", partition_by="cutoff_date")
@@ -33,24 +32,8 @@ def archive_responses(warehouse: Warehouse, responses: DataFrame) -> DataStreamW
     Both are partitions of one file sink, beside a third for empty answers. So each body is parsed
     once, and Spark commits archive and quarantine together.
     """
-    entry, reason = F.col("entry"), F.col("reason")
-    is_good = is_record() & reason.isNull()
-    fault = F.when(is_record(), record_fault()).when(entry == FAILED_BODY, entry)
-    raw = F.when(is_record() & ~is_good, F.struct(*FEED_KEYS.values()))
-    section = F.when(is_good, ARCHIVE).when(entry == EMPTY_BODY, entry).otherwise(QUARANTINE)
-    rows = (
-        decode_responses(responses)
-        .withColumn("reason", fault)
-        .select(
-            *responses.columns,
-            "position",
-            "reason",
-            raw.alias("raw_record"),
-            *(F.when(is_good, typed_field(name)).alias(name) for name in FACT_COLUMNS),
-            section.alias("section"),
-        )
-    )
-    return rows.writeStream.format("parquet").partitionBy("section").options(
+    sink = _sorted_into_sections(responses).writeStream.format("parquet").partitionBy("section")
+    return sink.options(
         path=warehouse.root.path(DECODED_FEED),
         checkpointLocation=progress_folder(warehouse, DECODED_FEED),
     )
@@ -59,7 +42,7 @@ def archive_responses(warehouse: Warehouse, responses: DataFrame) -> DataStreamW
 def archived_facts(warehouse: Warehouse) -> DataFrame:
     """The good records that `archive_responses` has stored, as facts with their fetch."""
     rows = _decoded_feed(warehouse).where(F.col("section") == ARCHIVE)
-    return rows.select(*FETCH, "response_id", "position", *FACT_COLUMNS)
+    return rows.select(*FETCH, "response_id", "position", "fact.*")
 
 
 def quarantined(warehouse: Warehouse) -> DataFrame:
@@ -74,7 +57,7 @@ def watch_fetches(warehouse: Warehouse, responses: DataFrame) -> DataStreamWrite
     The state is one row per hour, so it can be kept for good and no answer is too late to count.
     """
     hourly = (
-        parse_bodies(responses)
+        parse_bodies(responses, fields=())
         .groupBy(F.window("received_at", "1 hour")["start"].alias("hour_start"))
         .agg(
             F.count("*").alias("responses"),
@@ -125,7 +108,8 @@ def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("reason") == FAILED_BODY).alias("failed_bodies"),
         F.count_if(F.col("section") == ARCHIVE).alias("good_records"),
         F.count_if(F.col("reason") != FAILED_BODY).alias("bad_records"),
-        *sums(rows),
+        F.sum("fact.borrowers").alias("borrowers"),
+        F.sum("fact.disbursed").alias("disbursed"),
     )
 
 
@@ -140,5 +124,27 @@ def stream_response_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(UNIQUE_RESPONSES).select(*FETCH, "body_sha256", "body_bytes", "response_id")
 
 
+def _sorted_into_sections(responses: DataFrame) -> DataFrame:
+    entry, reason = F.col("entry"), F.col("reason")
+    is_good = is_record() & reason.isNull()
+    fault = F.when(is_record(), record_fault()).when(entry == FAILED_BODY, entry)
+    raw = F.when(is_record() & ~is_good, F.struct(*FEED_KEYS.values()))
+    section = F.when(is_good, ARCHIVE).when(entry == EMPTY_BODY, entry).otherwise(QUARANTINE)
+    return (
+        decode_responses(responses)
+        .withColumn("reason", fault)
+        .select(
+            *responses.columns,
+            "position",
+            "reason",
+            raw.alias("raw_record"),
+            F.when(is_good, typed_fact()).alias("fact"),
+            section.alias("section"),
+        )
+    )
+
+
 def _decoded_feed(warehouse: Warehouse) -> DataFrame:
-    return warehouse.spark.read.parquet(warehouse.root.path(DECODED_FEED))
+    """The sink's rows. Reading through its top folder skips the files of unfinished batches."""
+    schema = _sorted_into_sections(no_rows(warehouse.spark, FEED_RESPONSES.schema)).schema
+    return table_scan(warehouse.spark, warehouse.root.path(DECODED_FEED), schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lendlens.sources.files import Folder
-from lendlens.sources.scratch import scratch_folder
+from lendlens.sources.scratch import cached, scratch_folder
 from lendlens.sources.warehouse import Warehouse
 from lendlens.tables import Table
 
@@ -39,11 +39,8 @@ def for_each_batch(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             write(batch, f"{name} batch {batch_id}")
-        finally:
-            batch.unpersist()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     return writer.option("checkpointLocation", progress_folder(warehouse, name))
