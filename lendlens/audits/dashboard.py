@@ -14,39 +14,45 @@ from lendlens.operators.totals import (
     counted_totals,
     grouped_totals,
     merge_partials,
+    merged_totals,
     numbered,
 )
 from lendlens.period import ALL_YEARS, Scope, parse_scope
 from lendlens.plans.charts import ALL_CHARTS, LIVE_CHARTS, SLICE, label_subtotals
 from lendlens.sources.scratch import materialize
 from lendlens.sources.warehouse import Facts, Warehouse
-from lendlens.tables import CHARTS, COORDINATES, MEASURES
+from lendlens.tables import CHARTS, COORDINATES, MEASURES, PROVINCE_MAP
 
 
-def chart_drift(charts: DataFrame, facts: Sequence[DataFrame], scope: Scope) -> DataFrame:
-    """Each stored or computed chart row of the scope, with both sets of figures and a `status`.
+def drift(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each stored row and each computed one that is not stored, with both sums and a `status`.
 
     A row is `'missing'` if it is not stored, an `'orphan'` if it has no facts, and otherwise
     `'current'` or `'stale'`.
     """
-    rows = numbered([grouped_totals(year_scope(table, scope), LIVE_CHARTS) for table in facts])
-    fresh = merge_partials([label_subtotals(rows, LIVE_CHARTS, [TABLE_NO])], SLICE)
-    fresh = fresh.select(*SLICE, F.struct(*MEASURES).alias("fresh"))
-    shown = (F.col("scope") == parse_scope(scope)) & F.col("chart_type").isin(*LIVE_CHARTS)
-    stored = charts.where(shown).select(*SLICE, F.struct(*MEASURES).alias("stored"))
+    sides = {"stored": stored, "fresh": fresh}
+    old, new = (rows.select(*keys, F.struct(*MEASURES).alias(side)) for side, rows in sides.items())
     status = (
         F.when(F.col("stored").isNull(), "missing")
         .when(F.col("fresh").isNull(), "orphan")
         .when(F.col("stored") == F.col("fresh"), "current")
         .otherwise("stale")
     )
-    return stored.join(fresh, list(SLICE), "full").select(
-        *SLICE,
+    return old.join(new, list(keys), "full").select(
+        *keys,
         status.alias("status"),
-        *(F.col(side)[m].alias(f"{side}_{m}") for side in ("stored", "fresh") for m in MEASURES),
+        *(F.col(side)[name].alias(f"{side}_{name}") for side in sides for name in MEASURES),
     )
 
 
+def chart_drift(charts: DataFrame, facts: Sequence[DataFrame], scope: Scope) -> DataFrame:
+    """The `drift` of the five charts in one scope."""
+    rows = numbered([grouped_totals(year_scope(table, scope), LIVE_CHARTS) for table in facts])
+    fresh = merge_partials([label_subtotals(rows, LIVE_CHARTS, [TABLE_NO])], SLICE)
+    shown = (F.col("scope") == parse_scope(scope)) & F.col("chart_type").isin(*LIVE_CHARTS)
+    return drift(charts.where(shown), fresh, SLICE)
+
+
 def collapsed_subtotals(facts: Facts, dims: Sequence[str] = ("province", *ALL_CHARTS)) -> DataFrame:
     """The labels, in every scope, whose subtotal is identical in both tables and so counts once."""
     rows = numbered([counted_totals(table, ["loan_year", *dims]) for table in facts])
@@ -72,6 +78,7 @@ def collapsed_subtotals(facts: Facts, dims: Sequence[str] = ("province", *ALL_CH
 def unplaced_provinces(facts: DataFrame, coordinates: DataFrame, max_edits: int = 2) -> DataFrame:
     """The provinces that match no listed name, each with its lending and the closest name."""
     names = coordinates.select("name")
+    # An anti join would be moved below the sums, and then meet every fact row.
     unplaced = materialize(
         counted_totals(facts.where(known("province")), ["province"])
         .join(names, F.col("province") == F.col("name"), "left")
@@ -97,6 +104,13 @@ def chart_drift_audit(spark: SparkSession, data_dir: str, scope: Scope = ALL_YEA
     return chart_drift(warehouse.read(CHARTS), warehouse.facts(), scope)
 
 
+def map_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the stored map with the facts. No refresh ever removes its orphans."""
+    warehouse = Warehouse(spark, data_dir)
+    fresh = merged_totals(warehouse.facts(), ["province"])
+    return drift(warehouse.read(PROVINCE_MAP), fresh, ["province"])
+
+
 def subtotal_collapse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where map and charts show less than a plain sum over both fact tables would."""
     return collapsed_subtotals(Warehouse(spark, data_dir).facts())

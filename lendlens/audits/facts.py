@@ -1,13 +1,14 @@
-"""Flaws in the fact tables: rows held twice, dirty labels and broken hierarchies."""
+"""Flaws in the fact tables: rows held twice, dirty labels, broken hierarchies, wrong units."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendlens.functions.arithmetic import amount_sum
+from lendlens.functions.arithmetic import amount_sum, ratio
 from lendlens.functions.dates import has_calendar_month
 from lendlens.functions.text import heaviest, known
+from lendlens.operators.joins import partitions_shared_with
 from lendlens.operators.labels import label_counts
-from lendlens.operators.totals import pooled, side_by_side
+from lendlens.operators.totals import packed, pooled, side_by_side
 from lendlens.sources.scratch import materialize
 from lendlens.sources.warehouse import Facts, Warehouse
 from lendlens.tables import FACT_COLUMNS, FACT_TABLES, LABELS, MONTH
@@ -23,13 +24,15 @@ def measure_overlap(facts: Facts) -> DataFrame:
     history of months that are also current is shuffled.
     """
     months = materialize(facts.current.select(*MONTH).distinct())
-    same_month = [facts.history[name].eqNullSafe(months[name]) for name in MONTH]
-    tables = facts._replace(history=facts.history.join(months, same_month, "left_semi"))
-    copies = side_by_side(
-        {side: rows.withColumn("rows", F.lit(1)) for side, rows in tables._asdict().items()},
-        FACT_COLUMNS,
-    )
-    rows = {side: F.zeroifnull(f"{side}_rows") for side in facts._fields}
+    history = partitions_shared_with(facts.history, months, "loan_year")
+    same_month = [history[name].eqNullSafe(months[name]) for name in MONTH]
+    tables = facts._replace(history=history.join(months, same_month, "left_semi"))
+    sides = {
+        side: packed(table, FACT_COLUMNS, "fact").withColumn("rows", F.lit(1))
+        for side, table in tables._asdict().items()
+    }
+    copies = side_by_side(sides, ["fact"]).select("*", "fact.*")
+    rows = {side: F.zeroifnull(f"{side}_rows") for side in sides}
     shared = F.least(*rows.values())
     borrowers = F.zeroifnull("borrowers")
     return (
@@ -71,25 +74,43 @@ def find_hierarchy_conflicts(facts: DataFrame) -> DataFrame:
     """
     dated = F.col("loan_year").between(1, 9999) & has_calendar_month()
     period = F.when(dated, F.col("loan_year") * 100 + F.col("loan_month"))
-    triples = [part for child, parent in HIERARCHIES.items() for part in (F.lit(child), child, parent)]
-    pairing = ["hierarchy", "child", "parent"]
+    pairings = [
+        F.expr(f"struct('{child}' AS hierarchy, {child} AS child, {parent} AS parent)")
+        for child, parent in HIERARCHIES.items()
+    ]
     parents = Window.partitionBy("hierarchy", "child")
-    by_rows = parents.orderBy(F.desc("row_count"), "parent")
+    is_main = F.row_number().over(parents.orderBy(F.desc("row_count"), "parent")) == 1
     return (
-        facts.select(period.alias("period"), F.stack(F.lit(len(HIERARCHIES)), *triples).alias(*pairing))
+        facts.select(period.alias("period"), F.inline(F.array(*pairings)))
         .where(known("child", "parent"))
-        .groupBy(pairing)
+        .groupBy("hierarchy", "child", "parent")
         .agg(
             F.count("*").alias("row_count"),
             F.min("period").alias("first_period"),
             F.max("period").alias("last_period"),
         )
-        .withColumns({"is_main": F.row_number().over(by_rows) == 1, "parents": F.count("*").over(parents)})
+        .withColumns({"is_main": is_main, "parents": F.count("*").over(parents)})
         .where(F.col("parents") > 1)
         .drop("parents")
     )
 
 
+def find_unit_errors(facts: DataFrame, factor: int = 100) -> DataFrame:
+    """The rows whose loan per borrower is over `factor` times the usual one in their band.
+
+    `usual_loan` is the band's geometric mean, which a few such rows hardly move.
+    """
+    positive = (F.col("borrowers") > 0) & (F.col("disbursed") > 0)
+    lent = facts.where(positive & known("financing_band"))
+    loan = ratio("disbursed", "borrowers")
+    bands = lent.groupBy("financing_band").agg(F.exp(F.avg(F.log(loan))).alias("usual_loan"))
+    return (
+        lent.join(materialize(bands), "financing_band")
+        .select(*facts.columns, "usual_loan", (loan / F.col("usual_loan")).alias("times_usual"))
+        .where(F.col("times_usual") > factor)
+    )
+
+
 def history_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much lending the dashboard counts twice because both fact tables hold it."""
     return measure_overlap(Warehouse(spark, data_dir).facts())
@@ -109,3 +130,8 @@ def fact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Districts reported under several provinces, and sectors under several groups."""
     return find_hierarchy_conflicts(Warehouse(spark, data_dir).all_facts())
+
+
+def unit_error_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows whose amount was probably given in the wrong unit and inflates every total."""
+    return find_unit_errors(Warehouse(spark, data_dir).all_facts())

@@ -65,7 +65,8 @@ SELECT table_name, chart_type AS column_name, sum(n)::BIGINT AS row_count,
     count(label) AS distinct_values, max(length(label))::INT AS max_length,
     first(label ORDER BY n DESC, label) FILTER (label IS NOT NULL) AS top_value,
     max(n) FILTER (label IS NOT NULL) AS top_rows
-FROM (SELECT table_name, chart_type, label, count(*) AS n FROM {sliced(sided(), LABELS)} GROUP BY ALL)
+FROM (SELECT table_name, chart_type, label, count(*) AS n
+    FROM {sliced(sided(), LABELS)} GROUP BY ALL)
 GROUP BY ALL
 """
 
@@ -84,6 +85,14 @@ SELECT *,
 FROM pairings QUALIFY count(*) OVER (PARTITION BY hierarchy, child) > 1
 """
 
+UNIT_ERROR_AUDIT = f"""
+SELECT *, exp(avg(ln(disbursed::DOUBLE / borrowers)) OVER (PARTITION BY financing_band))
+        AS usual_loan,
+    disbursed::DOUBLE / borrowers / usual_loan AS times_usual
+FROM {ALL_FACTS} WHERE borrowers > 0 AND disbursed > 0 AND financing_band <> ''
+QUALIFY times_usual > 100
+"""
+
 CHART_DRIFT_AUDIT = f"""
 SELECT chart_type, label,
     CASE WHEN s.scope IS NULL THEN 'missing' WHEN f.scope IS NULL THEN 'orphan'
@@ -95,6 +104,16 @@ FROM (FROM charts WHERE scope = 'all' AND chart_type IN string_split('{LIVE_CHAR
 FULL JOIN {fresh_charts(scope="all")} f USING (chart_type, label)
 """
 
+MAP_DRIFT_AUDIT = f"""
+SELECT province,
+    CASE WHEN s.province IS NULL THEN 'missing' WHEN f.province IS NULL THEN 'orphan'
+        WHEN s.borrowers IS DISTINCT FROM f.borrowers OR s.disbursed IS DISTINCT FROM f.disbursed
+        THEN 'stale' ELSE 'current' END AS status,
+    s.borrowers AS stored_borrowers, s.disbursed AS stored_disbursed,
+    f.borrowers AS fresh_borrowers, f.disbursed AS fresh_disbursed
+FROM province_map s FULL JOIN {merged(sided(), label="province")} f USING (province)
+"""
+
 SUBTOTAL_COLLAPSE_AUDIT = f"""
 WITH sides AS (
     SELECT table_name, scope, chart_type, label, count(*) AS n, {SUMS}

@@ -145,7 +145,9 @@ def balance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return headline.outstanding_totals(Warehouse(spark, data_dir).read(OUTSTANDING))
 
 
-def stamped_balances(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def stamped_balances(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Those balances with the time at which they were summed."""
     return modified_stamp(balance_totals(spark, data_dir), run_time)
 
@@ -190,7 +192,9 @@ def map_with_new_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert(stored, label_totals(spark, data_dir), ["province"])
 
 
-def charts_with_new_labels(spark: SparkSession, data_dir: str, scope: Scope = ALL_YEARS) -> DataFrame:
+def charts_with_new_labels(
+    spark: SparkSession, data_dir: str, scope: Scope = ALL_YEARS
+) -> DataFrame:
     """The charts that a refresh would store if it also added the labels they lack."""
     warehouse = Warehouse(spark, data_dir)
     return charts.refresh_charts(warehouse.read(CHARTS), warehouse.facts(), scope, mode="upsert")

@@ -128,8 +128,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="Name the ready-made queries.")
 
-    def command(name: str, handler: Command, described_by: Callable | None = None) -> ArgumentParser:
-        sub = commands.add_parser(name, help=_summary(described_by or handler))
+    def command(name: str, handler: Command, help_from: Callable | None = None) -> ArgumentParser:
+        sub = commands.add_parser(name, help=_summary(help_from or handler))
         sub.add_argument("--warehouse", required=True, help="the folder that holds the tables")
         sub.add_argument("--master", help="the Spark master, if not started by spark-submit")
         sub.set_defaults(handler=handler)
@@ -159,7 +159,7 @@ def _parser() -> ArgumentParser:
 
     command("archive-year", _archive_year).add_argument("year", type=int)
     for name, job in UPKEEP.items():
-        command(name, lambda warehouse, options, job=job: job(warehouse), described_by=job)
+        command(name, lambda warehouse, options, job=job: job(warehouse), help_from=job)
     command("unused-loads", _unused_loads)
     return parser
 

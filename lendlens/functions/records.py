@@ -25,9 +25,9 @@ _PLAIN_NUMBERS = "[0-9]{1,9};[0-9]{1,9};[0-9]{1,18};[0-9]{1,18}([.][0-9]{1,2})?"
 _ALL_NULL = f"coalesce({', '.join(FEED_KEYS.values())}) IS NULL"
 
 
-def typed_fact() -> Column:
-    """A good record as a struct of the fact columns. Text is untouched; a blank number is null."""
-    return F.expr(f"struct({', '.join(f'{_typed(name)} AS {name}' for name in FEED_KEYS)})")
+def fact_columns() -> list[Column]:
+    """A good record's fields as fact columns. Text is untouched; a blank number is null."""
+    return [F.expr(f"{_typed(name)} AS {name}") for name in FEED_KEYS]
 
 
 def is_malformed(fact_column: str) -> Column:
@@ -43,10 +43,10 @@ def is_all_null() -> Column:
 def record_fault() -> Column:
     """Why a record is bad: `'all_null'` or the key of its first malformed number. Null if good."""
     numbers = " || ';' || ".join(FEED_KEYS[name] for name in NUMBER_FORMATS)
-    faults = " ".join(f"WHEN {_malformed(name)} THEN '{FEED_KEYS[name]}'" for name in NUMBER_FORMATS)
+    faults = [f"WHEN {_malformed(name)} THEN '{FEED_KEYS[name]}'" for name in NUMBER_FORMATS]
     return F.expr(
         f"CASE WHEN {_matches(numbers, _PLAIN_NUMBERS)} THEN NULL"
-        f" WHEN {_ALL_NULL} THEN 'all_null' {faults} END"
+        f" WHEN {_ALL_NULL} THEN 'all_null' {' '.join(faults)} END"
     )
 
 

@@ -1,7 +1,5 @@
 """Expressions over labels: the names of places, institutions and categories."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,12 +24,6 @@ def skeleton(label: Column | str) -> Column:
     return F.lower(F.regexp_replace(label, "[^A-Za-z0-9]+", ""))
 
 
-def each_label(names: Sequence[str], name_as: str, value_as: str) -> Column:
-    """A generator that turns these columns into one row each: the column's name and its value."""
-    pairs = ", ".join(f"'{name}', {name}" for name in names)
-    return F.expr(f"stack({len(names)}, {pairs}) AS ({name_as}, {value_as})")
-
-
 def heaviest(label: str, weight: str) -> Column:
     """An aggregate: the label with the greatest weight, ties going to the least label."""
     return F.min(F.struct(F.negative(weight).alias("lightness"), F.col(label)))[label]

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendlens.functions.records import record_fault
 from lendlens.operators.totals import pooled
@@ -22,7 +23,7 @@ from lendlens.plans.feed import (
 from lendlens.plans.snapshots import merge_cells
 from lendlens.sources.landing import FETCH, land_responses, landed_responses
 from lendlens.sources.scratch import cached
-from lendlens.sources.warehouse import Warehouse
+from lendlens.sources.warehouse import Warehouse, no_rows
 from lendlens.tables import FACT_COLUMNS, FACTS_CURRENT, FEED_RECORDS, FEED_RESPONSES, Table
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,11 @@ QUARANTINE = Table("quarantined_records", partition_by="cutoff_date")
 
 LOADED = "loaded"
 
+_BACKLOG_REPORT = (
+    "cutoff_date date, request_year int, failed_bodies bigint, records bigint, bad_records bigint,"
+    " outcome string, table_rows bigint, table_borrowers bigint"
+)
+
 
 @dataclass(frozen=True)
 class Verdict:
@@ -42,7 +48,9 @@ class Verdict:
     outcome: str
 
 
-def verdict_on(failed_bodies: int, records: int, bad_records: int, allow_empty: bool = False) -> Verdict:
+def verdict_on(
+    failed_bodies: int, records: int, bad_records: int, allow_empty: bool = False
+) -> Verdict:
     """Decide on a snapshot. It replaces the whole table, so a single flaw is enough to refuse."""
     if failed_bodies:
         outcome = "failed_fetch"
@@ -63,7 +71,10 @@ def snapshot_replace(warehouse: Warehouse, feed: DataFrame) -> None:
 def load_snapshot(warehouse: Warehouse, feed: DataFrame, allow_empty: bool = False) -> Verdict:
     """Validate a whole decoded feed, and only then replace the current facts with it."""
     verdict = verdict_on(**snapshot_validate(feed).first().asDict(), allow_empty=allow_empty)
-    _act_on(warehouse, feed, verdict)
+    if verdict.outcome == LOADED:
+        snapshot_replace(warehouse, feed)
+    else:
+        log.warning("snapshot refused, the current facts stay as they are: %s", verdict)
     return verdict
 
 
@@ -80,16 +91,21 @@ def ingest_backlog(warehouse: Warehouse) -> DataFrame:
     fetch's verdict with the size of the stored table after it.
     """
     counts = snapshot_validate(decode_responses(landed_responses(warehouse)), FETCH)
-    no_rows = counts.limit(0).withColumns(
-        {"outcome": F.lit(LOADED), **dict.fromkeys(_table_size(), F.lit(0).cast("long"))}
-    )
-    report = [no_rows]
+    report = [no_rows(warehouse.spark, StructType.fromDDL(_BACKLOG_REPORT))]
     for cutoff_date, request_year, *found in sorted(counts.collect()):
         verdict = verdict_on(*found)
-        _act_on(warehouse, snapshot_read(warehouse, cutoff_date, request_year), verdict)
+        if verdict.outcome == LOADED:
+            snapshot_replace(warehouse, snapshot_read(warehouse, cutoff_date, request_year))
+        else:
+            log.warning("fetch of %s on %s refused: %s", request_year, cutoff_date, verdict)
         entry = {"cutoff_date": cutoff_date, "request_year": request_year, **asdict(verdict)}
-        columns = {name: F.lit(value) for name, value in entry.items()} | _table_size()
-        report.append(warehouse.read(FACTS_CURRENT).agg(*(c.alias(n) for n, c in columns.items())))
+        report.append(
+            warehouse.read(FACTS_CURRENT).agg(
+                *(F.lit(value).alias(name) for name, value in entry.items()),
+                F.count("*").alias("table_rows"),
+                F.sum("borrowers").alias("table_borrowers"),
+            )
+        )
     return pooled(report)
 
 
@@ -146,14 +162,3 @@ def snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir).sandbox()
     merge_snapshot(warehouse, newest_snapshot(warehouse.read(FEED_RECORDS)))
     return warehouse.read(FACTS_CURRENT)
-
-
-def _act_on(warehouse: Warehouse, feed: DataFrame, verdict: Verdict) -> None:
-    if verdict.outcome == LOADED:
-        snapshot_replace(warehouse, feed)
-    else:
-        log.warning("snapshot refused, the current facts stay as they are: %s", verdict)
-
-
-def _table_size() -> dict:
-    return {"table_rows": F.count("*"), "table_borrowers": F.sum("borrowers")}

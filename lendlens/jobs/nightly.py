@@ -28,9 +28,10 @@ def run_nightly(
     Each finished step leaves a marker, so a restart for the same date picks up where it stopped.
     Pass `snapshot_read` as `read_feed` to load from the landing zone instead of the archive.
     """
+    run_time = datetime.combine(run_date, datetime.now().time())
     steps = {
         "ingest": lambda: load_snapshot(warehouse, read_feed(warehouse, run_date)),
-        "headline": lambda: run_headline(warehouse, ALL_YEARS, datetime.now()),
+        "headline": lambda: run_headline(warehouse, ALL_YEARS, run_time),
         "charts": lambda: run_charts(warehouse, ALL_YEARS),
     }
     ran = []

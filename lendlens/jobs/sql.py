@@ -1,6 +1,5 @@
 """What the trial runs of this package return, as DuckDB SQL for the tests."""
 
-from lendlens.plans.sql import CELL_VERSIONS
 from lendlens.sql import (
     ALL_FACTS,
     BALANCE_SUMS,
@@ -13,6 +12,7 @@ from lendlens.sql import (
     GOOD_FACTS,
     LABELS,
     LIVE_CHARTS,
+    SNAPSHOT_CELLS,
     SUMS,
     checked,
     folded,
@@ -36,7 +36,8 @@ UNION ALL FROM facts_current WHERE NOT EXISTS (FROM sound)
 
 SNAPSHOT_INGEST_GUARD = f"""
 WITH fetches AS (
-    SELECT *, CASE WHEN failed_bodies > 0 THEN 'failed_fetch' WHEN bad_records > 0 THEN 'bad_records'
+    SELECT *, CASE WHEN failed_bodies > 0 THEN 'failed_fetch'
+        WHEN bad_records > 0 THEN 'bad_records'
         WHEN records = 0 THEN 'empty' ELSE 'loaded' END AS outcome
     FROM {FETCHES}),
 states AS (
@@ -126,11 +127,29 @@ facts AS (
 FROM {with_shares(sliced("facts"), "cutoff_date", "chart_type", label="label")}
 """
 
-SNAPSHOT_VERSION_HISTORY = CELL_VERSIONS
+SNAPSHOT_VERSION_HISTORY = f"""
+WITH {SNAPSHOT_CELLS},
+runs AS (
+    SELECT *, day_no - row_number() OVER (PARTITION BY cell, borrowers, disbursed ORDER BY day_no)
+        AS run
+    FROM cells JOIN days USING (cutoff_date))
+SELECT unnest(cell), valid_from, next_date AS valid_to, borrowers, disbursed
+FROM (SELECT cell, borrowers, disbursed, run, min(cutoff_date) AS valid_from, max(day_no) AS day_no
+    FROM runs GROUP BY ALL)
+JOIN days USING (day_no)
+"""
+
+CHARTS_AS_OF = f"""
+WITH that_day AS MATERIALIZED (
+    FROM {GOOD_FACTS} WHERE cutoff_date <= '2023-04-30'
+    QUALIFY cutoff_date = max(cutoff_date) OVER ())
+FROM {fresh_charts(scope="2023", current="that_day")}
+"""
 
 JOB_DISPATCH = """
 WITH requests AS (
-    SELECT *, EXISTS (FROM job_flags f WHERE f.job_name = r.job_name AND status = '0') AS idle_after,
+    SELECT *,
+        EXISTS (FROM job_flags f WHERE f.job_name = r.job_name AND status = '0') AS idle_after,
         CASE WHEN NOT regexp_full_match(scope, 'all|[0-9]{4}') THEN 'bad_scope'
             WHEN job_name NOT IN ('ingest', 'headline', 'charts', 'daily')
                 OR NOT EXISTS (FROM job_flags f WHERE f.job_name = r.job_name) THEN 'unknown' END
@@ -141,7 +160,8 @@ WITH requests AS (
 handled AS (SELECT *, coalesce(refusal, if(idle_after, 'ran', 'busy')) AS outcome FROM requests)
 SELECT request_no, job_name, scope, outcome, idle_after,
     if(bool_or(job_name = 'headline' AND outcome = 'ran') OVER (ORDER BY request_no),
-        (SELECT max((SELECT sum(active_borrowers)::BIGINT FROM outstanding)) FROM dashboard_summary),
+        (SELECT max((SELECT sum(active_borrowers)::BIGINT FROM outstanding))
+            FROM dashboard_summary),
         (SELECT max(total_active_borrowers) FROM dashboard_summary)) AS active_borrowers
 FROM handled
 """

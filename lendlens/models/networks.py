@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlens.functions.text import heaviest, known, skeleton
 from lendlens.operators.graph import with_component
+from lendlens.operators.joins import join_groups
 from lendlens.operators.spelling import one_edit_links
 from lendlens.operators.totals import counted_totals, pooled
 from lendlens.sources.scratch import materialize
@@ -26,7 +27,8 @@ def cluster_names(rows: DataFrame) -> DataFrame:
     skeletons = materialize(
         names.where(known("skeleton")).groupBy("skeleton").agg(F.min("name_id").alias("first_id"))
     )
-    linked = with_component(skeletons, one_edit_links(skeletons, "first_id", "skeleton"), "first_id")
+    links = one_edit_links(skeletons, "first_id", "skeleton")
+    linked = with_component(skeletons, links, "first_id")
     members = materialize(
         names.join(linked, "skeleton", "left").select(
             "linkage", "row_count", F.coalesce("component", "name_id").alias("cluster")
@@ -35,7 +37,8 @@ def cluster_names(rows: DataFrame) -> DataFrame:
     clusters = members.groupBy("cluster").agg(
         heaviest("linkage", "row_count").alias("main_name"), F.count("*").alias("cluster_size")
     )
-    return members.join(clusters, "cluster").select("linkage", "main_name", "row_count", "cluster_size")
+    named = join_groups(members, clusters, "cluster")
+    return named.select("linkage", "main_name", "row_count", "cluster_size")
 
 
 def find_markets(facts: DataFrame, min_rows: int = 3, min_percent: int = 10) -> DataFrame:
@@ -69,7 +72,7 @@ def find_markets(facts: DataFrame, min_rows: int = 3, min_percent: int = 10) ->
         F.sum("borrowers").alias("market_borrowers"),
     )
     members = placed.where(at_home).select("linkage", "component")
-    return members.join(markets, "component").drop("component")
+    return join_groups(members, markets, "component").drop("component")
 
 
 def linkage_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

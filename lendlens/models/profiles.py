@@ -1,13 +1,14 @@
 """What a borrower's profile says about their loan size and their gender.
 
-Both models are regressions with one effect per label. The facts are first reduced to one weighted
-row per profile, which gives the same fit as the rows themselves, so the history is scanned once
-however many iterations the solver needs.
+Both models are regressions with one effect per label and a steady drift from year to year. The
+facts are first reduced to one weighted row per profile and year, which gives the same fit as the
+rows themselves, so the history is scanned once however many iterations the solver needs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ GENDER_PROFILE = ("scheme", "sector_group", "age_band", "financing_band")
 
 # The model learns an effect for this many labels. Rarer and unseen ones count as average.
 _MODEL_LABELS = 1024
-# A label's effect is shrunk as if this many more rows had shown none.
+# A ridge penalty with the weight of this many rows, which keeps every effect finite.
 _PRIOR_ROWS = 1.0
+_WITHOUT_HISTORY = {"gaussian": 0.0, "binomial": 0.5}
 
 
 def expected_loan_sizes(facts: Facts, first_year: int, year: int) -> DataFrame:
@@ -37,13 +39,15 @@ def expected_loan_sizes(facts: Facts, first_year: int, year: int) -> DataFrame:
         .groupBy(*map(or_blank, SIZE_PROFILE))
         .agg(F.count("*").alias("row_count"), F.avg(size).alias("actual_size"))
     )
-    return _predict(profiles, SIZE_PROFILE, "predicted_size", past, size, "gaussian")
+    predict = _learn(past, SIZE_PROFILE, size, "gaussian", year)
+    return predict(profiles).withColumnRenamed("prediction", "predicted_size")
 
 
 def impute_gender(facts: Facts, first_year: int, year: int) -> DataFrame:
     """Per profile in the current facts of `year`, how many of unknown gender are likely women."""
     served = F.col("borrowers") > 0
     female, male = (F.col("gender").eqNullSafe(code) for code in "FM")
+    unknown = F.when(female | male, 0).otherwise(F.col("borrowers"))
     in_training = F.col("loan_year").between(first_year, year - 1)
     past = facts.history.where(served & in_training & (female | male))
     profiles = (
@@ -52,10 +56,11 @@ def impute_gender(facts: Facts, first_year: int, year: int) -> DataFrame:
         .agg(
             F.count_if(female).alias("female_rows"),
             F.count_if(male).alias("male_rows"),
-            F.sum(F.when(female | male, 0).otherwise(F.col("borrowers"))).alias("unknown_borrowers"),
+            F.sum(unknown).alias("unknown_borrowers"),
         )
     )
-    rated = _predict(profiles, GENDER_PROFILE, "p_female", past, female.cast("double"), "binomial")
+    predict = _learn(past, GENDER_PROFILE, female.cast("double"), "binomial", year)
+    rated = predict(profiles).withColumnRenamed("prediction", "p_female")
     return rated.withColumn("imputed_female", F.col("p_female") * F.col("unknown_borrowers"))
 
 
@@ -73,35 +78,32 @@ def gender_imputation(
     return impute_gender(Warehouse(spark, data_dir).facts(), first_year, year)
 
 
-def _predict(
-    profiles: DataFrame,
-    labels: Sequence[str],
-    prediction: str,
-    past: DataFrame,
-    outcome: Column,
-    family: str,
-) -> DataFrame:
-    """Add to `profiles` the `outcome` that a regression on the `past` rows expects of each."""
-    traits = F.array(*(F.concat(F.lit(f"{name}="), folded(name)) for name in labels)).alias("traits")
+def _learn(
+    past: DataFrame, labels: Sequence[str], outcome: Column, family: str, year: int
+) -> Callable[[DataFrame], DataFrame]:
+    """Fit a regression; the result adds to profiles the `prediction` of `outcome` in `year`."""
+    traits = F.array(*(F.concat(F.lit(f"{name}="), folded(name)) for name in labels))
     training = materialize(
-        past.groupBy(*map(or_blank, labels))
-        .agg(F.count("*").alias("weight"), F.avg(outcome).alias("outcome"))
-        .select(traits, "weight", "outcome")
+        past.groupBy(*map(or_blank, labels), (year - F.col("loan_year")).alias("years_ago"))
+        .agg(F.count("*").alias("weight"), F.avg(outcome).alias("label"))
+        .select(traits.alias("traits"), "years_ago", "weight", "label")
     )
-    rows, least, greatest = training.agg(F.sum("weight"), F.min("outcome"), F.max("outcome")).first()
+    rows, least, greatest = training.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
     if least == greatest:
-        uninformed = 0.5 if family == "binomial" else 0.0
-        return profiles.withColumn(prediction, F.lit(least if rows else uninformed))
-
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MODEL_LABELS)
-    encoding = encoder.fit(training)
-    model = GeneralizedLinearRegression(
-        family=family,
-        labelCol="outcome",
-        weightCol="weight",
-        predictionCol=prediction,
-        regParam=_PRIOR_ROWS / rows,
-        tol=1e-3,
-    ).fit(encoding.transform(training))
-    predicted = model.transform(encoding.transform(profiles.select("*", traits)))
-    return predicted.select(*profiles.columns, prediction)
+        constant = least if rows else _WITHOUT_HISTORY[family]
+        return lambda profiles: profiles.withColumn("prediction", F.lit(constant))
+
+    stages = [
+        CountVectorizer(inputCol="traits", outputCol="effects", vocabSize=_MODEL_LABELS),
+        VectorAssembler(inputCols=["effects", "years_ago"], outputCol="features"),
+        GeneralizedLinearRegression(
+            family=family, weightCol="weight", regParam=_PRIOR_ROWS / rows, tol=1e-3
+        ),
+    ]
+    model = Pipeline(stages=stages).fit(training)
+
+    def predict(profiles: DataFrame) -> DataFrame:
+        described = profiles.withColumns({"traits": traits, "years_ago": F.lit(0)})
+        return model.transform(described).select(*profiles.columns, "prediction")
+
+    return predict

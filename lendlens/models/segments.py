@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.functions.text import known
-from lendlens.operators.totals import counted_totals
+from lendlens.operators.totals import counted_totals, grouped_totals
 from lendlens.sources.scratch import materialize
 from lendlens.sources.warehouse import Warehouse
 from lendlens.tables import AREA
@@ -60,14 +60,11 @@ def _mixes(facts: DataFrame, min_rows: int) -> DataFrame:
 
 
 def _k_means(districts: DataFrame, segments: int) -> DataFrame:
-    weights = districts.select(F.inline("mix")).groupBy("sector_group").agg(F.sum("fraction").alias("weight"))
-    commonest = weights.orderBy(F.desc("weight"), "sector_group").take(_CLUSTERED_GROUPS)
-    axes = F.lit(sorted(row.sector_group for row in commonest))
-    fractions = F.transform(axes, lambda group: F.zeroifnull(F.try_element_at("lookup", group)))
-    points = (
-        districts.withColumn("lookup", F.map_from_entries("mix"))
-        .withColumn("features", array_to_vector(fractions))
-    )
+    weights = grouped_totals(districts.select(F.inline("mix")), ["sector_group"], ["fraction"])
+    commonest = weights.orderBy(F.desc("fraction"), "sector_group").take(_CLUSTERED_GROUPS)
+    axes, mix = F.lit(sorted(row.sector_group for row in commonest)), F.map_from_entries("mix")
+    fractions = F.transform(axes, lambda group: F.zeroifnull(F.try_element_at(mix, group)))
+    points = districts.withColumn("features", array_to_vector(fractions))
     fits = [KMeans(k=segments, seed=seed, predictionCol="segment").fit(points) for seed in _SEEDS]
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*districts.columns, "segment")
@@ -86,12 +83,11 @@ def _fill_empty_segments(assigned: DataFrame, segments: int) -> DataFrame:
 def _with_distance(assigned: DataFrame) -> DataFrame:
     """Add each district's Euclidean distance from the mean mix of its segment."""
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("districts"))
+    parts = assigned.select("segment", F.inline("mix"))
     centres = (
-        assigned.select("segment", F.inline("mix"))
-        .groupBy("segment", "sector_group")
-        .agg(F.sum("fraction").alias("fractions"))
+        grouped_totals(parts, ["segment", "sector_group"], ["fraction"])
         .groupBy("segment")
-        .agg(F.map_from_entries(F.collect_list(F.struct("sector_group", "fractions"))).alias("sums"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("sector_group", "fraction"))).alias("sums"))
     )
     squares = F.map_zip_with(
         F.map_from_entries("mix"),

@@ -18,7 +18,8 @@ WITH RECURSIVE names AS (
 skeletons AS (SELECT DISTINCT skeleton AS text FROM names WHERE skeleton <> ''),
 links AS MATERIALIZED (
     SELECT x.text AS a, y.text AS b
-    FROM skeletons x JOIN skeletons y ON length(y.text) BETWEEN length(x.text) - 1 AND length(x.text) + 1
+    FROM skeletons x JOIN skeletons y
+        ON length(y.text) BETWEEN length(x.text) - 1 AND length(x.text) + 1
     WHERE levenshtein(x.text, y.text) <= 1),
 {_COMPONENTS}
 SELECT linkage, first_value(linkage) OVER (w ORDER BY row_count DESC, linkage) AS main_name,
@@ -41,7 +42,8 @@ FROM ties JOIN components ON node = linkage WINDOW w AS (PARTITION BY component)
 """
 
 TARGET_ALLOCATION = """
-WITH RECURSIVE recent AS (FROM facts_current WHERE borrowers > 0 AND linkage <> '' AND sector <> ''),
+WITH RECURSIVE recent AS (
+    FROM facts_current WHERE borrowers > 0 AND linkage <> '' AND sector <> ''),
 fit AS (
     SELECT 0 AS step, linkage, sector, by_linkage, by_sector,
         sum(borrowers)::BIGINT AS history_borrowers, sum(borrowers)::DOUBLE AS fitted

@@ -42,12 +42,11 @@ def fit_margins(
         .sortWithinPartitions(row)
         .persist()
     )
+    row_total = F.sum(F.col(weight) * F.col("factor")).over(Window.partitionBy(row))
+    row_scaled = F.col("row_margin") / row_total * F.col(weight)
 
     def rows_scaled(factors: DataFrame) -> DataFrame:
-        scaled = F.col(weight) * F.col("factor")
-        row_factor = F.col("row_margin") / F.sum(scaled).over(Window.partitionBy(row))
-        rows = table.join(factors.hint(strategy), "column_id")
-        return rows.withColumn("row_scaled", F.col(weight) * row_factor).drop("factor")
+        return table.join(factors.hint(strategy), "column_id").withColumn("row_scaled", row_scaled)
 
     next_factor = (F.max("column_margin") / F.sum("row_scaled")).alias("factor")
     factors = columns.select("column_id", F.lit(1.0).alias("factor"))
@@ -56,7 +55,7 @@ def fit_margins(
             factors = rows_scaled(factors).groupBy("column_id").agg(next_factor)
             if sweeps_left % _SWEEPS_PER_CHECKPOINT == 1:
                 factors = materialize(factors)
-        last = materialize(rows_scaled(factors))
+        last = materialize(rows_scaled(factors).drop("factor"))
     finally:
         table.unpersist()
     factors = last.groupBy("column_id").agg(next_factor)

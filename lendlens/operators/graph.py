@@ -8,11 +8,12 @@ node's neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.operators.joins import join_groups
 from lendlens.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Map each `node` to its `root`, the least node of its component; roots themselves are left out.
+    """Map each `node` to its `root`, the least node of its component. Roots have no row.
 
     `links` has two columns of node ids, in either order.
     """
@@ -38,15 +39,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Pass each edge's lower end on to that end's own least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select(
-        "node", F.coalesce("least", "root").alias("root")
-    )
+    passed_on = join_groups(edges, onward, "root", "left")
+    return passed_on.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the least of them."""
     other = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    tied = edges.join(_least_neighbours(edges), "node")
+    tied = join_groups(edges, _least_neighbours(edges), "node")
     return tied.select(other.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.functions.text import folded, heaviest
-from lendlens.operators.totals import counted_totals
+from lendlens.operators.totals import grouped_totals
 from lendlens.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
@@ -14,14 +14,31 @@ BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 48
 
 
+def totals_per_label(
+    rows: DataFrame,
+    columns: Sequence[str],
+    measures: Sequence[str],
+    by: Sequence[str] = (),
+    name_as: str = "column_name",
+) -> DataFrame:
+    """The sums per `by` and per `label` of each column, in one scan and one shuffle.
+
+    Null is a label of its own. Until they are summed, rows carry their column's number, which is
+    cheaper to group by than its name.
+    """
+    each_label = f"posexplode(array({', '.join(columns)})) AS (column_no, label)"
+    labelled = rows.selectExpr(*by, each_label, *measures)
+    totals = grouped_totals(labelled, [*by, "column_no", "label"], measures)
+    name = f"array({', '.join(map(repr, columns))})[column_no] AS {name_as}"
+    return totals.selectExpr(*by, name, "label", *measures)
+
+
 def label_counts(
     rows: DataFrame, columns: Sequence[str], measures: Sequence[str] = ()
 ) -> DataFrame:
-    """Per `column_name` and `label`, null included, the `row_count` and the sums of `measures`."""
-    cells = rows.select(F.posexplode(F.array(*columns)).alias("column_no", "label"), *measures)
-    name = F.get(F.lit(list(columns)), "column_no")
-    counts = counted_totals(cells, ["column_no", "label"], measures)
-    return counts.select(name.alias("column_name"), "label", "row_count", *measures)
+    """Per `column_name` and `label`, the `row_count` and the sums of `measures`."""
+    counted = rows.withColumn("row_count", F.lit(1))
+    return totals_per_label(counted, columns, ["row_count", *measures])
 
 
 def spelling_corrections(facts: DataFrame, columns: Sequence[str]) -> DataFrame:

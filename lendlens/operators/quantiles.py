@@ -10,8 +10,8 @@ from lendlens.operators.series import running_totals
 from lendlens.operators.totals import grouped_totals
 from lendlens.sources.scratch import materialize
 
-# A bin spans about 0.4% of its value, so all positive doubles fit into 373,000 bins.
-_BINS_PER_E = 256
+# A bin spans 1% of its value, so all positive doubles fit into 146,000 bins.
+_BINS_PER_E = 100
 
 
 def weighted_quantiles(

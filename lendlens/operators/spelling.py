@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlens.operators.joins import join_groups
+
 _WILDCARD = "*"
 
 
@@ -18,39 +20,19 @@ def one_edit_links(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     about √n blocks, the part outside the wildcard's block is hashed once per block, and patterns
     are made only for blocks whose outside is shared with another text.
     """
-    whole, inserted = F.col(text), F.col("inserted")
-    size = F.length(whole) + inserted
-    width = F.ceil(F.sqrt(size)).cast("int")
-    start = F.col("start")
-    block_size = F.least(width, size - start)
-    outside = F.concat_ws(
-        _WILDCARD,
-        size.cast("string"),
-        F.left(whole, start),
-        _after(whole, start + block_size - inserted),
-    )
-    blocks = (
-        texts.withColumn("inserted", F.explode(F.lit([0, 1])))
-        .where(size > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, width)))
-        .select(
-            text_id,
-            "inserted",
-            F.unhex(F.md5(outside)).alias("outside"),
-            F.substring(whole, start + 1, block_size - inserted).alias("block"),
-        )
-    )
+    blocks = _blocks(texts, text_id, text)
     shared = blocks.groupBy("outside").count().where(F.col("count") > 1)
 
-    block, place = F.col("block"), F.col("place")
+    block, place, inserted = F.col("block"), F.col("place"), F.col("inserted")
     inside = F.concat(F.left(block, place), F.lit(_WILDCARD), _after(block, place + 1 - inserted))
-    patterns = (
-        blocks.join(shared.hint("merge"), "outside", "left_semi")
+    least = F.min(text_id).over(Window.partitionBy("outside", inside)).alias("least")
+    # Spark sizes the blocks as if they were the texts, so it must not choose to broadcast them.
+    return (
+        join_groups(blocks, shared.hint("merge"), "outside", "left_semi")
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(block) + inserted - 1)))
-        .select(text_id, "outside", inside.alias("inside"))
+        .select(text_id, least)
+        .where(F.col(text_id) != F.col("least"))
     )
-    least = F.min(text_id).over(Window.partitionBy(F.xxhash64("outside", "inside"), "outside", "inside"))
-    return patterns.select(text_id, least.alias("least")).where(F.col(text_id) != F.col("least"))
 
 
 def near_matches(
@@ -90,5 +72,27 @@ def near_matches(
     )
 
 
+def _blocks(texts: DataFrame, text_id: str, text: str) -> DataFrame:
+    """Each text's blocks, both for a wildcard that replaces and for one that is `inserted`."""
+    whole, inserted, start = F.col(text), F.col("inserted"), F.col("start")
+    size = F.length(whole) + inserted
+    width = F.ceil(F.sqrt(size)).cast("int")
+    block_size = F.least(width, size - start) - inserted
+    outside = F.concat_ws(
+        _WILDCARD, size.cast("string"), F.left(whole, start), _after(whole, start + block_size)
+    )
+    return (
+        texts.withColumn("inserted", F.explode(F.lit([0, 1])))
+        .where(size > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, width)))
+        .select(
+            text_id,
+            "inserted",
+            F.unhex(F.md5(outside)).alias("outside"),
+            F.substring(whole, start + 1, block_size).alias("block"),
+        )
+    )
+
+
 def _after(text: Column, characters: Column) -> Column:
     return F.substr(text, characters + 1)

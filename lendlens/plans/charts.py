@@ -10,11 +10,12 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.functions.text import each_label, or_blank
+from lendlens.functions.text import or_blank
+from lendlens.operators.labels import totals_per_label
 from lendlens.operators.merge import insert_missing, update_matched, upsert
 from lendlens.operators.scopes import in_every_scope, year_scope
 from lendlens.operators.totals import TABLE_NO, Merge, grouped_totals, merged_shares, numbered
-from lendlens.period import ALL_YEARS, Scope, parse_scope
+from lendlens.period import ALL_YEARS, RUN_YEAR, Scope, parse_scope
 from lendlens.sources.warehouse import Warehouse
 from lendlens.tables import CHARTS, MEASURES
 
@@ -49,8 +50,7 @@ def label_subtotals(
     measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """The sums per `by`, `chart_type` and `label`, with null labels still apart from `''`."""
-    slices = rows.select(*by, each_label(dims, *SLICE), *measures)
-    return grouped_totals(slices, [*by, *SLICE], measures)
+    return totals_per_label(rows, dims, measures, by, name_as="chart_type")
 
 
 def charts_for_scope(
@@ -143,3 +143,13 @@ def financing_chart(spark: SparkSession, data_dir: str, scope: Scope = ALL_YEARS
 def stored_dimension_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charts, in every scope, of the dimensions that the facts carry but the dashboard omits."""
     return charts_for_every_scope(Warehouse(spark, data_dir).facts(), UNCHARTED)
+
+
+def overlap_free_charts(spark: SparkSession, data_dir: str, year: int = RUN_YEAR) -> DataFrame:
+    """The all-years charts with nothing counted twice and no subtotal dropped.
+
+    The current facts restate all of `year`, so the history's older state of it is left out.
+    """
+    history, current = Warehouse(spark, data_dir).facts()
+    closed = history.where(~F.col("loan_year").eqNullSafe(year))
+    return charts_for_scope([closed, current], ALL_YEARS, merge="all")

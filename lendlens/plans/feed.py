@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlens.functions.records import record_fault, typed_fact
+from lendlens.functions.records import fact_columns, record_fault
 from lendlens.sources.landing import landed_fetch
 from lendlens.sources.warehouse import Warehouse
 from lendlens.tables import FEED_KEYS, FEED_RECORDS
@@ -51,7 +51,8 @@ def parse_bodies(responses: DataFrame, fields: Collection[str] = FEED_KEYS.value
         " AND forall(get(envelope.bodies, 0), record -> record IS NOT NULL)"
         " THEN get(envelope.bodies, 0) END"
     )
-    return responses.withColumn("envelope", envelope).withColumn("records", records).drop("envelope")
+    parsed = responses.withColumn("envelope", envelope)
+    return parsed.withColumn("records", records).drop("envelope")
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def snapshot_validate(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def fact_project(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Good records as fact rows, after the columns in `keep`."""
-    return records.withColumn("fact", typed_fact()).select(*keep, "fact.*")
+    return records.select(*keep, *fact_columns())
 
 
 def good_facts(records: DataFrame, keep: Sequence[str] = ("cutoff_date",)) -> DataFrame:
@@ -108,7 +109,8 @@ def good_facts(records: DataFrame, keep: Sequence[str] = ("cutoff_date",)) -> Da
     Each record generates one row or none. A plain filter would do the same, but Catalyst restates
     a filter for every subset of the columns renamed after it, which here takes half a minute.
     """
-    return records.select(*keep, F.inline(F.when(record_fault().isNull(), F.array(typed_fact()))))
+    once_if_good = F.explode(F.when(record_fault().isNull(), F.lit([True])))
+    return fact_project(records.withColumn("is_good", once_if_good), keep)
 
 
 def newest_snapshot(rows: DataFrame) -> DataFrame:

@@ -13,19 +13,11 @@ from pyspark.sql import functions as F
 from lendlens.functions.arithmetic import ratio
 from lendlens.functions.dates import has_calendar_month
 from lendlens.functions.text import or_blank
-from lendlens.operators.totals import grouped_totals, side_by_side
+from lendlens.operators.totals import grouped_totals, packed, pooled, side_by_side
 from lendlens.plans.feed import good_facts
 from lendlens.sources.scratch import materialize
 from lendlens.sources.warehouse import Warehouse
-from lendlens.tables import AMOUNT_TOTAL, CELL, FACT_COLUMNS, FEED_RECORDS, MEASURES, MONTH
-
-
-def cell_timeline() -> WindowSpec:
-    """A cell's rows in order of date.
-
-    The hash comes first because Spark's sort is fast only as far as its first key tells rows apart.
-    """
-    return Window.partitionBy(F.xxhash64(*CELL), *CELL).orderBy("cutoff_date")
+from lendlens.tables import AMOUNT_TOTAL, CELL, FEED_RECORDS, MEASURES, MONTH
 
 
 def snapshot_dates(snapshots: DataFrame) -> list[date]:
@@ -49,6 +41,11 @@ def at_every_snapshot(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     return rows.withColumn("cutoff_date", F.explode(_dates(snapshots).scalar()))
 
 
+def snapshot_cells(snapshots: DataFrame) -> DataFrame:
+    """The sums per `cutoff_date` and `cell`, the dimensions being packed into that one column."""
+    return grouped_totals(packed(snapshots, CELL, "cell"), ["cell", "cutoff_date"])
+
+
 def cell_changes(snapshots: DataFrame) -> DataFrame:
     """The cells inserted, updated or deleted by each snapshot, with their old and new sums."""
     now, before = F.col("sums"), F.col("sums_before")
@@ -72,12 +69,12 @@ def cell_changes(snapshots: DataFrame) -> DataFrame:
     return (
         _cells_with_neighbours(snapshots)
         .where(arrives | departs)
-        .select(*CELL, F.explode(changes).alias("change"))
+        .select("cell", F.explode(changes).alias("change"))
         .where(F.col("change").isNotNull())
         .select(
             "change.cutoff_date",
             "change.previous_date",
-            *CELL,
+            "cell.*",
             "change.change_type",
             *(F.col(f"change.{s}.{m}").alias(f"{s}_{m}") for s in ("old", "new") for m in MEASURES),
         )
@@ -92,35 +89,44 @@ def cell_versions(snapshots: DataFrame) -> DataFrame:
     opens = ~F.col("sums").eqNullSafe(F.col("sums_before"))
     closes = ~F.col("sums").eqNullSafe(F.col("sums_after"))
     valid_to = F.when(closes, F.col("next_date")).otherwise(
-        F.lead("next_date").over(cell_timeline())
+        F.lead("next_date").over(_timeline())
     )
     return (
         _cells_with_neighbours(snapshots)
         .where(opens | closes)
         .withColumn("valid_to", valid_to)
         .where(opens)
-        .select(*CELL, F.col("cutoff_date").alias("valid_from"), "valid_to", "sums.*")
+        .select("cell.*", F.col("cutoff_date").alias("valid_from"), "valid_to", "sums.*")
     )
 
 
-def latest_cells(sums: DataFrame) -> DataFrame:
-    """From partial sums per cell and date, one row per cell: its last date and that date's sums."""
-    timeline = cell_timeline()
-    same_day = timeline.rangeBetween(Window.currentRow, Window.currentRow)
-    rows = sums.select(
-        *CELL,
+def cells_as_of(versions: DataFrame, day: date) -> DataFrame:
+    """From `cell_versions`, the facts of the last snapshot that had arrived by `day`."""
+    has_ended = F.coalesce(F.col("valid_to") <= day, F.lit(False))
+    return versions.where((F.col("valid_from") <= day) & ~has_ended).select(*CELL, *MEASURES)
+
+
+def latest_cells(known: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """One row per cell: the last date on which it was seen, and its sums on that date.
+
+    `known` is an earlier result, and `snapshots` are further rows of any dates.
+    """
+    sums = pooled([snapshot_cells(snapshots), packed(known, CELL, "cell")])
+    same_day = _timeline().rangeBetween(Window.currentRow, Window.currentRow)
+    rows = sums.withColumn("cell_hash", F.xxhash64("cell")).select(
+        "cell",
         "cutoff_date",
         F.sum("borrowers").over(same_day).alias("borrowers"),
         F.sum("disbursed").over(same_day).cast(AMOUNT_TOTAL).alias("disbursed"),
-        F.lead("cutoff_date").over(timeline).isNull().alias("is_last"),
+        F.lead("cutoff_date").over(_timeline()).isNull().alias("is_last"),
     )
-    return rows.where("is_last").drop("is_last")
+    return rows.where("is_last").select("cell.*", "cutoff_date", *MEASURES)
 
 
 def merge_cells(current: DataFrame, snapshot: DataFrame) -> DataFrame:
     """One row per cell of either table. The snapshot's sums win; `action` says what happened."""
     sides = {
-        side: rows.select(*FACT_COLUMNS, F.lit(1).alias("rows"))
+        side: packed(rows, CELL, "cell").select("cell", *MEASURES, F.lit(1).alias("rows"))
         for side, rows in (("old", current), ("new", snapshot))
     }
     old, new = (F.struct(*(F.col(f"{side}_{m}").alias(m) for m in MEASURES)) for side in sides)
@@ -132,8 +138,8 @@ def merge_cells(current: DataFrame, snapshot: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     winner = F.when(is_kept, old).otherwise(new)
-    return side_by_side(sides, CELL).select(
-        *CELL, *(winner[name].alias(name) for name in MEASURES), action.alias("action")
+    return side_by_side(sides, ["cell"]).select(
+        "cell.*", *(winner[name].alias(name) for name in MEASURES), action.alias("action")
     )
 
 
@@ -206,6 +212,14 @@ def late_reporting_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_completeness(good_facts(Warehouse(spark, data_dir).read(FEED_RECORDS)))
 
 
+def _timeline() -> WindowSpec:
+    """A cell's rows in order of date.
+
+    The hash comes first because Spark's sort is fast only as far as its first key tells rows apart.
+    """
+    return Window.partitionBy("cell_hash", "cell").orderBy("cutoff_date")
+
+
 def _dates(snapshots: DataFrame) -> DataFrame:
     """One row: the snapshots' dates in order. The calendar bounds it at one entry per day."""
     days = snapshots.select("cutoff_date").distinct()
@@ -220,11 +234,11 @@ def _cells_with_neighbours(snapshots: DataFrame) -> DataFrame:
     """Each cell's `sums` per snapshot, beside those of the adjacent snapshots (null if absent)."""
     calendar = materialize(snapshot_calendar(snapshots))
     cells = (
-        grouped_totals(snapshots, ["cutoff_date", *CELL])
-        .select("cutoff_date", *CELL, F.struct(*MEASURES).alias("sums"))
+        snapshot_cells(snapshots)
+        .withColumns({"sums": F.struct(*MEASURES), "cell_hash": F.xxhash64("cell")})
         .join(calendar, "cutoff_date")
     )
-    timeline = cell_timeline()
+    timeline = _timeline()
 
     def adjacent(shift, day: str) -> Column:
         present = shift("cutoff_date").over(timeline) == F.col(day)

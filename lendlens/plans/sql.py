@@ -1,16 +1,17 @@
 """What the queries of this package return, as DuckDB SQL for the tests."""
 
 from lendlens.sql import (
-    CELL,
     FRESH_MAP,
     GOOD_FACTS,
     RUN_YEAR_TOTALS,
+    SNAPSHOT_CELLS,
     SUMS,
     fresh_charts,
     merged,
     placed,
     scoped,
     sided,
+    sliced,
     with_shares,
 )
 
@@ -24,6 +25,14 @@ STORED_DIMENSION_CHARTS = (
     f"FROM {fresh_charts('district, sector_group, sector, distributor, linkage')}"
 )
 
+OVERLAP_FREE_CHARTS = f"""
+WITH facts AS (
+    SELECT * REPLACE ('both' AS table_name) FROM {sided()} f
+    WHERE f.table_name = 'facts_current' OR loan_year IS DISTINCT FROM 2023)
+SELECT chart_type, label, 'all' AS scope, borrowers, disbursed, share_pct
+FROM {with_shares(sliced("facts"), "chart_type", label="label")}
+"""
+
 LENDING_BY_PROVINCE = f"FROM {FRESH_MAP}"
 
 _CASELESS_FACTS = f"(SELECT * REPLACE (rtrim(lower(province), ' ') AS province) FROM {sided()})"
@@ -57,16 +66,8 @@ FROM (SELECT target_type, goal,
     FROM targets JOIN {RUN_YEAR_TOTALS} ON target_type IN ('borrowers', 'disbursed'))
 """
 
-_SNAPSHOT_CELLS = f"""
-cells AS (SELECT cutoff_date, struct_pack({CELL}) AS cell, {SUMS} FROM {GOOD_FACTS} GROUP BY ALL),
-days AS (
-    SELECT cutoff_date, row_number() OVER w AS day_no, lag(cutoff_date) OVER w AS previous_date,
-        lead(cutoff_date) OVER w AS next_date
-    FROM (SELECT DISTINCT cutoff_date FROM cells) WINDOW w AS (ORDER BY cutoff_date))
-"""
-
 SNAPSHOT_DIFF = f"""
-WITH {_SNAPSHOT_CELLS},
+WITH {SNAPSHOT_CELLS},
 dated AS (FROM cells JOIN days USING (cutoff_date))
 SELECT coalesce(n.cutoff_date, o.next_date) AS cutoff_date,
     coalesce(n.previous_date, o.cutoff_date) AS previous_date, unnest(coalesce(n.cell, o.cell)),
@@ -81,18 +82,6 @@ WHERE change_type <> 'update' OR o.borrowers IS DISTINCT FROM n.borrowers
     OR o.disbursed IS DISTINCT FROM n.disbursed
 """
 
-CELL_VERSIONS = f"""
-WITH {_SNAPSHOT_CELLS},
-runs AS (
-    SELECT *, day_no - row_number() OVER (PARTITION BY cell, borrowers, disbursed ORDER BY day_no)
-        AS run
-    FROM cells JOIN days USING (cutoff_date))
-SELECT unnest(cell), valid_from, next_date AS valid_to, borrowers, disbursed
-FROM (SELECT cell, borrowers, disbursed, run, min(cutoff_date) AS valid_from, max(day_no) AS day_no
-    FROM runs GROUP BY ALL)
-JOIN days USING (day_no)
-"""
-
 DAILY_DISBURSEMENT = f"""
 WITH sums AS (
     SELECT cutoff_date, coalesce(province, '') AS province, {SUMS}

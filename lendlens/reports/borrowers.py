@@ -1,12 +1,13 @@
 """Who borrows, and how much each."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.functions.arithmetic import ratio, widened
-from lendlens.functions.text import known, or_blank
+from lendlens.functions.text import or_blank
 from lendlens.operators.quantiles import weighted_quantiles
 from lendlens.operators.totals import counted_totals, grouped_totals, sums
 from lendlens.plans.charts import ALL_CHARTS, LIVE_CHARTS
@@ -47,7 +48,8 @@ def loan_sizes(facts: DataFrame) -> DataFrame:
         "loan_year", or_blank("scheme"), or_blank("gender"), *MEASURES, per_borrower.alias("size")
     )
     quantiles = weighted_quantiles(loans, group, "size", "borrowers", (10, 50, 90), ["disbursed"])
-    return quantiles.select(*group, "borrowers", per_borrower.alias("mean_loan"), "p10", "p50", "p90")
+    mean_loan = per_borrower.alias("mean_loan")
+    return quantiles.select(*group, "borrowers", mean_loan, "p10", "p50", "p90")
 
 
 def frequent_profiles(
@@ -55,34 +57,29 @@ def frequent_profiles(
 ) -> DataFrame:
     """The sets of traits that at least `min_percent` of all borrowers have in common.
 
-    `lift` says how much commoner a set is than if its traits were independent. A row has one trait
-    per column, so the sets are built column by column: each either takes that column's trait or
-    goes without, and equal sets are summed before the next column doubles them again.
+    `lift` says how much commoner a set is than if its traits were independent. The facts are
+    reduced to their combinations of traits before any subset is formed.
     """
     columns = sorted(traits)
-    sets = grouped_totals(facts.where(F.col("borrowers") > 0), columns, ["borrowers"])
-    for name in columns:
-        without = F.lit(None).cast("string")
-        choices = F.when(known(name), F.array(name, without)).otherwise(F.array(without))
-        sets = grouped_totals(sets.withColumn(name, F.explode(choices)), columns, ["borrowers"])
-    items = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in columns)))
-    sets = materialize(sets.select(items.alias("items"), "borrowers"))
-
-    everyone = sets.agg(F.max("borrowers")).scalar()
-    frequent = (
-        sets.withColumn("everyone", everyone)
+    served = facts.where(F.col("borrowers") > 0)
+    combinations = materialize(grouped_totals(served, list(map(or_blank, columns)), ["borrowers"]))
+    items = ", ".join(f"'{name}=' || {name}" for name in columns)
+    frequent = materialize(
+        _subset_totals(combinations, columns)
+        .withColumn("everyone", combinations.agg(F.sum("borrowers")).scalar())
         .where(widened("borrowers") * 100 >= widened("everyone") * min_percent)
-        .select(
-            F.array_join("items", "|").alias("profile"),
-            F.size("items").alias("traits"),
-            "borrowers",
-            ratio("borrowers", "everyone").alias("support"),
-            F.explode("items").alias("item"),
-        )
+        .selectExpr(f"array_compact(array({items})) AS items", "borrowers", "everyone")
     )
-    singles = frequent.where(F.col("traits") == 1).select("item", F.col("support").alias("alone"))
+    members = frequent.select(
+        F.array_join("items", "|").alias("profile"),
+        F.size("items").alias("traits"),
+        "borrowers",
+        ratio("borrowers", "everyone").alias("support"),
+        F.explode("items").alias("item"),
+    )
+    singles = members.where(F.col("traits") == 1).select("item", F.col("support").alias("alone"))
     return (
-        frequent.join(singles, "item")
+        members.join(singles, "item")
         .groupBy("profile", "traits", "borrowers", "support")
         .agg((F.col("support") / F.product("alone")).alias("lift"))
     )
@@ -103,3 +100,18 @@ def loan_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_borrower_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of borrower and loan traits that cover 1% of the borrowers or more."""
     return frequent_profiles(Warehouse(spark, data_dir).all_facts())
+
+
+def _subset_totals(combinations: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The borrowers of every subset of each combination's known labels; the others are null.
+
+    Each column doubles the rows, with its label and without. Equal rows are summed halfway too, so
+    seven columns cost sixteen and then eight times the rows, not 128 times.
+    """
+    sets = combinations
+    for some_columns in batched(columns, 4):
+        for name in some_columns:
+            choices = f"explode(if({name} <> '', array({name}, NULL), array(NULL)))"
+            sets = sets.withColumn(name, F.expr(choices))
+        sets = grouped_totals(sets, columns, ["borrowers"])
+    return sets

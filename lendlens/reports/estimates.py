@@ -24,16 +24,16 @@ _RANK_ACCURACY = 5000
 
 def outlet_sketches(facts: DataFrame) -> DataFrame:
     """Per province and year, a HyperLogLog sketch of its outlets: linkage and district pairs."""
-    outlet = F.xxhash64("linkage", "district")
+    sketch = F.hll_sketch_agg(F.xxhash64("linkage", "district"), _SKETCH_BITS)
     return (
         facts.where(F.col("loan_year").isNotNull() & known("linkage", "district"))
         .groupBy(or_blank("province"), "loan_year")
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(outlet, _SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
     )
 
 
 def outlet_reach(sketches: DataFrame) -> DataFrame:
-    """The outlets per province and scope. Merged sketches count an outlet once, whatever its years."""
+    """The outlets per province and scope. In `'all'` an outlet counts once, whatever its years."""
     scope = F.explode(F.array(F.col("loan_year").cast("string"), F.lit(ALL_YEARS)))
     return (
         sketches.withColumn("scope", scope)
@@ -63,8 +63,8 @@ def heavy_linkages(facts: DataFrame, min_percent: int = 1) -> DataFrame:
     The answer is exact: partial sums leave each task one row per year and linkage, which is cheap
     enough that a sketch would only add error.
     """
-    served = (F.col("borrowers") > 0) & F.col("loan_year").isNotNull() & known("linkage")
-    yearly = materialize(grouped_totals(facts.where(served), ["loan_year", "linkage"], ["borrowers"]))
+    kept = facts.where((F.col("borrowers") > 0) & F.col("loan_year").isNotNull() & known("linkage"))
+    yearly = materialize(grouped_totals(kept, ["loan_year", "linkage"], ["borrowers"]))
     years = yearly.groupBy("loan_year").agg(F.sum("borrowers").alias("year_borrowers"))
     is_heavy = widened("borrowers") * 100 >= widened("year_borrowers") * min_percent
     return yearly.join(years, "loan_year").where(is_heavy)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from lendlens.functions.arithmetic import amount_sum, ratio, widened
 from lendlens.functions.dates import first_day_of, month_number, month_span, within_months
-from lendlens.functions.text import each_label, heaviest, known, or_blank
+from lendlens.functions.text import heaviest, known, or_blank
 from lendlens.operators.series import fill_periods, running_totals
 from lendlens.operators.totals import grouped_totals, pooled, sums
 from lendlens.period import FIRST_YEAR, LAST_MONTH_END, RUN_YEAR
-from lendlens.plans.charts import LIVE_CHARTS, SLICE
+from lendlens.plans.charts import LIVE_CHARTS, label_subtotals
 from lendlens.sources.scratch import materialize
 from lendlens.sources.warehouse import Warehouse
 from lendlens.tables import AREA, BALANCES, MEASURES, OUTSTANDING
@@ -154,18 +154,18 @@ def linkage_pies(facts: DataFrame) -> DataFrame:
     Every label gets the whole part of its share, and the points left over go to the largest
     remainders. A window holds the labels of one linkage's chart.
     """
-    pie = ["linkage", "chart_type"]
-    slices = facts.where(F.col("borrowers") > 0).select(
-        or_blank("linkage"), each_label(LIVE_CHARTS, *SLICE), "borrowers"
-    )
-    whole_pie = Window.partitionBy(pie)
-    points, total = widened("borrowers") * 100, widened(F.sum("borrowers").over(whole_pie))
-    claim = F.row_number().over(whole_pie.orderBy(F.desc("remainder"), "label"))
-    extra = (claim <= 100 - F.sum("whole").over(whole_pie)).cast("int")
+    served = facts.where(F.col("borrowers") > 0)
+    labelled = served.select(*map(or_blank, ("linkage", *LIVE_CHARTS)), "borrowers")
+    slices = label_subtotals(labelled, LIVE_CHARTS, ["linkage"], ["borrowers"])
+    pie = Window.partitionBy("linkage", "chart_type")
+    points, total = widened("borrowers") * 100, widened("total")
+    claim = F.row_number().over(pie.orderBy(F.desc("remainder"), "label"))
+    extra = (claim <= 100 - F.sum("whole").over(pie)).cast("int")
     return (
-        grouped_totals(slices, [*pie, or_blank("label")], ["borrowers"])
-        .withColumns({"whole": F.call_function("div", points, total), "remainder": F.pmod(points, total)})
-        .select(*pie, "label", "borrowers", (F.col("whole") + extra).cast("int").alias("share_pct"))
+        slices.withColumn("total", F.sum("borrowers").over(pie))
+        .withColumn("whole", F.call_function("div", points, total).cast("int"))
+        .withColumn("remainder", F.pmod(points, total).cast("long"))
+        .select(*slices.columns, (F.col("whole") + extra).alias("share_pct"))
     )
 
 

@@ -36,7 +36,8 @@ WITH facts AS (SELECT * REPLACE (coalesce(province, '') AS province) FROM {ALL_F
     WHERE {_IN_PERIOD}),
 grid AS (
     SELECT province, year(day)::INT AS loan_year, month(day)::INT AS loan_month
-    FROM (SELECT province, unnest({_PERIOD_MONTHS}) AS day FROM (SELECT DISTINCT province FROM facts))),
+    FROM (SELECT province, unnest({_PERIOD_MONTHS}) AS day
+        FROM (SELECT DISTINCT province FROM facts))),
 months AS (
     SELECT province, loan_year, loan_month, {_SUMS_OR_ZERO}
     FROM grid LEFT JOIN facts USING (province, loan_year, loan_month) GROUP BY ALL)
@@ -80,7 +81,8 @@ WITH ranked AS (
     WINDOW best AS (PARTITION BY loan_year ORDER BY disbursed DESC))
 SELECT r.* EXCLUDE (cumulative_share), earlier.place AS previous_place, r.cumulative_share
 FROM ranked r
-LEFT JOIN ranked earlier ON earlier.linkage = r.linkage AND earlier.loan_year = r.loan_year::BIGINT - 1
+LEFT JOIN ranked earlier
+    ON earlier.linkage = r.linkage AND earlier.loan_year = r.loan_year::BIGINT - 1
 """
 
 LINKAGE_CONCENTRATION = f"""
@@ -99,7 +101,8 @@ FROM shares GROUP BY ALL
 
 OUTSTANDING_BY_LINKAGE = f"""
 WITH f AS (SELECT coalesce(COLUMNS('linkage|province'), ''), {SUMS} FROM {ALL_FACTS} GROUP BY ALL),
-o AS (SELECT coalesce(COLUMNS('linkage|province'), ''), {BALANCE_SUMS} FROM outstanding GROUP BY ALL)
+o AS (SELECT coalesce(COLUMNS('linkage|province'), ''), {BALANCE_SUMS}
+    FROM outstanding GROUP BY ALL)
 SELECT linkage, province,
     CASE WHEN o.linkage IS NULL THEN 'facts' WHEN f.linkage IS NULL THEN 'outstanding' ELSE 'both'
         END AS found_in,
@@ -127,7 +130,8 @@ WITH reports AS (
     SELECT DISTINCT linkage, make_date(loan_year, loan_month, 1) AS day FROM {ALL_FACTS}
     WHERE {_IN_PERIOD} AND linkage <> ''),
 grid AS (
-    SELECT linkage, unnest({_PERIOD_MONTHS})::DATE AS day FROM (SELECT DISTINCT linkage FROM reports))
+    SELECT linkage, unnest({_PERIOD_MONTHS})::DATE AS day
+    FROM (SELECT DISTINCT linkage FROM reports))
 SELECT g.linkage, min(g.day) AS gap_start, max(g.day) AS gap_end, count(*)::INT AS gap_months,
     gap_end < DATE '2023-04-01' AS resumed
 FROM grid g ASOF JOIN reports r ON g.linkage = r.linkage AND g.day >= r.day

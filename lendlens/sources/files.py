@@ -22,9 +22,12 @@ class Folder:
         """Whether a file or folder has this name."""
         return self._fs.exists(self._resolve(name))
 
-    def children(self, name: str) -> list[str]:
-        """The names inside the folder `name`."""
-        return [status.getPath().getName() for status in self._fs.listStatus(self._resolve(name))]
+    def glob(self, pattern: str) -> list[str]:
+        """The names that match a pattern with wildcards, in order."""
+        depth = pattern.count("/") + 1
+        matches = self._fs.globStatus(self._resolve(pattern))
+        paths = (match.getPath().toString() for match in matches)
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def read_text(self, name: str) -> str:
         """The contents of a small file."""

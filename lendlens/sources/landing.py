@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlens.operators.joins import partitions_shared_with
 from lendlens.sources.warehouse import Warehouse, no_rows
 from lendlens.tables import FEED_RESPONSES
 
@@ -35,9 +36,8 @@ def response_files(spark: SparkSession, location: str, cutoff_date: date) -> Dat
 
 def land_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """File the responses that are not there yet, so that a repeated delivery doubles nothing."""
-    if warehouse.root.exists(_LANDING):
-        responses = responses.join(landed_responses(warehouse), "response_id", "left_anti")
-    responses.write.parquet(
+    landed = partitions_shared_with(landed_responses(warehouse), responses, "cutoff_date")
+    responses.join(landed, "response_id", "left_anti").write.parquet(
         warehouse.root.path(_LANDING), mode="append", partitionBy=["request_year", "cutoff_date"]
     )
 

@@ -9,7 +9,7 @@ now making up the table::
     <root>/charts/_versions/1.json      the folders of version 1
 
 Readers follow the highest version, so they never see a load that is unfinished or has failed.
-Nothing is overwritten or removed.
+Nothing is overwritten or removed, and the initial files are taken never to change either.
 """
 
 from __future__ import annotations
@@ -106,8 +106,7 @@ class Warehouse:
 
     def read_or_empty(self, table: Table, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of `like` if no job has written it yet."""
-        version = self.version(table)
-        return self.read(table, version) if version.number else no_rows(self.spark, like.schema)
+        return self.read(table) if self.version(table).number else no_rows(self.spark, like.schema)
 
     def scans(self, table: Table, version: Version | None = None) -> list[DataFrame]:
         """The file scans that together are the table; each still has Spark's `_metadata` column."""
@@ -153,12 +152,16 @@ class Warehouse:
             check(self.read(table, version))
         self._publish(table, version)
 
-    def update(self, table: Table, change: Change) -> None:
-        """Replace the table with `change(table)`, starting over if another job got there first."""
+    def update(self, table: Table, change: Change, like: DataFrame | None = None) -> None:
+        """Replace the table with `change(table)`, starting over if another job got there first.
+
+        With `like`, a table that no job has written yet starts out empty, with those columns.
+        """
         while True:
             version = self.version(table)
+            stored = self.read(table, version) if like is None else self.read_or_empty(table, like)
             with suppress(ConcurrentChange):
-                return self.replace(table, change(self.read(table, version)), after=version)
+                return self.replace(table, change(stored), after=version)
 
     def append(self, table: Table, rows: DataFrame, *, tag: str | None = None) -> None:
         """Add `rows` to the table."""
@@ -178,7 +181,7 @@ class Warehouse:
         self._publish(table, after.extended(rows.schema, written, replaced, tag))
 
     def derived(self, table: Table, source: Table, derive: Change) -> DataFrame:
-        """`derive(source)`, stored as `table` and computed again only after `source` has changed."""
+        """`derive(source)`, stored as `table` and made anew only when `source` has changed."""
         version = self.version(source)
         tag = f"{source.name} version {version.number}"
         if self.version(table).tag != tag:
@@ -189,19 +192,15 @@ class Warehouse:
         """Write `rows` where no reader looks yet, and name the folders that hold them."""
         load = f"{table.name}/load=x{uuid4().hex}"
         rows.write.parquet(self.root.path(load), partitionBy=table.partition_by)
-        if table.partition_by is None:
-            return [load]
-        return [f"{load}/{name}" for name in sorted(self.root.children(load)) if "=" in name]
+        return self.root.glob(f"{load}/{table.partition_by}=*") if table.partition_by else [load]
 
     def unused_loads(self) -> list[str]:
         """The loads outside every table's latest version: superseded, failed or still running."""
-        unused = []
-        for name in sorted(self.root.children(".")):
-            loads = {load for load in self.root.children(name) if load.startswith("load=")}
-            if loads:
-                used = {folder.split("/")[1] for folder in self.version(Table(name)).folders}
-                unused += [self.root.path(f"{name}/{load}") for load in sorted(loads - used)]
-        return unused
+        loads = self.root.glob("*/load=*")
+        tables = {Table(load.split("/")[0]) for load in loads}
+        folders = [folder for table in tables for folder in self.version(table).folders]
+        used = {"/".join(folder.split("/")[:2]) for folder in folders}
+        return [self.root.path(load) for load in loads if load not in used]
 
     def _columns(self, table: Table, version: Version) -> StructType:
         if not version.number and table.schema is None:

@@ -6,7 +6,8 @@ with the Spark plans. Nothing in the library runs them.
 """
 
 LIVE_CHARTS = "gender, age_band, tenor_band, contract_type, scheme"
-LABELS = f"province, district, sector_group, sector, distributor, linkage, {LIVE_CHARTS}, financing_band"
+ALL_CHARTS = f"{LIVE_CHARTS}, financing_band"
+LABELS = f"province, district, sector_group, sector, distributor, linkage, {ALL_CHARTS}"
 CELL = f"loan_year, loan_month, {LABELS}"
 FACT_COLUMNS = f"{CELL}, borrowers, disbursed"
 FEED_FIELDS = (
@@ -127,6 +128,14 @@ RUN_YEAR_TOTALS = merged(f"(FROM {sided()} WHERE loan_year = 2023)")
 GOOD_FACTS = f"""(SELECT record_id, cutoff_date, {FACT_COLUMNS}
     FROM {checked("feed_records")} WHERE reason IS NULL)"""
 
+SNAPSHOT_CELLS = f"""
+cells AS (SELECT cutoff_date, struct_pack({CELL}) AS cell, {SUMS} FROM {GOOD_FACTS} GROUP BY ALL),
+days AS (
+    SELECT cutoff_date, row_number() OVER w AS day_no, lag(cutoff_date) OVER w AS previous_date,
+        lead(cutoff_date) OVER w AS next_date
+    FROM (SELECT DISTINCT cutoff_date FROM cells) WINDOW w AS (ORDER BY cutoff_date))
+"""
+
 # Responses with `objects`, their records as JSON; null for a failed body.
 BODIES = r"""(SELECT *, CASE WHEN json_valid(body) THEN CASE
         WHEN json_type(body) = 'ARRAY' AND list_has_all(['OBJECT'], json_type(body, '$[*]'))

@@ -45,8 +45,7 @@ def keep_charts_live(warehouse: Warehouse, current: DataFrame, scope: Scope) ->
     def write(so_far: DataFrame, tag: str) -> None:
         history = warehouse.derived(history_totals, FACTS_HISTORY, combinations)
         fresh = charts_of_combinations(numbered([history, so_far]), scope)
-        stored = warehouse.read_or_empty(LIVE_CHART_ROWS, like=fresh)
-        warehouse.replace(LIVE_CHART_ROWS, upsert(stored, fresh, CHART_KEY), tag=tag)
+        warehouse.update(LIVE_CHART_ROWS, lambda rows: upsert(rows, fresh, CHART_KEY), like=fresh)
 
     name = f"{LIVE_CHART_ROWS.name}_{scope}"
     return for_each_batch(warehouse, name, combinations(current), write, mode="complete")
@@ -72,7 +71,8 @@ def keep_summary_live(warehouse: Warehouse, balances: DataFrame) -> DataStreamWr
     def write(totals: DataFrame, tag: str) -> None:
         warehouse.update(SUMMARY, lambda summary: modified_stamp(show_in_summary(summary, totals)))
 
-    return for_each_batch(warehouse, SUMMARY.name, outstanding_totals(balances), write, mode="complete")
+    running = outstanding_totals(balances)
+    return for_each_batch(warehouse, SUMMARY.name, running, write, mode="complete")
 
 
 def stream_chart_refresh(spark: SparkSession, data_dir: str, scope: Scope = RUN_YEAR) -> DataFrame:

@@ -4,16 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lendlens.functions.records import record_fault, typed_fact
+from lendlens.functions.records import fact_columns, record_fault
+from lendlens.operators.joins import partitions_shared_with
 from lendlens.operators.merge import upsert
-from lendlens.plans.feed import (
-    EMPTY_BODY,
-    FAILED_BODY,
-    decode_responses,
-    is_record,
-    parse_bodies,
-)
-from lendlens.plans.snapshots import snapshot_dates
+from lendlens.operators.totals import pooled
+from lendlens.plans.feed import EMPTY_BODY, FAILED_BODY, decode_responses, is_record, parse_bodies
 from lendlens.sources.landing import FETCH
 from lendlens.sources.warehouse import Warehouse, no_rows, table_scan
 from lendlens.streaming.runner import for_each_batch, progress_folder, replay
@@ -56,6 +51,7 @@ def watch_fetches(warehouse: Warehouse, responses: DataFrame) -> DataStreamWrite
 
     The state is one row per hour, so it can be kept for good and no answer is too late to count.
     """
+    is_late = F.col("received_at").cast("date") > F.col("cutoff_date")
     hourly = (
         parse_bodies(responses, fields=())
         .groupBy(F.window("received_at", "1 hour")["start"].alias("hour_start"))
@@ -63,16 +59,13 @@ def watch_fetches(warehouse: Warehouse, responses: DataFrame) -> DataStreamWrite
             F.count("*").alias("responses"),
             F.count_if(F.col("records").isNull()).alias("failed_bodies"),
             F.count_if(F.array_size("records") == 0).alias("empty_bodies"),
-            F.count_if(F.col("received_at").cast("date") > F.col("cutoff_date")).alias(
-                "late_responses"
-            ),
+            F.count_if(is_late).alias("late_responses"),
             F.sum(F.zeroifnull(F.octet_length("body"))).alias("body_bytes"),
         )
     )
 
     def write(hours: DataFrame, tag: str) -> None:
-        stored = warehouse.read_or_empty(FETCH_HEALTH, like=hours)
-        warehouse.replace(FETCH_HEALTH, upsert(stored, hours, ["hour_start"]), tag=tag)
+        warehouse.update(FETCH_HEALTH, lambda rows: upsert(rows, hours, ["hour_start"]), like=hours)
 
     return for_each_batch(warehouse, FETCH_HEALTH.name, hourly, write, mode="update")
 
@@ -91,10 +84,13 @@ def drop_resent_bodies(warehouse: Warehouse, responses: DataFrame) -> DataStream
 
     def write(batch: DataFrame, tag: str) -> None:
         stored = warehouse.read_or_empty(UNIQUE_RESPONSES, like=batch)
-        seen = stored.where(F.col("cutoff_date").isin(snapshot_dates(batch)))
-        firsts = batch.groupBy(identity).agg(F.min("response_id").alias("response_id"))
-        fresh = firsts.join(seen.select(*identity, F.lit(True).alias("seen")), identity, "left")
-        passed = batch.join(fresh.where(F.col("seen").isNull()), "response_id", "left_semi")
+        seen = partitions_shared_with(stored, batch, "cutoff_date")
+        copies = pooled([batch, seen.select(identity)], fill_missing=True)
+        firsts = copies.groupBy(identity).agg(
+            F.min("response_id").alias("response_id"),
+            F.every(F.isnotnull("response_id")).alias("is_new"),
+        )
+        passed = batch.join(firsts.where("is_new"), "response_id", "left_semi")
         warehouse.append(UNIQUE_RESPONSES, passed, tag=tag)
 
     return for_each_batch(warehouse, UNIQUE_RESPONSES.name, digested, write)
@@ -121,7 +117,8 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_response_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the responses through `drop_resent_bodies`: those that passed, without the bodies."""
     warehouse = replay(Warehouse(spark, data_dir), FEED_RESPONSES, drop_resent_bodies)
-    return warehouse.read(UNIQUE_RESPONSES).select(*FETCH, "body_sha256", "body_bytes", "response_id")
+    passed = warehouse.read(UNIQUE_RESPONSES)
+    return passed.select(*FETCH, "body_sha256", "body_bytes", "response_id")
 
 
 def _sorted_into_sections(responses: DataFrame) -> DataFrame:
@@ -138,7 +135,7 @@ def _sorted_into_sections(responses: DataFrame) -> DataFrame:
             "position",
             "reason",
             raw.alias("raw_record"),
-            F.when(is_good, typed_fact()).alias("fact"),
+            F.when(is_good, F.struct(*fact_columns())).alias("fact"),
             section.alias("section"),
         )
     )

@@ -1,6 +1,7 @@
 """Feeding streaming jobs from a folder, and writing their results exactly once."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +33,15 @@ def for_each_batch(
     write: Callable[[DataFrame, str], None],
     mode: str = "append",
 ) -> DataStreamWriter:
-    """A writer that calls `write(batch, tag)` for each batch, computing the batch only once.
+    """A writer that calls `write(batch, tag)` for each batch.
 
     After a failure Spark hands the last batch over again, with the same tag. A `write` that adds to
     a table must therefore publish the tag with its rows, and skip a table that already carries it.
+    The batch of a running aggregate is cached, since computing it again would redo its state.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with nullcontext() if mode == "append" else cached(batch):
             write(batch, f"{name} batch {batch_id}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
@@ -55,21 +57,26 @@ def replay(warehouse: Warehouse, table: Table, job: StreamJob, deliveries: int =
     """Send all rows of a stored table through a streaming job in a sandbox; that sandbox.
 
     The rows are dealt into deliveries at random, the worst order a source could send them in. The
-    job stops after each delivery and restarts from its saved progress for the next.
+    job is stopped before the last delivery and restarted from its saved progress.
     """
     spark, sandbox = warehouse.spark, warehouse.sandbox()
     mail = Folder(spark, scratch_folder(spark))
     rows = warehouse.read(table)
     dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
     dealt.write.parquet(mail.path("outbox"), partitionBy="delivery")
-    parcels = sorted(name for name in mail.children("outbox") if name.startswith("delivery="))
+    parcels = mail.glob("outbox/delivery=*")
     if not parcels:
-        rows.write.parquet(mail.path("outbox/empty"))
-        parcels = ["empty"]
+        parcels = ["outbox/delivery=empty"]
+        rows.write.parquet(mail.path(parcels[0]))
 
     mail.make_folder("inbox")
     writer = job(sandbox, read_inbox(spark, mail.path("inbox"), table))
-    for number, parcel in enumerate(parcels):
-        mail.rename(f"outbox/{parcel}", f"inbox/{number}")
-        catch_up(writer)
+    for run in filter(None, (parcels[:-1], parcels[-1:])):
+        query = writer.start()
+        try:
+            for parcel in run:
+                mail.rename(parcel, parcel.replace("outbox/delivery=", "inbox/"))
+                query.processAllAvailable()
+        finally:
+            query.stop()
     return sandbox

@@ -6,15 +6,18 @@ Spark's state store. A batch rewrites only the partitions it touches.
 
 from collections.abc import Collection
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lendlens.functions.text import or_blank
+from lendlens.operators.joins import partitions_shared_with
 from lendlens.operators.totals import grouped_totals, pooled
 from lendlens.plans.feed import good_facts
 from lendlens.plans.snapshots import latest_cells, snapshot_dates
+from lendlens.sources.scratch import cached
 from lendlens.sources.warehouse import Warehouse
 from lendlens.streaming.runner import for_each_batch, replay
 from lendlens.tables import CELL, FEED_RECORDS, MEASURES, Table
@@ -30,11 +33,9 @@ def track_cells(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
     def write(batch: DataFrame, tag: str) -> None:
         if warehouse.version(LATEST_CELLS).tag == tag:
             return
-        arrived = grouped_totals(batch, [*CELL, "cutoff_date"])
-        years = [row.loan_year for row in batch.select("loan_year").distinct().collect()]
-        touched = F.col("loan_year").isin(years) | F.col("loan_year").isNull()
-        stored = warehouse.read_or_empty(LATEST_CELLS, like=arrived).where(touched)
-        warehouse.replace_partitions(LATEST_CELLS, latest_cells(pooled([stored, arrived])), tag=tag)
+        stored = warehouse.read_or_empty(LATEST_CELLS, like=batch)
+        known = partitions_shared_with(stored, batch, "loan_year")
+        warehouse.replace_partitions(LATEST_CELLS, latest_cells(known, batch), tag=tag)
 
     return for_each_batch(warehouse, LATEST_CELLS.name, good_facts(records), write)
 
@@ -52,37 +53,28 @@ def watch_restatements(warehouse: Warehouse, records: DataFrame) -> DataStreamWr
     A late record can raise or withdraw an alert, so a batch renews the alerts of the snapshots it
     touches and of those that follow them.
     """
-    keys = ["cutoff_date", "linkage"]
 
     def write(batch: DataFrame, tag: str) -> None:
-        touched = snapshot_dates(batch)
-        if warehouse.version(LINKAGE_SNAPSHOTS).tag != tag:
-            stored = warehouse.read_or_empty(LINKAGE_SNAPSHOTS, like=batch)
-            rows = pooled([stored.where(F.col("cutoff_date").isin(touched)), batch])
-            warehouse.replace_partitions(
-                LINKAGE_SNAPSHOTS, grouped_totals(rows, keys, ["borrowers"]), tag=tag
-            )
-        days = [date.fromisoformat(day) for day in warehouse.partitions(LINKAGE_SNAPSHOTS)]
-        steps = [
-            (before, after)
-            for before, after in zip(days, days[1:])
-            if before.year == after.year and (before in touched or after in touched)
-        ]
-        alerts = falling_linkages(warehouse.read(LINKAGE_SNAPSHOTS), steps)
-        warehouse.replace_partitions(RESTATEMENT_ALERTS, alerts, [after for _, after in steps], tag=tag)
-
-    rows = good_facts(records).select("cutoff_date", or_blank("linkage"), "borrowers")
-    return for_each_batch(warehouse, RESTATEMENT_ALERTS.name, rows, write)
+        with cached(_borrowers_per_linkage(batch)) as arrived:
+            touched = snapshot_dates(arrived)
+            if warehouse.version(LINKAGE_SNAPSHOTS).tag != tag:
+                stored = warehouse.read_or_empty(LINKAGE_SNAPSHOTS, like=arrived)
+                rows = pooled([stored.where(F.col("cutoff_date").isin(touched)), arrived])
+                sums = _borrowers_per_linkage(rows)
+                warehouse.replace_partitions(LINKAGE_SNAPSHOTS, sums, tag=tag)
+        _renew_alerts(warehouse, touched)
+
+    return for_each_batch(warehouse, RESTATEMENT_ALERTS.name, good_facts(records), write)
 
 
 def falling_linkages(sums: DataFrame, steps: Collection[tuple[date, date]]) -> DataFrame:
-    """For each pair of dates, the linkages with fewer borrowers on the second; absent counts as 0."""
+    """Per pair of dates, the linkages with fewer borrowers on the second. An absent one has 0."""
     day = F.col("day")
     pairs = F.array(*(F.struct(F.lit(before), F.lit(after)) for before, after in steps))
     pairs = pairs.cast("array<struct<previous_date: date, cutoff_date: date>>")
     its_steps = F.filter(pairs, lambda step: day.isin(step["previous_date"], step["cutoff_date"]))
 
-    def borrowers_on(column: str):
+    def borrowers_on(column: str) -> Column:
         return F.zeroifnull(F.sum(F.when(day == F.col(column), F.col("borrowers"))))
 
     return (
@@ -107,3 +99,18 @@ def stream_restatement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed records through `watch_restatements`: the alerts that stand at the end."""
     warehouse = replay(Warehouse(spark, data_dir), FEED_RECORDS, watch_restatements)
     return warehouse.read(RESTATEMENT_ALERTS)
+
+
+def _borrowers_per_linkage(rows: DataFrame) -> DataFrame:
+    return grouped_totals(rows, ["cutoff_date", or_blank("linkage")], ["borrowers"])
+
+
+def _renew_alerts(warehouse: Warehouse, touched: Collection[date]) -> None:
+    days = map(date.fromisoformat, warehouse.partitions(LINKAGE_SNAPSHOTS))
+    steps = [
+        (before, after)
+        for before, after in pairwise(days)
+        if before.year == after.year and (before in touched or after in touched)
+    ]
+    alerts = falling_linkages(warehouse.read(LINKAGE_SNAPSHOTS), steps)
+    warehouse.replace_partitions(RESTATEMENT_ALERTS, alerts, [after for _, after in steps])

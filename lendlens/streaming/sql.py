@@ -1,6 +1,16 @@
 """What the streaming jobs have stored once all rows are in, as DuckDB SQL for the tests."""
 
-from lendlens.sql import BODIES, CELL, FETCHES, GOOD_FACTS, SUMS, fresh_charts, merged, placed, sided
+from lendlens.sql import (
+    BODIES,
+    CELL,
+    FETCHES,
+    GOOD_FACTS,
+    SUMS,
+    fresh_charts,
+    merged,
+    placed,
+    sided,
+)
 
 STREAM_RESPONSE_INGEST = f"""
 SELECT cutoff_date, request_year, responses, failed_bodies, records - bad_records AS good_records,

@@ -65,25 +65,30 @@ def awkward_tables(seed: int) -> dict[str, list]:
         return rows + draw.sample(rows, count // 8)
 
     def restated(rows: list[dict]) -> list[dict]:
-        kept = [row for row in rows if draw.random() < 0.8]
-        return [row | {"borrowers": value("borrowers")} if draw.random() < 0.2 else row for row in kept]
+        return [
+            row | {"borrowers": value("borrowers")} if draw.random() < 0.2 else row
+            for row in rows
+            if draw.random() < 0.8
+        ]
 
     def money() -> list:
         return [value("disbursed") for _ in range(3)]
 
     in_both = facts(4, scheme="pilot", province="Twin", loan_year=2032) + facts(3, age_band="twin")
     huge = facts(1, disbursed=Decimal("999999999999999999.99")) * 2
+    chain = draw.sample("ABCDEFGHIJKLM", 13)
     local = [
         row
         for n in range(12)
-        for district in (n, n + 1 if n != 6 else n)
-        for row in facts(3, linkage=f"Local {n * 37:03}", province="Far", district=f"D{district * 5 % 13}")
+        for district in chain[n : n + (1 if n == 6 else 2)]
+        for row in facts(3, linkage=f"Local {n * 37:03}", province="Far", district=district)
     ]
     cells = facts(30, loan_year=2023) + facts(10, loan_year=2022) + facts(6) + huge
     days = [date(2022, 12, 30), date(2022, 12, 31), date(2023, 1, 31), date(2023, 4, 30)]
     records = [record(day, **row) for day in (*days, date(2023, 5, 2)) for row in restated(cells)]
     records += [record(day, **change) for day in days for change in _UNTIDY]
-    records += [record(day, **bad) for day in (date(2023, 3, 1), date(2023, 5, 2)) for bad in _MALFORMED]
+    for day in (date(2023, 3, 1), date(2023, 5, 2)):
+        records += [record(day, **bad) for bad in _MALFORMED]
 
     def answers(day: int, bodies: list, year: int = 2023) -> list[dict]:
         start = datetime(2023, 5, day, 22)
@@ -116,7 +121,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
             *answers(7, [sound[0], [fields(**bad) for bad in _MALFORMED], [{}]]),
         ],
         "outstanding": [
-            (value("linkage"), value("distributor"), value("province"), value("borrowers"), *money())
+            (*map(value, ("linkage", "distributor", "province", "borrowers")), *money())
             for _ in range(120)
         ],
         "coordinates": [
@@ -139,7 +144,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
             (None, 4, 4),
         ],
         "dashboard_summary": [(1, Decimal(2), 3, *money(), datetime(2020, 1, 1)), (None,) * 7],
-        "province_map": [(name, -1, Decimal(-1), 7.0, 7.0) for name in ("North", "Nord", "", "Gone")],
+        "province_map": [(name, -1, -1, 7.0, 7.0) for name in ("North", "Nord", "", "Gone")],
         "charts": [(*key, value("borrowers"), value("disbursed"), 1) for key in chart_keys]
         + [("gender", "retired", "all", 5, Decimal(5), 5)] * 2,
         "job_flags": [

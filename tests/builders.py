@@ -1,7 +1,8 @@
 """Small tables for the tests. A row is a dict, or a tuple in the order of its table's columns."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, time
 from decimal import Decimal
 from itertools import count
@@ -82,6 +83,19 @@ def write_tables(folder: Path, **rows: Iterable) -> str:
     return str(folder)
 
 
+@contextmanager
+def settings_changed(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Run a block with other session settings."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _arrival(cutoff_date: date) -> dict:
     return {"cutoff_date": cutoff_date, "received_at": datetime.combine(cutoff_date, time(1))}
 

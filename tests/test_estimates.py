@@ -14,10 +14,9 @@ from lendlens.reports.estimates import (
     sample_facts,
     sampled_chart_preview,
 )
-from lendlens.sources.warehouse import Warehouse
 from lendlens.sql import ALL_FACTS, scoped, sliced
 from lendlens.tables import FACTS_CURRENT, FACTS_HISTORY
-from tests.builders import fact, frame
+from tests.builders import fact, frame, settings_changed
 from tests.compare import assert_rows, duck
 
 
@@ -103,17 +102,14 @@ def test_chart_preview(spark, data_dir):
 
 
 def test_the_sample_does_not_depend_on_how_files_are_split(spark, sample_data):
-    folder, setting = str(sample_data / "sf0.01"), "spark.sql.files.maxPartitionBytes"
+    folder = str(sample_data / "sf0.01")
     whole_files = sampled_chart_preview(spark, folder).collect()
-    spark.conf.set(setting, "50k")
-    try:
+    with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
         assert_rows(sampled_chart_preview(spark, folder), whole_files)
-    finally:
-        spark.conf.unset(setting)
 
 
 def test_copies_of_a_row_are_sampled_independently_in_every_part_of_a_table(spark, warehouse_of):
-    warehouse: Warehouse = warehouse_of(facts_history=[fact(loan_year=2021)] * 2000).sandbox()
+    warehouse = warehouse_of(facts_history=[fact(loan_year=2021)] * 2000).sandbox()
     warehouse.replace_partitions(FACTS_HISTORY, frame(spark, [fact(loan_year=2022)] * 2000))
     warehouse.replace(FACTS_CURRENT, frame(spark, [fact()] * 2000))
     sizes = sample_facts(warehouse, 0.1).groupBy("loan_year").count().collect()

@@ -45,10 +45,10 @@ def cli(warehouse):
     ],
 )
 def test_a_refused_request_writes_nothing_and_says_why(warehouse, caplog, job, scope, outcome):
-    files = warehouse.root.children(".")
+    files = warehouse.root.glob("*")
     assert dispatch(warehouse, job, scope, RUN_TIME) == outcome
     assert outcome in caplog.text
-    assert warehouse.root.children(".") == files
+    assert warehouse.root.glob("*") == files
 
 
 def test_a_job_is_busy_exactly_while_it_runs(warehouse, monkeypatch):
@@ -97,6 +97,7 @@ def test_a_restarted_night_skips_the_steps_that_finished(warehouse):
     with pytest.raises(Outage):
         run_nightly(FailingWarehouse(warehouse, CHARTS), RUN_DATE)
     assert warehouse.read(PROVINCE_MAP).first().borrowers == 32
+    assert warehouse.read(TARGETS).first().achieved == 2
     assert warehouse.read(CHARTS).first().borrowers is None
 
     assert run_nightly(warehouse, RUN_DATE) == ["charts"]

@@ -21,7 +21,8 @@ from tests.compare import assert_rows
 
 def test_a_year_end_that_stops_between_its_writes_loses_no_row(spark, warehouse_of):
     closed = [fact(borrowers=5)] * 2
-    earlier, late = [fact(loan_year=2022), fact(loan_year=None)], [fact(loan_year=None, borrowers=9)]
+    earlier = [fact(loan_year=2022), fact(loan_year=None)]
+    late = [fact(loan_year=None, borrowers=9)]
     warehouse = warehouse_of(facts_history=[*earlier, fact()], facts_current=closed + late)
 
     with pytest.raises(Outage):
@@ -46,8 +47,8 @@ def test_compaction_keeps_every_chart(spark, awkward_data):
 
 def test_a_compaction_that_lost_rows_is_not_published(warehouse_of, monkeypatch):
     warehouse = warehouse_of(facts_history=[fact(), fact(loan_year=None)])
-    write_load = warehouse.write_load
-    monkeypatch.setattr(warehouse, "write_load", lambda table, rows: write_load(table, rows.dropna()))
+    write = warehouse.write_load
+    monkeypatch.setattr(warehouse, "write_load", lambda table, rows: write(table, rows.dropna()))
     with pytest.raises(TotalsDiffer):
         compact_history(warehouse)
     assert warehouse.version(FACTS_HISTORY).number == 0
@@ -57,7 +58,8 @@ def test_a_year_can_be_archived_into_a_compacted_history(warehouse_of):
     warehouse = warehouse_of(facts_history=[fact(loan_year=2022)] * 2, facts_current=[fact()])
     compact_history(warehouse)
     archive_year(warehouse, 2023)
-    assert_rows(warehouse.facts().history.select("loan_year", "disbursed"), [(2022, 200), (2023, 100)])
+    history = warehouse.facts().history
+    assert_rows(history.select("loan_year", "disbursed"), [(2022, 200), (2023, 100)])
 
 
 def test_standard_labels_keep_rows_and_sums_and_need_no_second_pass(spark, awkward_data):

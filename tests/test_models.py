@@ -2,7 +2,6 @@
 
 import math
 from collections import defaultdict
-from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -70,7 +69,8 @@ def test_loan_sizes_are_predicted_far_better_than_by_their_mean(spark, sample_da
     folder, log_size = str(sample_data / size), "ln(disbursed::DOUBLE / borrowers)"
     connection, lent = duck(folder), "borrowers > 0 AND disbursed > 0"
     (mean,) = connection.execute(
-        f"SELECT avg({log_size}) FROM facts_history WHERE {lent} AND loan_year BETWEEN 2017 AND 2022"
+        f"""SELECT avg({log_size}) FROM facts_history
+        WHERE {lent} AND loan_year BETWEEN 2017 AND 2022"""
     ).fetchone()
     profiles = connection.execute(
         f"""SELECT coalesce(COLUMNS(* EXCLUDE size), ''), count(*), avg(size)
@@ -115,8 +115,8 @@ def test_gender_is_predicted_better_than_by_the_overall_share(spark, sample_data
     [
         [],
         [fact(loan_year=2020)],
-        [fact(loan_year=2020), fact(loan_year=2020, scheme="GROUP", gender="M", disbursed=Decimal(9))],
-        [fact(loan_year=2020), fact(loan_year=2020, scheme="solo", gender="M", disbursed=Decimal(9))],
+        [fact(loan_year=2020), fact(loan_year=2020, scheme="GROUP", gender="M", disbursed=9)],
+        [fact(loan_year=2020), fact(loan_year=2020, scheme="solo", gender="M", disbursed=9)],
     ],
     ids=["no history", "one row", "one profile in two spellings", "perfectly separable"],
 )

@@ -12,17 +12,15 @@ from lendlens.operators.graph import connected_components
 from lendlens.operators.quantiles import weighted_quantiles
 from lendlens.operators.series import fill_periods, running_totals
 from lendlens.operators.spelling import near_matches, one_edit_links
-from tests.builders import frame
+from tests.builders import frame, settings_changed
 from tests.compare import assert_rows
 
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
     """Keep Spark from merging the tiny shuffles into one task, as it could not at scale."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    with settings_changed(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 def roots_of(links) -> list[tuple]:
@@ -70,7 +68,8 @@ def test_weighted_quantiles_are_exact_even_if_all_values_share_a_bin(spark):
     percents, expected = (1, 10, 50, 90, 100), []
     for key, pairs in groups.items():
         units = sorted(value for value, weight in pairs for _ in range(weight))
-        expected.append((key, len(units), *(units[-(-len(units) * p // 100) - 1] for p in percents)))
+        quantiles = [units[(len(units) * percent - 1) // 100] for percent in percents]
+        expected.append((key, len(units), *quantiles))
     rows = [(key, *pair) for key, pairs in groups.items() for pair in pairs]
     table = frame(spark, rows, "key string, value double, weight long")
     result = weighted_quantiles(table, ["key"], "value", "weight", percents)
@@ -132,7 +131,7 @@ def test_fitting_equals_scaling_rows_and_columns_in_turn(spark, sweeps, limits):
     draw = random.Random(7)
     cells = {cell: draw.randint(1, 50) for cell in draw.sample(list(product("abcdef", "wxyz")), 16)}
     margins = [{key: draw.randint(1, 90) for key in keys} for keys in ("abcdeg", "vwxy")]
-    fitted = {(r, c): float(n) for (r, c), n in cells.items() if r in margins[0] and c in margins[1]}
+    fitted = {(r, c): n for (r, c), n in cells.items() if r in margins[0] and c in margins[1]}
     for axis in [0, 1] * sweeps:
         sums = Counter()
         for cell, weight in fitted.items():

@@ -5,22 +5,36 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from lendlens.plans.charts import UNCHARTED, charts_for_every_scope, charts_for_scope, refresh_charts
-from lendlens.plans.feed import decode_responses, fact_project, is_record, snapshot_validate
-from lendlens.plans.headline import refresh_summary, refresh_targets, totals_in_every_scope
+from lendlens.operators.joins import join_groups, partitions_shared_with
 from lendlens.period import RUN_DATE
+from lendlens.plans.charts import (
+    UNCHARTED,
+    charts_for_every_scope,
+    charts_for_scope,
+    refresh_charts,
+)
+from lendlens.plans.feed import (
+    decode_responses,
+    fact_project,
+    good_facts,
+    is_record,
+    snapshot_validate,
+)
+from lendlens.plans.headline import refresh_summary, refresh_targets, totals_in_every_scope
 from lendlens.plans.provinces import refresh_map, yearly_province_totals
 from lendlens.sources.warehouse import Warehouse
 from lendlens.tables import (
     CHARTS,
     COORDINATES,
     FACTS_HISTORY,
+    FEED_RECORDS,
     FEED_RESPONSES,
     OUTSTANDING,
     PROVINCE_MAP,
     SUMMARY,
     TARGETS,
 )
+from tests.builders import settings_changed
 
 REFRESHES = {
     "chart update": lambda w: refresh_charts(w.read(CHARTS), w.facts(), "all"),
@@ -89,3 +103,29 @@ def test_a_body_is_parsed_once_per_pass(warehouse):
     feed = decode_responses(warehouse.read(FEED_RESPONSES))
     for result in (snapshot_validate(feed), fact_project(feed.where(is_record()))):
         assert final_plan(result).count("from_json(") == 1
+
+
+def test_keeping_the_good_records_does_not_flood_the_optimizer(warehouse):
+    plan = good_facts(warehouse.read(FEED_RECORDS))._jdf.queryExecution().optimizedPlan()
+    assert plan.constraints().size() < 100
+
+
+def test_partitions_that_the_other_table_lacks_are_not_opened(warehouse):
+    sandbox = warehouse.sandbox()
+    sandbox.replace(FACTS_HISTORY, sandbox.read(FACTS_HISTORY))
+    plan = final_plan(partitions_shared_with(*sandbox.facts(), "loan_year"))
+    assert "PartitionFilters -> [(array_contains(" in plan
+
+
+def test_a_group_with_a_third_of_all_rows_is_split_when_joined_to_its_aggregate(spark):
+    rows = spark.range(90_000).selectExpr("if(id < 30000, 0, id) AS key", "md5(string(id)) AS text")
+    large_table = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with settings_changed(spark, large_table):
+        groups = rows.groupBy("key").count()
+        assert "skew=true" in final_plan(join_groups(rows, groups, "key"))
+        assert "skew=true" not in final_plan(rows.join(groups, "key"))
