@@ -8,31 +8,43 @@ from datetime import date, datetime
 from functools import partial
 
 from lendlens.catalog import ready_made_queries
-from lendlens.jobs.charts import backfill_charts
-from lendlens.jobs.daily import store_cell_versions
+from lendlens.jobs import charts, daily, database, ingest, maintenance
 from lendlens.jobs.dispatch import JOBS, RAN, dispatch, reset_flags
-from lendlens.jobs.ingest import load_with_quarantine
-from lendlens.jobs.maintenance import archive_year, compact_history, standardize_labels
 from lendlens.jobs.nightly import run_nightly
 from lendlens.period import ALL_YEARS, parse_scope
 from lendlens.plans.feed import archived_snapshot, snapshot_read
 from lendlens.reports.borrowers import store_filter_cube
 from lendlens.session import build_session
+from lendlens.sources.database import DatabaseTable
 from lendlens.sources.landing import land_responses, response_files
-from lendlens.sources.warehouse import Warehouse
+from lendlens.sources.warehouse import Warehouse, table_scan
 from lendlens.streaming import dashboard, responses, snapshots
 from lendlens.streaming.runner import catch_up, read_inbox
-from lendlens.tables import FACTS_CURRENT, FEED_RECORDS, FEED_RESPONSES, OUTSTANDING
-
-UPKEEP = {
-    "backfill-charts": backfill_charts,
-    "compact-history": compact_history,
-    "standardize-labels": standardize_labels,
-    "load-with-quarantine": load_with_quarantine,
-    "store-cell-versions": store_cell_versions,
-    "store-filter-cube": store_filter_cube,
+from lendlens.tables import (
+    DECLARED_TABLES,
+    FACTS_CURRENT,
+    FEED_RECORDS,
+    FEED_RESPONSES,
+    OUTSTANDING,
+)
+
+TABLES = {table.name: table for table in DECLARED_TABLES}
+
+# Commands that call one function with the warehouse, and with the run date or a database table.
+PLAIN_COMMANDS = {
     "reset-flags": reset_flags,
+    "backfill-charts": charts.backfill_charts,
+    "compact-history": maintenance.compact_history,
+    "standardize-labels": maintenance.standardize_labels,
+    "load-with-quarantine": ingest.load_with_quarantine,
+    "store-cell-versions": daily.store_cell_versions,
+    "store-filter-cube": store_filter_cube,
+}
+DATED_COMMANDS = {
+    "archive-fetch": ingest.archive_fetch,
+    "advance-cell-versions": daily.advance_cell_versions,
 }
+DATABASE_COMMANDS = {"export-facts": database.export_facts, "import-facts": database.import_facts}
 
 STREAMS = {
     "archive": (FEED_RESPONSES, responses.archive_responses),
@@ -71,15 +83,43 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(warehouse: Warehouse, options: Namespace) -> None:
     """Run one job, unless its busy flag is set."""
-    outcome = dispatch(warehouse, options.job, options.scope, options.run_time)
-    if outcome != RAN:
-        raise Refused(outcome)
+    handled = dispatch(warehouse, options.job, options.scope, options.run_time)
+    if handled.outcome != RAN:
+        raise Refused(handled.outcome)
+    _require_loaded(handled.result)
 
 
 def _nightly(warehouse: Warehouse, options: Namespace) -> None:
     """Ingest, then refresh headline figures and charts; skip what has finished for the date."""
     read_feed = archived_snapshot if options.from_archive else snapshot_read
-    print("ran:", ", ".join(run_nightly(warehouse, options.run_date, read_feed)) or "nothing")
+    results = run_nightly(warehouse, options.run_date, read_feed)
+    print("ran:", ", ".join(results) or "nothing")
+    _require_loaded(results.get("ingest"))
+
+
+def _require_loaded(result: object) -> None:
+    if isinstance(result, ingest.Verdict) and result.outcome != ingest.LOADED:
+        raise Refused(f"the snapshot was not loaded: {result.outcome}")
+
+
+def _seed_charts(warehouse: Warehouse, options: Namespace) -> None:
+    """Add the chart rows that a scope lacks, for instance those of a new year."""
+    charts.run_charts(warehouse, options.scope, mode="seed")
+
+
+def _replace_table(warehouse: Warehouse, options: Namespace) -> None:
+    """Replace a table, such as the balances or the coordinates, with Parquet files."""
+    table = TABLES[options.table]
+    warehouse.replace(table, table_scan(warehouse.spark, options.files, table.schema))
+
+
+def _call(job: Callable, warehouse: Warehouse, options: Namespace) -> None:
+    if "url" in options:
+        job(warehouse, DatabaseTable(options.url, options.table))
+    elif "run_date" in options:
+        job(warehouse, options.run_date)
+    else:
+        job(warehouse)
 
 
 def _land(warehouse: Warehouse, options: Namespace) -> None:
@@ -89,7 +129,7 @@ def _land(warehouse: Warehouse, options: Namespace) -> None:
 
 def _archive_year(warehouse: Warehouse, options: Namespace) -> None:
     """Move a closed year from the current facts into the history."""
-    if not archive_year(warehouse, options.year):
+    if not maintenance.archive_year(warehouse, options.year):
         raise Refused(f"the current facts have no rows of {options.year}")
 
 
@@ -144,8 +184,9 @@ def _parser() -> ArgumentParser:
     nightly.add_argument("--from-archive", action="store_true", help="load from feed_records")
     land = command("land", _land)
     land.add_argument("files", help="a file, folder or glob")
-    for dated in (nightly, land):
-        dated.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    dated = [command(name, partial(_call, job), job) for name, job in DATED_COMMANDS.items()]
+    for sub in (nightly, land, *dated):
+        sub.add_argument("--run-date", type=date.fromisoformat, default=date.today())
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
@@ -158,8 +199,17 @@ def _parser() -> ArgumentParser:
     query.add_argument("--output", help="a new folder for the result, as Parquet")
 
     command("archive-year", _archive_year).add_argument("year", type=int)
-    for name, job in UPKEEP.items():
-        command(name, lambda warehouse, options, job=job: job(warehouse), help_from=job)
+    command("seed-charts", _seed_charts).add_argument("scope", type=parse_scope)
+    replace = command("replace-table", _replace_table)
+    replace.add_argument("table", choices=TABLES)
+    replace.add_argument("files")
+
+    for name, job in DATABASE_COMMANDS.items():
+        sub = command(name, partial(_call, job), job)
+        sub.add_argument("url", help="the JDBC address")
+        sub.add_argument("table")
+    for name, job in PLAIN_COMMANDS.items():
+        command(name, partial(_call, job), job)
     command("unused-loads", _unused_loads)
     return parser
 

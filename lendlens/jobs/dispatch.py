@@ -7,6 +7,7 @@ its next starts are refused until someone has looked into it and calls `reset_fl
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,15 +44,22 @@ TRIAL_REQUESTS = (
 )
 
 
-def dispatch(warehouse: Warehouse, job_name: str, scope: Scope, run_time: datetime) -> str:
-    """Handle one request. Returns `'ran'`, or why not: `'bad_scope'`, `'unknown'` or `'busy'`."""
+class Handled(NamedTuple):
+    """`'ran'` with what the job returned, or else `'bad_scope'`, `'unknown'` or `'busy'`."""
+
+    outcome: str
+    result: object = None
+
+
+def dispatch(warehouse: Warehouse, job_name: str, scope: Scope, run_time: datetime) -> Handled:
+    """Handle one request. One that is turned away writes nothing."""
     refusal = _claim(warehouse, job_name) if is_scope(scope) else "bad_scope"
     if refusal:
         log.warning("job %r with scope %r was not started: %s", job_name, scope, refusal)
-        return refusal
-    JOBS[job_name](warehouse, scope, run_time)
+        return Handled(refusal)
+    result = JOBS[job_name](warehouse, scope, run_time)
     _release(warehouse, F.col("job_name") == job_name)
-    return RAN
+    return Handled(RAN, result)
 
 
 def reset_flags(warehouse: Warehouse) -> None:
@@ -69,7 +77,7 @@ def job_dispatch(
     warehouse = sandbox_with_landing(spark, data_dir)
     report = []
     for request_no, (job_name, scope) in enumerate(requests, start=1):
-        outcome = dispatch(warehouse, job_name, scope, run_time)
+        outcome = dispatch(warehouse, job_name, scope, run_time).outcome
         idle = (F.col("job_name") == job_name) & (F.col("status") == IDLE)
         state = pooled([warehouse.read(JOB_FLAGS), warehouse.read(SUMMARY)], fill_missing=True)
         report.append(

@@ -109,6 +109,13 @@ def ingest_backlog(warehouse: Warehouse) -> DataFrame:
     return pooled(report)
 
 
+def archive_fetch(warehouse: Warehouse, run_date: date) -> None:
+    """Store the records of the run date's fetch, good and bad, as that date's archived snapshot."""
+    records = snapshot_read(warehouse, run_date).where(is_record())
+    record_id = F.xxhash64("response_id", "position")
+    warehouse.replace_partitions(FEED_RECORDS, records.withColumn("record_id", record_id))
+
+
 def load_with_quarantine(warehouse: Warehouse, cutoff_date: date | None = None) -> None:
     """Load an archived snapshot, by default the newest, even though some of its records are bad.
 

@@ -21,12 +21,14 @@ def run_nightly(
     warehouse: Warehouse,
     run_date: date,
     read_feed: Callable[[Warehouse, date], DataFrame] = archived_snapshot,
-) -> list[str]:
-    """Load the run date's snapshot, then refresh headline figures and charts; the steps that ran.
+) -> dict[str, object]:
+    """Load the run date's snapshot, then refresh headline figures and charts.
 
     A refused snapshot does not stop the chain: the dashboard is refreshed from the facts it has.
     Each finished step leaves a marker, so a restart for the same date picks up where it stopped.
     Pass `snapshot_read` as `read_feed` to load from the landing zone instead of the archive.
+
+    Returns the result of each step that ran, by its name.
     """
     run_time = datetime.combine(run_date, datetime.now().time())
     steps = {
@@ -34,16 +36,15 @@ def run_nightly(
         "headline": lambda: run_headline(warehouse, ALL_YEARS, run_time),
         "charts": lambda: run_charts(warehouse, ALL_YEARS),
     }
-    ran = []
+    results = {}
     for name, step in steps.items():
         marker = f"_nightly/{run_date}/{name}.done"
         if warehouse.root.exists(marker):
             log.info("%s has already finished for %s", name, run_date)
             continue
-        step()
+        results[name] = step()
         warehouse.root.create(marker)
-        ran.append(name)
-    return ran
+    return results
 
 
 def nightly_refresh(

@@ -5,7 +5,8 @@ functions here take `snapshots`: fact rows with that date, as `good_facts` retur
 are summed per cell and date before any window, so a window holds one row per snapshot at most.
 """
 
-from datetime import date
+from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -101,9 +102,22 @@ def cell_versions(snapshots: DataFrame) -> DataFrame:
 
 
 def cells_as_of(versions: DataFrame, day: date) -> DataFrame:
-    """From `cell_versions`, the facts of the last snapshot that had arrived by `day`."""
-    has_ended = F.coalesce(F.col("valid_to") <= day, F.lit(False))
-    return versions.where((F.col("valid_from") <= day) & ~has_ended).select(*CELL, *MEASURES)
+    """The `cell_versions` that hold on `day`: the facts of the last snapshot up to then."""
+    lasts = F.col("valid_to").isNull() | (F.col("valid_to") > day)
+    return versions.where((F.col("valid_from") <= day) & lasts)
+
+
+def next_cell_versions(versions: DataFrame, snapshot: DataFrame, day: date) -> DataFrame:
+    """The versions that the snapshot of `day` leaves open, closes or opens."""
+    held = packed(cells_as_of(versions, day - timedelta(days=1)), CELL, "cell").drop("valid_to")
+    arrived = snapshot_cells(snapshot).withColumnRenamed("cutoff_date", "valid_from")
+    is_gone = F.max("valid_from") < day
+    return (
+        pooled([held, arrived])
+        .groupBy("cell", *MEASURES)
+        .agg(F.min("valid_from").alias("valid_from"), F.when(is_gone, day).alias("valid_to"))
+        .select("cell.*", "valid_from", "valid_to", *MEASURES)
+    )
 
 
 def latest_cells(known: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -180,6 +194,7 @@ def month_completeness(snapshots: DataFrame) -> DataFrame:
     )
     last_days = sums.groupBy("loan_year").agg(F.max(day).alias("last_day"))
     latest = F.max(F.when(day == F.col("last_day"), F.col("borrowers")))
+    lender_month = Window.partitionBy("distributor", *MONTH)
     month_end = F.last_day(F.make_date(*MONTH, F.lit(1)))
     return (
         sums.join(last_days, "loan_year")
@@ -189,9 +204,7 @@ def month_completeness(snapshots: DataFrame) -> DataFrame:
             day,
             F.datediff(day, month_end).alias("age_days"),
             "borrowers",
-            F.zeroifnull(latest.over(Window.partitionBy("distributor", *MONTH))).alias(
-                "latest_borrowers"
-            ),
+            F.zeroifnull(latest.over(lender_month)).alias("latest_borrowers"),
         )
         .withColumn("completeness", ratio("borrowers", "latest_borrowers"))
     )
@@ -240,7 +253,7 @@ def _cells_with_neighbours(snapshots: DataFrame) -> DataFrame:
     )
     timeline = _timeline()
 
-    def adjacent(shift, day: str) -> Column:
+    def adjacent(shift: Callable[[str], Column], day: str) -> Column:
         present = shift("cutoff_date").over(timeline) == F.col(day)
         return F.when(present, shift("sums").over(timeline))
 

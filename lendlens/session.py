@@ -7,10 +7,16 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Split a hot key in a join even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task meets only a few years or dates, so it can write them without sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Keep a task's sketches, one per province and year, in a hash table.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Recording the Python line of every Column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -75,7 +75,7 @@ def table_scan(spark: SparkSession, location: str, schema: StructType) -> DataFr
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which Catalyst removes from any plan that uses it."""
-    return spark.range(0).limit(0).to(schema.toNullable())
+    return spark.range(1).where(F.lit(False)).to(schema.toNullable())
 
 
 class Warehouse:

@@ -78,22 +78,21 @@ def drop_resent_bodies(warehouse: Warehouse, responses: DataFrame) -> DataStream
     shuffle; `dropDuplicates` would send them all, with their bodies, to one task.
     """
     identity = [*FETCH, "body_sha256"]
-    digested = responses.where(F.col("body").isNotNull()).withColumns(
-        {"body_sha256": F.sha2("body", 256), "body_bytes": F.octet_length("body").cast("long")}
-    )
+    digest = {"body_sha256": F.sha2("body", 256), "body_bytes": F.octet_length("body").cast("long")}
 
     def write(batch: DataFrame, tag: str) -> None:
-        stored = warehouse.read_or_empty(UNIQUE_RESPONSES, like=batch)
-        seen = partitions_shared_with(stored, batch, "cutoff_date")
-        copies = pooled([batch, seen.select(identity)], fill_missing=True)
+        arrived = batch.where(F.col("body").isNotNull()).withColumns(digest)
+        stored = warehouse.read_or_empty(UNIQUE_RESPONSES, like=arrived)
+        seen = partitions_shared_with(stored, arrived, "cutoff_date")
+        copies = pooled([arrived, seen.select(identity)], fill_missing=True)
         firsts = copies.groupBy(identity).agg(
             F.min("response_id").alias("response_id"),
             F.every(F.isnotnull("response_id")).alias("is_new"),
         )
-        passed = batch.join(firsts.where("is_new"), "response_id", "left_semi")
+        passed = arrived.join(firsts.where("is_new"), "response_id", "left_semi")
         warehouse.append(UNIQUE_RESPONSES, passed, tag=tag)
 
-    return for_each_batch(warehouse, UNIQUE_RESPONSES.name, digested, write)
+    return for_each_batch(warehouse, UNIQUE_RESPONSES.name, responses, write)
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,15 @@ from lendlens.jobs.dispatch import JOBS, dispatch, reset_flags
 from lendlens.jobs.drills import FailingWarehouse, Outage, headline_drill
 from lendlens.jobs.nightly import run_nightly
 from lendlens.period import RUN_DATE, RUN_TIME
-from lendlens.tables import CHARTS, JOB_FLAGS, OUTSTANDING, PROVINCE_MAP, SUMMARY, TARGETS
+from lendlens.tables import (
+    CHARTS,
+    FEED_RECORDS,
+    JOB_FLAGS,
+    OUTSTANDING,
+    PROVINCE_MAP,
+    SUMMARY,
+    TARGETS,
+)
 from tests.builders import fact, fields, record, write_rows
 from tests.compare import assert_rows
 
@@ -46,7 +54,7 @@ def cli(warehouse):
 )
 def test_a_refused_request_writes_nothing_and_says_why(warehouse, caplog, job, scope, outcome):
     files = warehouse.root.glob("*")
-    assert dispatch(warehouse, job, scope, RUN_TIME) == outcome
+    assert dispatch(warehouse, job, scope, RUN_TIME).outcome == outcome
     assert outcome in caplog.text
     assert warehouse.root.glob("*") == files
 
@@ -55,10 +63,10 @@ def test_a_job_is_busy_exactly_while_it_runs(warehouse, monkeypatch):
     meanwhile = []
 
     def start_again(*request):
-        meanwhile.append(dispatch(warehouse, "headline", "all", RUN_TIME))
+        meanwhile.append(dispatch(warehouse, "headline", "all", RUN_TIME).outcome)
 
     monkeypatch.setitem(JOBS, "headline", start_again)
-    assert dispatch(warehouse, "headline", "all", RUN_TIME) == "ran"
+    assert dispatch(warehouse, "headline", "all", RUN_TIME).outcome == "ran"
     assert meanwhile == ["busy"]
     assert_rows(warehouse.read(JOB_FLAGS), FLAGS)
 
@@ -72,12 +80,12 @@ def test_of_two_starts_that_both_saw_an_idle_flag_only_one_runs(warehouse, monke
         return write_load(table, rows)
 
     monkeypatch.setattr(warehouse, "write_load", let_a_rival_start_first)
-    assert dispatch(warehouse, "headline", "all", RUN_TIME) == "busy"
+    assert dispatch(warehouse, "headline", "all", RUN_TIME).outcome == "busy"
 
 
 def test_the_daily_job_runs_once_its_flag_is_reset(warehouse):
     reset_flags(warehouse)
-    assert dispatch(warehouse, "daily", "all", RUN_TIME) == "ran"
+    assert dispatch(warehouse, "daily", "all", RUN_TIME).outcome == "ran"
     assert_rows(warehouse.read(DAILY_DISBURSEMENT), [(RUN_DATE, "North", 125, 30, 100, 30, 100)])
 
 
@@ -100,13 +108,13 @@ def test_a_restarted_night_skips_the_steps_that_finished(warehouse):
     assert warehouse.read(TARGETS).first().achieved == 2
     assert warehouse.read(CHARTS).first().borrowers is None
 
-    assert run_nightly(warehouse, RUN_DATE) == ["charts"]
+    assert list(run_nightly(warehouse, RUN_DATE)) == ["charts"]
     assert warehouse.read(CHARTS).first().borrowers == 32
-    assert run_nightly(warehouse, RUN_DATE) == []
+    assert list(run_nightly(warehouse, RUN_DATE)) == []
 
 
 def test_a_night_without_a_snapshot_refreshes_from_the_facts_it_has(warehouse):
-    assert run_nightly(warehouse, RUN_DATE.replace(day=6)) == ["ingest", "headline", "charts"]
+    assert run_nightly(warehouse, RUN_DATE.replace(day=6))["ingest"].outcome == "empty"
     assert warehouse.read(CHARTS).first().borrowers == 502
 
 
@@ -116,12 +124,23 @@ def test_from_a_saved_answer_to_the_dashboard_on_the_command_line(warehouse, cli
     assert cli("nightly", "--run-date", RUN_DATE) == 0
     assert warehouse.read(SUMMARY).first().total_borrowers == 9
 
+    assert cli("archive-fetch", "--run-date", RUN_DATE) == 0
+    assert_rows(warehouse.read(FEED_RECORDS).select("cutoff_date", "debitur"), [(RUN_DATE, "7")])
+
+
+def test_an_input_table_can_be_replaced_from_files(warehouse, cli, tmp_path):
+    write_rows(tmp_path / "targets.parquet", TARGETS, [("borrowers", 0, 99)])
+    assert cli("replace-table", "targets", tmp_path) == 0
+    assert_rows(warehouse.read(TARGETS), [("borrowers", 0, 99)])
+
 
 def test_the_exit_status_tells_of_a_refusal(cli, capsys):
     assert cli("run", "daily", "all") == 1
     assert "refused: busy" in capsys.readouterr().out
     assert cli("reset-flags") == 0
     assert cli("run", "daily", "all") == 0
+    assert cli("run", "ingest", "all") == 1
+    assert "not loaded: empty" in capsys.readouterr().out
     assert cli("archive-year", 1999) == 1
     assert cli("query", "no_such_query") == 1
 

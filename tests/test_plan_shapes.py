@@ -22,7 +22,7 @@ from lendlens.plans.feed import (
 )
 from lendlens.plans.headline import refresh_summary, refresh_targets, totals_in_every_scope
 from lendlens.plans.provinces import refresh_map, yearly_province_totals
-from lendlens.sources.warehouse import Warehouse
+from lendlens.sources.warehouse import Warehouse, no_rows
 from lendlens.tables import (
     CHARTS,
     COORDINATES,
@@ -40,6 +40,9 @@ REFRESHES = {
     "chart update": lambda w: refresh_charts(w.read(CHARTS), w.facts(), "all"),
     "chart upsert": lambda w: refresh_charts(w.read(CHARTS), w.facts(), 2023, mode="upsert"),
     "chart seed": lambda w: refresh_charts(w.read(CHARTS), w.facts(), "all", ["gender"], "seed"),
+    "first charts": lambda w: refresh_charts(
+        no_rows(w.spark, CHARTS.schema), w.facts(), "all", mode="upsert"
+    ),
     "backfill": lambda w: charts_for_every_scope(w.facts()),
     "charts with many labels": lambda w: charts_for_every_scope(w.facts(), UNCHARTED),
     "map": lambda w: refresh_map(w.read(PROVINCE_MAP), w.facts(), w.read(COORDINATES)),
