@@ -57,6 +57,11 @@ STREAMS = {
     "summary": (OUTSTANDING, dashboard.keep_summary_live),
 }
 
+# These keep a few sums per label or hour. Each state partition writes files in every batch, so a
+# cluster's usual thousands of partitions would cost far more than the state itself.
+SMALL_STATE_STREAMS = {"fetch-health", "map", "charts", "summary"}
+SMALL_STATE_PARTITIONS = 8
+
 Command = Callable[[Warehouse, Namespace], object]
 
 
@@ -138,6 +143,8 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
     table, job = STREAMS[options.job]
     if job is dashboard.keep_charts_live:
         job = partial(job, scope=options.scope)
+    if options.job in SMALL_STATE_STREAMS:
+        warehouse.spark.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
     writer = job(warehouse, read_inbox(warehouse.spark, options.inbox, table))
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()

@@ -73,7 +73,10 @@ def job_dispatch(
     requests: Sequence[tuple[str, str]] = TRIAL_REQUESTS,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Trial run of a series of requests: each one's outcome, and flag and summary after it."""
+    """Handle a series of requests, running each job only if its name, scope and flag allow it.
+
+    A trial run in a sandbox; returns each outcome, with the flag and the summary after it.
+    """
     warehouse = sandbox_with_landing(spark, data_dir)
     report = []
     for request_no, (job_name, scope) in enumerate(requests, start=1):

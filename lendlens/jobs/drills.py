@@ -88,5 +88,8 @@ def headline_drill(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 def ingest_restart(
     spark: SparkSession, data_dir: str, run_date: date = LAST_MONTH_END
 ) -> DataFrame:
-    """The ingest drill on a sandbox: rows and sums per phase and month."""
+    """Show that a reload stopped halfway is invisible, and that a restart loads every row once.
+
+    A trial run in a sandbox; returns rows and sums per phase and month.
+    """
     return ingest_drill(Warehouse(spark, data_dir).sandbox(), run_date)

@@ -22,7 +22,6 @@ from lendlens.plans.feed import (
 )
 from lendlens.plans.snapshots import merge_cells
 from lendlens.sources.landing import FETCH, land_responses, landed_responses
-from lendlens.sources.scratch import cached
 from lendlens.sources.warehouse import Warehouse, no_rows
 from lendlens.tables import FACT_COLUMNS, FACTS_CURRENT, FEED_RECORDS, FEED_RESPONSES, Table
 
@@ -80,8 +79,7 @@ def load_snapshot(warehouse: Warehouse, feed: DataFrame, allow_empty: bool = Fal
 
 def ingest_snapshot(warehouse: Warehouse, run_date: date, allow_empty: bool = False) -> Verdict:
     """The ingest job: load the fetch that landed for the run date and its year."""
-    with cached(snapshot_read(warehouse, run_date)) as feed:
-        return load_snapshot(warehouse, feed, allow_empty)
+    return load_snapshot(warehouse, snapshot_read(warehouse, run_date), allow_empty)
 
 
 def ingest_backlog(warehouse: Warehouse) -> DataFrame:
@@ -144,19 +142,28 @@ def sandbox_with_landing(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def snapshot_ingest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Trial run of the ingest: the current facts afterwards."""
+    """Land the responses, and replace the current facts with the run date's fetch if it is sound.
+
+    A trial run in a sandbox; returns the current facts afterwards.
+    """
     warehouse = sandbox_with_landing(spark, data_dir)
     ingest_snapshot(warehouse, run_date)
     return warehouse.facts().current
 
 
 def snapshot_ingest_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trial run of the ingest over every fetch: which are loaded, and why the others are not."""
+    """Ingest every fetch in turn, so that no failed, bad or empty one wipes the current facts.
+
+    A trial run in a sandbox; returns each fetch's verdict and the size of the table after it.
+    """
     return ingest_backlog(sandbox_with_landing(spark, data_dir))
 
 
 def feed_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trial run of the lenient load: each record as a fact, or with the reason it was set aside."""
+    """Load the newest snapshot's good records and set the bad ones aside, rather than refuse it.
+
+    A trial run in a sandbox; returns each record as a fact, or with the reason it is bad.
+    """
     warehouse = Warehouse(spark, data_dir).sandbox()
     load_with_quarantine(warehouse)
     set_aside = warehouse.read(QUARANTINE).select("record_id", "reason")
@@ -165,7 +172,10 @@ def feed_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trial run of merging the newest archived snapshot: the current facts afterwards."""
+    """Merge the newest snapshot into the current facts by cell, for when it may be incomplete.
+
+    A trial run in a sandbox; returns the merged table, with the `action` taken on each cell.
+    """
     warehouse = Warehouse(spark, data_dir).sandbox()
     merge_snapshot(warehouse, newest_snapshot(warehouse.read(FEED_RECORDS)))
     return warehouse.read(FACTS_CURRENT)

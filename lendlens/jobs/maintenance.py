@@ -33,6 +33,7 @@ def archive_year(warehouse: Warehouse, year: int) -> bool:
     The current rows replace the history's older state of that year, so no month counts twice, and
     the history's other years are not rewritten. The history changes first: after a stop between
     the two writes the year is in both tables, and running the job again completes the move.
+    Do not close a year again after the next ingest: its few late rows would replace all of it.
     """
     version = warehouse.version(FACTS_CURRENT)
     current = warehouse.read(FACTS_CURRENT, version)
@@ -85,7 +86,10 @@ def standardize_labels(warehouse: Warehouse) -> None:
 
 
 def year_end_archive(spark: SparkSession, data_dir: str, year: int = RUN_YEAR) -> DataFrame:
-    """Trial run of closing a year: rows and sums per fact table and month afterwards."""
+    """Move a closed year into the history, where the next reload cannot lose it.
+
+    A trial run in a sandbox; returns rows and sums per fact table and month afterwards.
+    """
     warehouse = Warehouse(spark, data_dir).sandbox()
     archive_year(warehouse, year)
     return pooled(
@@ -97,14 +101,20 @@ def year_end_archive(spark: SparkSession, data_dir: str, year: int = RUN_YEAR) -
 
 
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trial run of the compaction: the history afterwards."""
+    """Shrink the history to one row per cell, without changing any figure on the dashboard.
+
+    A trial run in a sandbox; returns the compacted history.
+    """
     warehouse = Warehouse(spark, data_dir).sandbox()
     compact_history(warehouse)
     return warehouse.read(FACTS_HISTORY)
 
 
 def label_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trial run of tidying the labels: each spelling that was replaced, and by what."""
+    """Give labels their usual case and spacing, so that charts and map stop splitting them.
+
+    A trial run in a sandbox; returns each spelling that was replaced, and by what.
+    """
     warehouse = Warehouse(spark, data_dir).sandbox()
     standardize_labels(warehouse)
     return warehouse.read(LABEL_CORRECTIONS)

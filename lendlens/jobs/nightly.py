@@ -50,7 +50,10 @@ def run_nightly(
 def nightly_refresh(
     spark: SparkSession, data_dir: str, run_date: date = LAST_MONTH_END
 ) -> DataFrame:
-    """Trial run of the nightly chain: the stored charts afterwards."""
+    """Run the chain from snapshot to dashboard, each refresh on the newly loaded facts.
+
+    A trial run in a sandbox; returns the stored charts afterwards.
+    """
     warehouse = Warehouse(spark, data_dir).sandbox()
     run_nightly(warehouse, run_date)
     return warehouse.read(CHARTS)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlens.sources.scratch import materialize
+from lendlens.sources.scratch import cached, materialize
 
 BROADCAST_COLUMNS = 1_000_000
 
-_SWEEPS_PER_CHECKPOINT = 5
+_SWEEPS_PER_CHECKPOINT = 4
+_MIN_CELLS_PER_TASK = 20_000
 
 
 def fit_margins(
@@ -30,34 +31,34 @@ def fit_margins(
     if sweeps < 1:
         raise ValueError("fitting takes at least one sweep")
     row, column = row_margins.columns[0], column_margins.columns[0]
-    columns = materialize(
-        column_margins.toDF(column, "column_margin").withColumn(
-            "column_id", F.monotonically_increasing_id()
-        )
-    )
+    columns = column_margins.toDF(column, "column_margin")
+    columns = materialize(columns.withColumn("column_id", F.monotonically_increasing_id()))
     strategy = "broadcast" if columns.count() <= broadcast_columns else "merge"
-    table = (
-        materialize(cells.join(row_margins.toDF(row, "row_margin"), row).join(columns, column))
-        .repartition(row)
-        .sortWithinPartitions(row)
-        .persist()
-    )
+    with_margins = cells.join(row_margins.toDF(row, "row_margin"), row).join(columns, column)
+
     row_total = F.sum(F.col(weight) * F.col("factor")).over(Window.partitionBy(row))
     row_scaled = F.col("row_margin") / row_total * F.col(weight)
+    column_factor = (F.max("column_margin") / F.sum("row_scaled")).alias("factor")
 
-    def rows_scaled(factors: DataFrame) -> DataFrame:
+    def scale_rows(table: DataFrame, factors: DataFrame) -> DataFrame:
         return table.join(factors.hint(strategy), "column_id").withColumn("row_scaled", row_scaled)
 
-    next_factor = (F.max("column_margin") / F.sum("row_scaled")).alias("factor")
+    def column_factors(scaled: DataFrame) -> DataFrame:
+        return scaled.groupBy("column_id").agg(column_factor)
+
     factors = columns.select("column_id", F.lit(1.0).alias("factor"))
-    try:
+    with cached(_clustered(materialize(with_margins), row)) as table:
         for sweeps_left in range(sweeps - 1, 0, -1):
-            factors = rows_scaled(factors).groupBy("column_id").agg(next_factor)
-            if sweeps_left % _SWEEPS_PER_CHECKPOINT == 1:
+            factors = column_factors(scale_rows(table, factors))
+            if sweeps_left % _SWEEPS_PER_CHECKPOINT == 0:
                 factors = materialize(factors)
-        last = materialize(rows_scaled(factors).drop("factor"))
-    finally:
-        table.unpersist()
-    factors = last.groupBy("column_id").agg(next_factor)
-    fitted = (F.col("row_scaled") * F.col("factor")).alias("fitted")
-    return last.join(factors.hint(strategy), "column_id").select(*cells.columns, fitted)
+        last = materialize(scale_rows(table, factors).drop("factor"))
+    fitted = last.join(column_factors(last).hint(strategy), "column_id")
+    return fitted.select(*cells.columns, (F.col("row_scaled") * F.col("factor")).alias("fitted"))
+
+
+def _clustered(cells: DataFrame, row: str) -> DataFrame:
+    """The cells ordered by row. Spark does not merge cached partitions, so they are sized here."""
+    most = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, 2 + cells.count() // _MIN_CELLS_PER_TASK)
+    return cells.repartition(partitions, row).sortWithinPartitions(row)

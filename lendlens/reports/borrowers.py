@@ -86,7 +86,10 @@ def frequent_profiles(
 
 
 def demographic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trial run of storing the filter cube: the serving table."""
+    """Store totals for every combination of the filters, so that charts can filter each other.
+
+    A trial run in a sandbox; returns the serving table.
+    """
     warehouse = Warehouse(spark, data_dir).sandbox()
     store_filter_cube(warehouse)
     return warehouse.read(FILTER_CUBE)

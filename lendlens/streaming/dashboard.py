@@ -7,6 +7,7 @@ sums, so handling a batch twice does no harm, and the history enters through sto
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lendlens.operators.merge import modified_stamp, upsert
@@ -14,7 +15,7 @@ from lendlens.operators.scopes import year_scope
 from lendlens.operators.totals import grouped_totals, numbered
 from lendlens.period import RUN_YEAR, Scope, parse_scope
 from lendlens.plans.charts import CHART_KEY, LIVE_CHARTS, charts_of_combinations, combination_totals
-from lendlens.plans.feed import good_facts, newest_snapshot
+from lendlens.plans.feed import good_facts
 from lendlens.plans.headline import outstanding_totals, show_in_summary
 from lendlens.plans.provinces import province_totals
 from lendlens.sources.warehouse import Warehouse
@@ -58,7 +59,8 @@ def keep_map_live(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
         history = warehouse.derived(
             HISTORY_BY_PROVINCE, FACTS_HISTORY, lambda facts: grouped_totals(facts, ["province"])
         )
-        facts = [history, newest_snapshot(snapshots)]
+        newest = snapshots.agg(F.max("cutoff_date")).first()[0]
+        facts = [history, snapshots.where(F.col("cutoff_date") == newest)]
         warehouse.replace(LIVE_MAP, province_totals(facts, warehouse.read(COORDINATES)), tag=tag)
 
     running = grouped_totals(good_facts(records), ["cutoff_date", "province"])
@@ -76,16 +78,25 @@ def keep_summary_live(warehouse: Warehouse, balances: DataFrame) -> DataStreamWr
 
 
 def stream_chart_refresh(spark: SparkSession, data_dir: str, scope: Scope = RUN_YEAR) -> DataFrame:
-    """Replay the current facts through `keep_charts_live`: the stored charts."""
+    """Keep the running year's five charts live while its facts stream in beside the history.
+
+    Replays the current facts through `keep_charts_live`; returns the stored charts.
+    """
     job = partial(keep_charts_live, scope=scope)
     return replay(Warehouse(spark, data_dir), FACTS_CURRENT, job).read(LIVE_CHART_ROWS)
 
 
 def stream_province_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed records through `keep_map_live`: the stored map."""
+    """Keep the map live from the feed, each newer snapshot taking the place of the one before.
+
+    Replays the feed records through `keep_map_live`; returns the stored map.
+    """
     return replay(Warehouse(spark, data_dir), FEED_RECORDS, keep_map_live).read(LIVE_MAP)
 
 
 def stream_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the balances through `keep_summary_live`: the stored summary."""
+    """Keep the summary's four balances up to date while the balances of loan pools stream in.
+
+    Replays the balances through `keep_summary_live`; returns the stored summary.
+    """
     return replay(Warehouse(spark, data_dir), OUTSTANDING, keep_summary_live).read(SUMMARY)

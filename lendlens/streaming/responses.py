@@ -96,7 +96,10 @@ def drop_resent_bodies(warehouse: Warehouse, responses: DataFrame) -> DataStream
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the responses through `archive_responses`: what it wrote for each fetch."""
+    """Decode responses as they land into typed facts and a quarantine, each record exactly once.
+
+    Replays the responses through `archive_responses`; returns what it wrote for each fetch.
+    """
     rows = _decoded_feed(replay(Warehouse(spark, data_dir), FEED_RESPONSES, archive_responses))
     return rows.groupBy(*FETCH).agg(
         F.count_if(F.zeroifnull("position") == 0).alias("responses"),
@@ -109,12 +112,18 @@ def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the responses through `watch_fetches`: the stored hourly figures."""
+    """Watch the source service hour by hour for failed, empty and late answers.
+
+    Replays the responses through `watch_fetches`; returns the stored hourly figures.
+    """
     return replay(Warehouse(spark, data_dir), FEED_RESPONSES, watch_fetches).read(FETCH_HEALTH)
 
 
 def stream_response_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the responses through `drop_resent_bodies`: those that passed, without the bodies."""
+    """Drop the bodies that the source sends again within a fetch, so no borrower counts twice.
+
+    Replays the responses through `drop_resent_bodies`; returns those that passed, without bodies.
+    """
     warehouse = replay(Warehouse(spark, data_dir), FEED_RESPONSES, drop_resent_bodies)
     passed = warehouse.read(UNIQUE_RESPONSES)
     return passed.select(*FETCH, "body_sha256", "body_bytes", "response_id")

@@ -55,16 +55,17 @@ def watch_restatements(warehouse: Warehouse, records: DataFrame) -> DataStreamWr
     """
 
     def write(batch: DataFrame, tag: str) -> None:
-        with cached(_borrowers_per_linkage(batch)) as arrived:
-            touched = snapshot_dates(arrived)
+        with cached(batch):
+            touched = snapshot_dates(batch)
             if warehouse.version(LINKAGE_SNAPSHOTS).tag != tag:
-                stored = warehouse.read_or_empty(LINKAGE_SNAPSHOTS, like=arrived)
-                rows = pooled([stored.where(F.col("cutoff_date").isin(touched)), arrived])
-                sums = _borrowers_per_linkage(rows)
+                stored = warehouse.read_or_empty(LINKAGE_SNAPSHOTS, like=batch)
+                rows = pooled([stored.where(F.col("cutoff_date").isin(touched)), batch])
+                sums = grouped_totals(rows, ["cutoff_date", "linkage"], ["borrowers"])
                 warehouse.replace_partitions(LINKAGE_SNAPSHOTS, sums, tag=tag)
         _renew_alerts(warehouse, touched)
 
-    return for_each_batch(warehouse, RESTATEMENT_ALERTS.name, good_facts(records), write)
+    served = good_facts(records).select("cutoff_date", or_blank("linkage"), "borrowers")
+    return for_each_batch(warehouse, RESTATEMENT_ALERTS.name, served, write)
 
 
 def falling_linkages(sums: DataFrame, steps: Collection[tuple[date, date]]) -> DataFrame:
@@ -91,20 +92,22 @@ def falling_linkages(sums: DataFrame, steps: Collection[tuple[date, date]]) -> D
 
 
 def stream_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed records through `track_cells`: every cell's latest known figures."""
+    """Keep every cell's latest known figures; late records of older snapshots never win.
+
+    Replays the feed records through `track_cells`; returns the stored cells.
+    """
     return tracked_cells(replay(Warehouse(spark, data_dir), FEED_RECORDS, track_cells))
 
 
 def stream_restatement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed records through `watch_restatements`: the alerts that stand at the end."""
+    """Alert on intermediaries whose year-to-date borrowers fall, which only a restatement can do.
+
+    Replays the feed records through `watch_restatements`; returns the alerts that stand at the end.
+    """
     warehouse = replay(Warehouse(spark, data_dir), FEED_RECORDS, watch_restatements)
     return warehouse.read(RESTATEMENT_ALERTS)
 
 
-def _borrowers_per_linkage(rows: DataFrame) -> DataFrame:
-    return grouped_totals(rows, ["cutoff_date", or_blank("linkage")], ["borrowers"])
-
-
 def _renew_alerts(warehouse: Warehouse, touched: Collection[date]) -> None:
     days = map(date.fromisoformat, warehouse.partitions(LINKAGE_SNAPSHOTS))
     steps = [
