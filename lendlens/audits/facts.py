@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendlens.functions.arithmetic import amount_sum, ratio
 from lendlens.functions.dates import has_calendar_month
 from lendlens.functions.text import heaviest, known
-from lendlens.operators.joins import partitions_shared_with
+from lendlens.operators.joins import broadcast_if_small, partitions_shared_with
 from lendlens.operators.labels import label_counts
 from lendlens.operators.totals import packed, pooled, side_by_side
 from lendlens.sources.scratch import materialize
@@ -23,7 +23,7 @@ def measure_overlap(facts: Facts) -> DataFrame:
     A row that is in one table m times and in the other n times is shared min(m, n) times. Only the
     history of months that are also current is shuffled.
     """
-    months = materialize(facts.current.select(*MONTH).distinct())
+    months = broadcast_if_small(materialize(facts.current.select(*MONTH).distinct()))
     history = partitions_shared_with(facts.history, months, "loan_year")
     same_month = [history[name].eqNullSafe(months[name]) for name in MONTH]
     tables = facts._replace(history=history.join(months, same_month, "left_semi"))
@@ -105,7 +105,7 @@ def find_unit_errors(facts: DataFrame, factor: int = 100) -> DataFrame:
     loan = ratio("disbursed", "borrowers")
     bands = lent.groupBy("financing_band").agg(F.exp(F.avg(F.log(loan))).alias("usual_loan"))
     return (
-        lent.join(materialize(bands), "financing_band")
+        lent.join(broadcast_if_small(materialize(bands)), "financing_band")
         .select(*facts.columns, "usual_loan", (loan / F.col("usual_loan")).alias("times_usual"))
         .where(F.col("times_usual") > factor)
     )

@@ -54,7 +54,7 @@ def find_markets(facts: DataFrame, min_rows: int = 3, min_percent: int = 10) ->
     sizes = outlets.groupBy("linkage").agg(F.sum("row_count").alias("linkage_rows"))
     rows, area = F.col("row_count"), F.struct(*AREA)
     ties = materialize(
-        outlets.join(sizes, "linkage")
+        join_groups(outlets, sizes, "linkage")
         .where((rows >= min_rows) & (rows * 100 >= F.col("linkage_rows") * min_percent))
         .select(
             "linkage",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.functions.text import known
+from lendlens.operators.joins import join_groups
 from lendlens.operators.totals import counted_totals, grouped_totals
 from lendlens.sources.scratch import materialize
 from lendlens.sources.warehouse import Warehouse
@@ -27,7 +28,7 @@ def segment_districts(facts: DataFrame, segments: int = 5, min_rows: int = 20) -
     distinct_mixes = districts.select("mix").distinct().count()
     wanted = min(segments, distinct_mixes)
     if wanted < 2:
-        assigned = districts.withColumn("segment", F.lit(0))
+        assigned = materialize(districts.withColumn("segment", F.lit(0)))
     else:
         assigned = _fill_empty_segments(materialize(_k_means(districts, wanted)), wanted)
     return _with_distance(assigned).select(*AREA, "borrowers", "segment", "distance")
@@ -95,5 +96,5 @@ def _with_distance(assigned: DataFrame) -> DataFrame:
         lambda _, own, total: F.pow(F.zeroifnull(own) - total / F.col("districts"), 2),
     )
     distance = F.sqrt(F.aggregate(F.map_values(squares), F.lit(0.0), lambda a, b: a + b))
-    joined = assigned.join(centres.join(sizes, "segment"), "segment")
+    joined = join_groups(assigned, centres.join(sizes, "segment"), "segment")
     return joined.select(*assigned.columns, distance.alias("distance"))

@@ -1,17 +1,35 @@
-"""Matching one table with another when a group may be huge or most partitions are irrelevant."""
+"""Matching one table with another when one is tiny, a group is huge or few partitions matter."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_FILE_BYTES = 8 * 2**20
+
+
+def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_FILE_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast if its files are small, so the other side stays in place.
+
+    A larger one is left to a shuffle join. Unlike Spark's own choice, this also holds on clusters
+    that have turned automatic broadcasts off.
+    """
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(stored) if int(str(size)) <= max_bytes else stored
+
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate by `key`, in such a way that Spark can split a hot key.
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by `keys`, in such a way that Spark can split a hot key.
 
     A plain join would reuse the aggregate's partitioning, and adaptive execution cannot split such
-    a join. Wrapping the key gives the aggregate a small shuffle of its own, after which it can.
+    a join. Wrapping the keys gives the aggregate a small shuffle of its own. After it, Spark
+    broadcasts the aggregate if it has turned out small, and otherwise splits the hot keys.
     """
-    wrapped = F.struct(key)
-    groups = groups.withColumn("group_key", wrapped).drop(key)
+    keys = [keys] if isinstance(keys, str) else keys
+    wrapped = F.struct(*keys)
+    groups = groups.withColumn("group_key", wrapped).drop(*keys)
     return rows.withColumn("group_key", wrapped).join(groups, "group_key", how).drop("group_key")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.functions.text import folded, heaviest
+from lendlens.operators.joins import join_groups
 from lendlens.operators.totals import grouped_totals
 from lendlens.sources.scratch import materialize
 
@@ -52,7 +53,7 @@ def spelling_corrections(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
     family = ["column_name", "folded"]
     usual = spellings.groupBy(family).agg(heaviest("label", "row_count").alias("standard_label"))
     return (
-        spellings.join(usual, family)
+        join_groups(spellings, usual, family)
         .where(F.col("label") != F.col("standard_label"))
         .withColumnRenamed("label", "raw_label")
         .select("column_name", "raw_label", "standard_label", "row_count", "borrowers")

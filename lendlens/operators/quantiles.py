@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.arithmetic import widened
+from lendlens.operators.joins import broadcast_if_small
 from lendlens.operators.series import running_totals
 from lendlens.operators.totals import grouped_totals
 from lendlens.sources.scratch import materialize
@@ -47,11 +48,11 @@ def weighted_quantiles(
         .where(F.col("needed").between(1, F.col("in_bin")))
     )
 
-    candidates = binned.join(goals, [*keys, "bin"], "left_semi")
+    candidates = binned.join(broadcast_if_small(goals), [*keys, "bin"], "left_semi")
     values = grouped_totals(candidates, [*keys, "bin", value], [weight])
     ordered = running_totals(values, [*keys, "bin"], F.col(value), {"reached": weight})
     return (
-        ordered.join(goals, [*keys, "bin"])
+        ordered.join(broadcast_if_small(goals), [*keys, "bin"])
         .where(F.col("reached") >= F.col("needed"))
         .groupBy(*keys)
         .agg(

@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType, StringType
 
 from lendlens.functions.arithmetic import amount_sum, percent_round, share_of_total
 from lendlens.functions.text import or_blank
+from lendlens.operators.joins import join_groups
 from lendlens.sources.scratch import materialize
 from lendlens.tables import MEASURES
 
@@ -108,7 +109,7 @@ def merged_shares(
     totals = merge_partials([per_table], within, merge).selectExpr(*within, "borrowers AS total")
     share = percent_round(share_of_total("borrowers", "total")).alias("share_pct")
     labels = merge_partials([subtotals], [*within, label], merge)
-    return labels.join(totals, list(within)).select(*within, label, *MEASURES, share)
+    return join_groups(labels, totals, within).select(*within, label, *MEASURES, share)
 
 
 def side_by_side(sides: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame:

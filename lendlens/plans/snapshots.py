@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lendlens.functions.arithmetic import ratio
 from lendlens.functions.dates import has_calendar_month
 from lendlens.functions.text import or_blank
+from lendlens.operators.joins import broadcast_if_small, join_groups
 from lendlens.operators.totals import grouped_totals, packed, pooled, side_by_side
 from lendlens.plans.feed import good_facts
 from lendlens.sources.scratch import materialize
@@ -197,7 +198,7 @@ def month_completeness(snapshots: DataFrame) -> DataFrame:
     lender_month = Window.partitionBy("distributor", *MONTH)
     month_end = F.last_day(F.make_date(*MONTH, F.lit(1)))
     return (
-        sums.join(last_days, "loan_year")
+        join_groups(sums, last_days, "loan_year")
         .select(
             "distributor",
             *MONTH,
@@ -249,7 +250,7 @@ def _cells_with_neighbours(snapshots: DataFrame) -> DataFrame:
     cells = (
         snapshot_cells(snapshots)
         .withColumns({"sums": F.struct(*MEASURES), "cell_hash": F.xxhash64("cell")})
-        .join(calendar, "cutoff_date")
+        .join(broadcast_if_small(calendar), "cutoff_date")
     )
     timeline = _timeline()
 

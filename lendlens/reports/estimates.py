@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlens.functions.arithmetic import ratio, widened
 from lendlens.functions.text import known, or_blank
+from lendlens.operators.joins import join_groups
 from lendlens.operators.totals import counted_totals, grouped_totals, pooled
 from lendlens.period import ALL_YEARS
 from lendlens.plans.charts import LIVE_CHARTS, SLICE, label_subtotals
@@ -67,7 +68,7 @@ def heavy_linkages(facts: DataFrame, min_percent: int = 1) -> DataFrame:
     yearly = materialize(grouped_totals(kept, ["loan_year", "linkage"], ["borrowers"]))
     years = yearly.groupBy("loan_year").agg(F.sum("borrowers").alias("year_borrowers"))
     is_heavy = widened("borrowers") * 100 >= widened("year_borrowers") * min_percent
-    return yearly.join(years, "loan_year").where(is_heavy)
+    return join_groups(yearly, years, "loan_year").where(is_heavy)
 
 
 def sample_facts(warehouse: Warehouse, fraction: float, seed: int = 0) -> DataFrame:
@@ -96,9 +97,8 @@ def preview_charts(sample: DataFrame) -> DataFrame:
     slices = materialize(label_subtotals(combinations, LIVE_CHARTS, (), ["row_count", "borrowers"]))
     charts = slices.groupBy("chart_type").agg(F.sum("borrowers").alias("sampled"))
     share = (ratio("borrowers", "sampled") * 100).alias("share_estimate")
-    return slices.join(charts, "chart_type").select(
-        *SLICE, F.col("row_count").alias("sample_rows"), share
-    )
+    sample_rows = F.col("row_count").alias("sample_rows")
+    return join_groups(slices, charts, "chart_type").select(*SLICE, sample_rows, share)
 
 
 def approx_outlet_reach(spark: SparkSession, data_dir: str) -> DataFrame:

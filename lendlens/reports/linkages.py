@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lendlens.functions.arithmetic import amount_sum, ratio, widened
 from lendlens.functions.dates import first_day_of, month_number, month_span, within_months
 from lendlens.functions.text import heaviest, known, or_blank
+from lendlens.operators.joins import join_groups
 from lendlens.operators.series import fill_periods, running_totals
 from lendlens.operators.totals import grouped_totals, pooled, sums
 from lendlens.period import FIRST_YEAR, LAST_MONTH_END, RUN_YEAR
@@ -46,7 +47,7 @@ def rank_linkages(facts: DataFrame) -> DataFrame:
     years = yearly.groupBy("loan_year").agg(amount_sum("disbursed").alias("year_amount"))
     career = Window.partitionBy("linkage").orderBy(F.col("loan_year").cast("long"))
     return (
-        yearly.join(levels.join(years, "loan_year"), ["loan_year", "disbursed"])
+        yearly.join(join_groups(levels, years, "loan_year"), ["loan_year", "disbursed"])
         .withColumn("place", F.col("linkages_so_far") - F.col("tied") + 1)
         .select(
             *yearly.columns,

@@ -69,11 +69,13 @@ def watch_restatements(warehouse: Warehouse, records: DataFrame) -> DataStreamWr
 
 
 def falling_linkages(sums: DataFrame, steps: Collection[tuple[date, date]]) -> DataFrame:
-    """Per pair of dates, the linkages with fewer borrowers on the second. An absent one has 0."""
+    """Per pair of dates, the linkages with fewer borrowers on the second. An absent one has 0.
+
+    Each sum is sent to the step that ends on its day and to the one that starts there.
+    """
     day = F.col("day")
-    pairs = F.array(*(F.struct(F.lit(before), F.lit(after)) for before, after in steps))
-    pairs = pairs.cast("array<struct<previous_date: date, cutoff_date: date>>")
-    its_steps = F.filter(pairs, lambda step: day.isin(step["previous_date"], step["cutoff_date"]))
+    earlier, later = (F.lit([step[end] for step in steps]).cast("array<date>") for end in (0, 1))
+    following, preceding = F.map_from_arrays(earlier, later), F.map_from_arrays(later, earlier)
 
     def borrowers_on(column: str) -> Column:
         return F.zeroifnull(F.sum(F.when(day == F.col(column), F.col("borrowers"))))
@@ -81,7 +83,9 @@ def falling_linkages(sums: DataFrame, steps: Collection[tuple[date, date]]) -> D
     return (
         sums.withColumnRenamed("cutoff_date", "day")
         .where(day.isin([end for step in steps for end in step]))
-        .select("*", F.inline(its_steps))
+        .withColumn("cutoff_date", F.explode(F.array(day, F.try_element_at(following, day))))
+        .withColumn("previous_date", F.try_element_at(preceding, "cutoff_date"))
+        .where(F.col("previous_date").isNotNull())
         .groupBy("linkage", "cutoff_date", "previous_date")
         .agg(
             borrowers_on("previous_date").alias("previous_borrowers"),

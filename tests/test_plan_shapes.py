@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from lendlens.operators.joins import join_groups, partitions_shared_with
+from lendlens.operators.joins import broadcast_if_small, join_groups, partitions_shared_with
 from lendlens.period import RUN_DATE
 from lendlens.plans.charts import (
     UNCHARTED,
@@ -132,3 +132,11 @@ def test_a_group_with_a_third_of_all_rows_is_split_when_joined_to_its_aggregate(
         groups = rows.groupBy("key").count()
         assert "skew=true" in final_plan(join_groups(rows, groups, "key"))
         assert "skew=true" not in final_plan(rows.join(groups, "key"))
+
+
+def test_a_table_is_broadcast_only_while_its_files_are_small(spark, warehouse):
+    names = warehouse.read(COORDINATES).withColumnRenamed("name", "province")
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for limit, join in ((100_000, "BroadcastHashJoin"), (100, "SortMergeJoin")):
+            placed = warehouse.facts().current.join(broadcast_if_small(names, limit), "province")
+            assert join in final_plan(placed)
