@@ -110,12 +110,12 @@ def counted_subtotals(spark: SparkSession, data_dir: str, dim: str = "province")
 
 
 def label_totals(spark: SparkSession, data_dir: str, dim: str = "province") -> DataFrame:
-    """Those subtotals added up per label."""
+    """The subtotals that count, added up per label."""
     return merged_totals(Warehouse(spark, data_dir).facts(), [dim])
 
 
 def long_form_totals(spark: SparkSession, data_dir: str, dim: str = "province") -> DataFrame:
-    """Those totals under the keys of the charts table."""
+    """The totals per label under the keys of the charts table."""
     return charts.chart_rows(label_totals(spark, data_dir, dim), dim, ALL_YEARS)
 
 
@@ -148,7 +148,7 @@ def balance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stamped_balances(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Those balances with the time at which they were summed."""
+    """The summed balances with the time at which they were summed."""
     return modified_stamp(balance_totals(spark, data_dir), run_time)
 
 

@@ -16,9 +16,12 @@ StreamJob = Callable[[Warehouse, DataFrame], DataStreamWriter]
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
-    """The rows of `table` that arrive as Parquet files anywhere under `inbox`, as a stream."""
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
-    return reader.parquet(inbox)
+    """The rows of `table` that arrive as Parquet files anywhere under `inbox`, as a stream.
+
+    By default Spark would pass over a file that was written a week before the newest one.
+    """
+    reader = spark.readStream.schema(table.schema)
+    return reader.options(recursiveFileLookup="true", maxFileAge="36500d").parquet(inbox)
 
 
 def progress_folder(warehouse: Warehouse, name: str) -> str:
