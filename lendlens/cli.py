@@ -120,11 +120,11 @@ def _replace_table(warehouse: Warehouse, options: Namespace) -> None:
 
 def _call(job: Callable, warehouse: Warehouse, options: Namespace) -> None:
     if "url" in options:
-        job(warehouse, DatabaseTable(options.url, options.table))
-    elif "run_date" in options:
-        job(warehouse, options.run_date)
+        arguments = [DatabaseTable(options.url, options.table)]
     else:
-        job(warehouse)
+        arguments = [options.run_date] if "run_date" in options else []
+    if job(warehouse, *arguments) is False:
+        raise Refused("there was nothing to load")
 
 
 def _land(warehouse: Warehouse, options: Namespace) -> None:

@@ -23,7 +23,7 @@ from lendlens.plans.feed import (
 from lendlens.plans.snapshots import merge_cells
 from lendlens.sources.landing import FETCH, land_responses, landed_responses
 from lendlens.sources.warehouse import Warehouse, no_rows
-from lendlens.tables import FACT_COLUMNS, FACTS_CURRENT, FEED_RECORDS, FEED_RESPONSES, Table
+from lendlens.tables import FACTS_CURRENT, FEED_RECORDS, FEED_RESPONSES, Table
 
 log = logging.getLogger(__name__)
 
@@ -114,19 +114,25 @@ def archive_fetch(warehouse: Warehouse, run_date: date) -> None:
     warehouse.replace_partitions(FEED_RECORDS, records.withColumn("record_id", record_id))
 
 
-def load_with_quarantine(warehouse: Warehouse, cutoff_date: date | None = None) -> None:
+def load_with_quarantine(warehouse: Warehouse, cutoff_date: date | None = None) -> bool:
     """Load an archived snapshot, by default the newest, even though some of its records are bad.
 
     The bad ones go to the quarantine with their raw fields and a reason, in place of whatever an
     earlier run left there for that date. The good ones become the current facts and keep their
-    `record_id`, so every record can be traced to one of the two tables.
+    `record_id`, so every record can be traced to one of the two tables. Without any good record the
+    current facts stay as they are, and the result is false.
     """
     archive = warehouse.read(FEED_RECORDS)
     cutoff_date = cutoff_date or archive.agg(F.max("cutoff_date")).first()[0]
     records = archive.where(F.col("cutoff_date") == cutoff_date)
     bad = records.withColumn("reason", record_fault()).where(F.col("reason").isNotNull())
     warehouse.replace_partitions(QUARANTINE, bad, [cutoff_date])
-    warehouse.replace(FACTS_CURRENT, good_facts(records, keep=["record_id"]))
+    good = good_facts(records, keep=["record_id"])
+    if good.isEmpty():
+        log.warning("no good record on %s, the current facts stay as they are", cutoff_date)
+        return False
+    warehouse.replace(FACTS_CURRENT, good)
+    return True
 
 
 def merge_snapshot(warehouse: Warehouse, records: DataFrame) -> None:
@@ -165,10 +171,10 @@ def feed_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     A trial run in a sandbox; returns each record as a fact, or with the reason it is bad.
     """
     warehouse = Warehouse(spark, data_dir).sandbox()
-    load_with_quarantine(warehouse)
+    loaded = load_with_quarantine(warehouse)
+    facts = warehouse.read(FACTS_CURRENT) if loaded else no_rows(spark, FACTS_CURRENT.schema)
     set_aside = warehouse.read(QUARANTINE).select("record_id", "reason")
-    records = set_aside.unionByName(warehouse.read(FACTS_CURRENT), allowMissingColumns=True)
-    return records.select("record_id", "reason", *FACT_COLUMNS)
+    return pooled([set_aside, facts], fill_missing=True)
 
 
 def snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,12 +87,11 @@ def cell_versions(snapshots: DataFrame) -> DataFrame:
     """One row per stretch of snapshots in which a cell was present with the same sums.
 
     A version holds from `valid_from` up to, but not on, `valid_to`, which is null while it lasts.
+    Only the first and last row of a stretch are kept, so the first finds its end in the next row.
     """
     opens = ~F.col("sums").eqNullSafe(F.col("sums_before"))
     closes = ~F.col("sums").eqNullSafe(F.col("sums_after"))
-    valid_to = F.when(closes, F.col("next_date")).otherwise(
-        F.lead("next_date").over(_timeline())
-    )
+    valid_to = F.when(closes, F.col("next_date")).otherwise(F.lead("next_date").over(_timeline()))
     return (
         _cells_with_neighbours(snapshots)
         .where(opens | closes)

@@ -108,6 +108,13 @@ def test_the_quarantine_keeps_raw_fields_and_earlier_dates_and_doubles_nothing(s
     )
 
 
+def test_a_snapshot_without_a_good_record_does_not_wipe_the_facts(spark, warehouse_of):
+    warehouse = warehouse_of(feed_records=[record(borrowers="n/a")], facts_current=OLD)
+    assert not load_with_quarantine(warehouse)
+    assert warehouse.read(QUARANTINE).count() == 1
+    assert_rows(warehouse.facts().current, frame(spark, OLD))
+
+
 def test_merging_a_snapshot_again_changes_no_figure(warehouse_of):
     warehouse = warehouse_of(
         facts_current=[fact(gender="F"), fact(gender="F"), fact(gender=None), fact(gender="")],

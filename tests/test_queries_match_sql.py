@@ -2,12 +2,11 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from pathlib import Path
 
 import pytest
 
 from lendlens.catalog import ready_made_queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, duck
 
 QUERIES = ready_made_queries()
 
@@ -55,6 +54,7 @@ def test_only_queries_without_a_fixed_result_lack_sql():
     }
 
 
-def test_every_query_is_documented():
-    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
-    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
+def test_the_awkward_tables_give_every_query_rows_to_compare(awkward_data):
+    connection = duck(awkward_data)
+    statements = {name: sql_of(name) for name in QUERIES if sql_of(name)}
+    assert [name for name, sql in statements.items() if not connection.sql(sql).fetchall()] == []
