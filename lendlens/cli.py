@@ -16,7 +16,7 @@ from lendlens.plans.feed import archived_snapshot, snapshot_read
 from lendlens.reports.borrowers import store_filter_cube
 from lendlens.session import build_session
 from lendlens.sources.database import DatabaseTable
-from lendlens.sources.landing import land_responses, response_files
+from lendlens.sources.landing import EmptyAnswer, land_responses, response_files
 from lendlens.sources.warehouse import Warehouse, table_scan
 from lendlens.streaming import dashboard, responses, snapshots
 from lendlens.streaming.runner import catch_up, read_inbox
@@ -36,7 +36,6 @@ PLAIN_COMMANDS = {
     "backfill-charts": charts.backfill_charts,
     "compact-history": maintenance.compact_history,
     "standardize-labels": maintenance.standardize_labels,
-    "load-with-quarantine": ingest.load_with_quarantine,
     "store-cell-versions": daily.store_cell_versions,
     "store-filter-cube": store_filter_cube,
 }
@@ -80,7 +79,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("lendlens").setLevel(logging.INFO)
     try:
         options.handler(Warehouse(build_session(options.master), options.warehouse), options)
-    except Refused as reason:
+    except (Refused, EmptyAnswer) as reason:
         print(f"refused: {reason}")
         return 1
     return 0
@@ -118,13 +117,29 @@ def _replace_table(warehouse: Warehouse, options: Namespace) -> None:
     warehouse.replace(table, table_scan(warehouse.spark, options.files, table.schema))
 
 
+def _load_with_quarantine(warehouse: Warehouse, options: Namespace) -> None:
+    """Load a date's archived snapshot, setting its bad records aside."""
+    if not ingest.load_with_quarantine(warehouse, options.run_date):
+        raise Refused(f"there is no good record of {options.run_date}")
+
+
+def _merge_snapshot(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge a date's archived snapshot into the current facts, keeping the cells it lacks."""
+    ingest.merge_snapshot(warehouse, archived_snapshot(warehouse, options.run_date))
+
+
+def _chart_snapshot(warehouse: Warehouse, options: Namespace) -> None:
+    """Store the charts of a date's archived snapshot, without scanning the history again."""
+    charts.chart_snapshots(warehouse, archived_snapshot(warehouse, options.run_date))
+
+
 def _call(job: Callable, warehouse: Warehouse, options: Namespace) -> None:
     if "url" in options:
-        arguments = [DatabaseTable(options.url, options.table)]
+        job(warehouse, DatabaseTable(options.url, options.table))
+    elif "run_date" in options:
+        job(warehouse, options.run_date)
     else:
-        arguments = [options.run_date] if "run_date" in options else []
-    if job(warehouse, *arguments) is False:
-        raise Refused("there was nothing to load")
+        job(warehouse)
 
 
 def _land(warehouse: Warehouse, options: Namespace) -> None:
@@ -191,7 +206,12 @@ def _parser() -> ArgumentParser:
     nightly.add_argument("--from-archive", action="store_true", help="load from feed_records")
     land = command("land", _land)
     land.add_argument("files", help="a file, folder or glob")
-    dated = [command(name, partial(_call, job), job) for name, job in DATED_COMMANDS.items()]
+    dated = [
+        *(command(name, partial(_call, job), job) for name, job in DATED_COMMANDS.items()),
+        command("load-with-quarantine", _load_with_quarantine),
+        command("merge-snapshot", _merge_snapshot),
+        command("chart-snapshot", _chart_snapshot),
+    ]
     for sub in (nightly, land, *dated):
         sub.add_argument("--run-date", type=date.fromisoformat, default=date.today())
 

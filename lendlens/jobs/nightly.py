@@ -26,6 +26,7 @@ def run_nightly(
 
     A refused snapshot does not stop the chain: the dashboard is refreshed from the facts it has.
     Each finished step leaves a marker, so a restart for the same date picks up where it stopped.
+    The markers take the place of the busy flags, which would block that restart.
     Pass `snapshot_read` as `read_feed` to load from the landing zone instead of the archive.
 
     Returns the result of each step that ran, by its name.

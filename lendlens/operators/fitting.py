@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlens.session import shuffle_partitions
 from lendlens.sources.scratch import cached, materialize
 
 BROADCAST_COLUMNS = 1_000_000
@@ -59,6 +60,6 @@ def fit_margins(
 
 def _clustered(cells: DataFrame, row: str) -> DataFrame:
     """The cells ordered by row. Spark does not merge cached partitions, so they are sized here."""
-    most = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = shuffle_partitions(cells.sparkSession)
     partitions = min(most, 2 + cells.count() // _MIN_CELLS_PER_TASK)
     return cells.repartition(partitions, row).sortWithinPartitions(row)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.operators.joins import join_groups
+from lendlens.session import shuffle_partitions
 
 _WILDCARD = "*"
 
@@ -20,13 +21,15 @@ def one_edit_links(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     about √n blocks, the part outside the wildcard's block is hashed once per block, and patterns
     are made only for blocks whose outside is shared with another text.
     """
-    blocks = _blocks(texts, text_id, text)
+    # Spark sizes the blocks as if they were the texts. Left to itself it would use too few tasks,
+    # and might broadcast them.
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), text_id)
+    blocks = _blocks(spread, text_id, text)
     shared = blocks.groupBy("outside").count().where(F.col("count") > 1)
 
     block, place, inserted = F.col("block"), F.col("place"), F.col("inserted")
     inside = F.concat(F.left(block, place), F.lit(_WILDCARD), _after(block, place + 1 - inserted))
     least = F.min(text_id).over(Window.partitionBy("outside", inside)).alias("least")
-    # Spark sizes the blocks as if they were the texts, so it must not choose to broadcast them.
     return (
         join_groups(blocks, shared.hint("merge"), "outside", "left_semi")
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(block) + inserted - 1)))

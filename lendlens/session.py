@@ -26,3 +26,8 @@ def build_session(
     """Start or join a session. Without `master`, the one given to `spark-submit` is used."""
     builder = SparkSession.builder.appName("lendlens").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

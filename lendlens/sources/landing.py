@@ -19,18 +19,25 @@ FETCH = ("cutoff_date", "request_year")
 _LANDING = "landing"
 
 
+class EmptyAnswer(ValueError):
+    """A saved answer has no content, so its fetch is incomplete."""
+
+
 def response_files(spark: SparkSession, location: str, cutoff_date: date) -> DataFrame:
     """Saved answers, one whole body per file, as the responses for a date and its year.
 
-    A response is identified by its date and its path. Spark passes over files of zero bytes.
+    A response is identified by its date and its path. Spark passes over a file of zero bytes, which
+    would make a failed fetch look sound, so such a file raises `EmptyAnswer`.
     """
-    file, day = F.col("_metadata"), F.lit(cutoff_date)
-    return spark.read.text(location, wholetext=True).select(
-        F.xxhash64(day, file["file_path"]).alias("response_id"),
+    files, day = spark.read.format("binaryFile").load(location), F.lit(cutoff_date)
+    if files.count() != len(files.inputFiles()):
+        raise EmptyAnswer(f"{location} holds a file of zero bytes")
+    return files.select(
+        F.xxhash64(day, "path").alias("response_id"),
         day.alias("cutoff_date"),
         F.year(day).alias("request_year"),
-        file["file_modification_time"].cast("timestamp_ntz").alias("received_at"),
-        F.col("value").alias("body"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.col("content").cast("string").alias("body"),
     )
 
 

@@ -18,6 +18,7 @@ from lendlens.tables import (
     PROVINCE_MAP,
     SUMMARY,
     TARGETS,
+    Table,
 )
 from tests.builders import fact, fields, record, write_rows
 from tests.compare import assert_rows
@@ -128,6 +129,33 @@ def test_from_a_saved_answer_to_the_dashboard_on_the_command_line(warehouse, cli
     assert_rows(warehouse.read(FEED_RECORDS).select("cutoff_date", "debitur"), [(RUN_DATE, "7")])
 
 
+def test_a_fetch_with_an_empty_file_is_not_landed(warehouse, cli, tmp_path):
+    (tmp_path / "first.json").write_text(json.dumps([fields()]))
+    (tmp_path / "second.json").touch()
+    assert cli("land", tmp_path) == 1
+    assert not warehouse.root.exists("landing")
+
+
+@pytest.mark.parametrize(
+    "command, table",
+    [
+        ("backfill-charts", "charts"),
+        ("seed-charts 2023", "charts"),
+        ("compact-history", "facts_history"),
+        ("standardize-labels", "label_corrections"),
+        ("store-cell-versions", "cell_versions"),
+        ("store-filter-cube", "filter_cube"),
+        ("archive-year 2023", "facts_history"),
+        (f"load-with-quarantine --run-date {RUN_DATE}", "facts_current"),
+        (f"merge-snapshot --run-date {RUN_DATE}", "facts_current"),
+        (f"chart-snapshot --run-date {RUN_DATE}", "snapshot_charts"),
+    ],
+)
+def test_each_upkeep_command_publishes_its_table(warehouse, cli, command, table):
+    assert cli(*command.split()) == 0
+    assert warehouse.version(Table(table)).number == 1
+
+
 def test_an_input_table_can_be_replaced_from_files(warehouse, cli, tmp_path):
     write_rows(tmp_path / "targets.parquet", TARGETS, [("borrowers", 0, 99)])
     assert cli("replace-table", "targets", tmp_path) == 0
