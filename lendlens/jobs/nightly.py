@@ -3,19 +3,24 @@
 import logging
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.jobs.charts import run_charts
 from lendlens.jobs.headline import run_headline
 from lendlens.jobs.ingest import load_snapshot
+from lendlens.operators.totals import grouped_totals
 from lendlens.period import ALL_YEARS, LAST_MONTH_END
+from lendlens.plans.charts import LIVE_CHARTS
 from lendlens.plans.feed import archived_snapshot
-from lendlens.sources.warehouse import Warehouse
-from lendlens.tables import CHARTS
+from lendlens.sources.warehouse import Facts, Warehouse
+from lendlens.tables import CHARTS, FACTS_CURRENT, FACTS_HISTORY, Table
 
 log = logging.getLogger(__name__)
 
+HISTORY_ROLLUP = Table("history_rollup")
+
 
 def run_nightly(
     warehouse: Warehouse,
@@ -34,8 +39,8 @@ def run_nightly(
     run_time = datetime.combine(run_date, datetime.now().time())
     steps = {
         "ingest": lambda: load_snapshot(warehouse, read_feed(warehouse, run_date)),
-        "headline": lambda: run_headline(warehouse, ALL_YEARS, run_time),
-        "charts": lambda: run_charts(warehouse, ALL_YEARS),
+        "headline": lambda: run_headline(warehouse, ALL_YEARS, run_time, _facts(warehouse)),
+        "charts": lambda: run_charts(warehouse, ALL_YEARS, facts=_facts(warehouse)),
     }
     results = {}
     for name, step in steps.items():
@@ -58,3 +63,13 @@ def nightly_refresh(
     warehouse = Warehouse(spark, data_dir).sandbox()
     run_nightly(warehouse, run_date)
     return warehouse.read(CHARTS)
+
+
+def _facts(warehouse: Warehouse) -> Facts:
+    """The facts, with stored sums standing in for the history.
+
+    The history is by far the larger table and rarely changes, so most nights need not scan it.
+    """
+    shown = ["loan_year", "province", *LIVE_CHARTS]
+    history = warehouse.derived(HISTORY_ROLLUP, FACTS_HISTORY, partial(grouped_totals, keys=shown))
+    return Facts(history, warehouse.read(FACTS_CURRENT))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.sources.files import stored_bytes
+
 BROADCAST_FILE_BYTES = 8 * 2**20
 
 
@@ -14,8 +16,7 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_FILE_BYTES)
     A larger one is left to a shuffle join. Unlike Spark's own choice, this also holds on clusters
     that have turned automatic broadcasts off.
     """
-    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(stored) if int(str(size)) <= max_bytes else stored
+    return F.broadcast(stored) if stored_bytes(stored) <= max_bytes else stored
 
 
 def join_groups(

@@ -2,7 +2,12 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """Spark's figure for the size of stored rows, taken from the length of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 class Folder:

@@ -18,6 +18,7 @@ import json
 from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
+from hashlib import sha256
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlens.operators.totals import pooled
-from lendlens.sources.files import Folder
+from lendlens.sources.files import Folder, stored_bytes
 from lendlens.sources.scratch import scratch_folder
 from lendlens.tables import FACT_COLUMNS, FACT_TABLES, Table
 
@@ -181,11 +182,12 @@ class Warehouse:
         self._publish(table, after.extended(rows.schema, written, replaced, tag))
 
     def derived(self, table: Table, source: Table, derive: Change) -> DataFrame:
-        """`derive(source)`, stored as `table` and made anew only when `source` has changed."""
-        version = self.version(source)
-        tag = f"{source.name} version {version.number}"
+        """`derive(source)`, stored as `table` and made anew only when `source` has other files."""
+        rows = self.read(source)
+        files = "\n".join([*sorted(rows.inputFiles()), str(stored_bytes(rows))])
+        tag = f"{source.name} {sha256(files.encode()).hexdigest()}"
         if self.version(table).tag != tag:
-            self.replace(table, derive(self.read(source, version)), tag=tag)
+            self.replace(table, derive(rows), tag=tag)
         return self.read(table)
 
     def write_load(self, table: Table, rows: DataFrame) -> list[str]:

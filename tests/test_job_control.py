@@ -1,6 +1,7 @@
 """Busy flags, the nightly chain and the command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -8,10 +9,11 @@ from lendlens.cli import main
 from lendlens.jobs.daily import DAILY_DISBURSEMENT
 from lendlens.jobs.dispatch import JOBS, dispatch, reset_flags
 from lendlens.jobs.drills import FailingWarehouse, Outage, headline_drill
-from lendlens.jobs.nightly import run_nightly
+from lendlens.jobs.nightly import HISTORY_ROLLUP, run_nightly
 from lendlens.period import RUN_DATE, RUN_TIME
 from lendlens.tables import (
     CHARTS,
+    FACTS_HISTORY,
     FEED_RECORDS,
     JOB_FLAGS,
     OUTSTANDING,
@@ -119,6 +121,17 @@ def test_a_night_without_a_snapshot_refreshes_from_the_facts_it_has(warehouse):
     assert warehouse.read(CHARTS).first().borrowers == 502
 
 
+def test_the_history_is_summed_again_only_on_a_night_after_it_changed(warehouse):
+    def night(day: int) -> tuple[int, int]:
+        run_nightly(warehouse, RUN_DATE.replace(day=day))
+        return warehouse.version(HISTORY_ROLLUP).number, warehouse.read(CHARTS).first().borrowers
+
+    assert [night(6), night(7)] == [(1, 502), (1, 502)]
+    history_file = Path(warehouse.root.path("facts_history.parquet"))
+    write_rows(history_file, FACTS_HISTORY, [fact(borrowers=2), fact(district="Far Valley")])
+    assert night(8) == (2, 503)
+
+
 def test_from_a_saved_answer_to_the_dashboard_on_the_command_line(warehouse, cli, tmp_path):
     (tmp_path / "answer.json").write_text(json.dumps([fields(borrowers=7)]))
     assert cli("land", tmp_path, "--run-date", RUN_DATE) == 0
