@@ -42,12 +42,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str = "") -> None:
+    def create(self, name: str, content: str | bytes = "") -> None:
         """Make a small file appear complete or not at all; `FileExistsError` if it is there."""
         draft = f"{name}.{uuid4().hex}.draft"
         stream = self._fs.create(self._resolve(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         self.rename(draft, name)
