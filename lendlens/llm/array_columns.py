@@ -1,0 +1,26 @@
+"""Expressions over the array in one row that Spark has no function for."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once. Inside a lambda, Spark repeats it for every use."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, in log n passes of doubling reach."""
+
+    def extend(partial: Column, reach: Column) -> Column:
+        return F.transform(
+            partial, lambda x, i: F.when(i < reach, x).otherwise(combine(partial[i - reach], x))
+        )
+
+    def scan(items: Column) -> Column:
+        passes = F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int"))
+        return F.aggregate(F.transform(passes, lambda n: F.pow(2, n).cast("int")), items, extend)
+
+    return bind(values, scan)
