@@ -18,7 +18,6 @@ from lendlens.llm import arrays
 from lendlens.llm.prefixes import PrefixScheme
 from lendlens.operators.graph import connected_components
 from lendlens.operators.joins import broadcast_if_small, join_groups
-from lendlens.session import shuffle_partitions
 from lendlens.sources.scratch import materialize
 
 _QUOTA_GROWTH = 16
