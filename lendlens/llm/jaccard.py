@@ -11,7 +11,7 @@ from lendlens.llm.corpus import join_back, text_hash
 from lendlens.llm.prefixes import PrefixScheme
 from lendlens.llm.set_join import similar_groups, size_class
 from lendlens.llm.shingles import isolated_texts, set_summary, token_set
-from lendlens.llm.workers import ship_code
+from lendlens.llm.workers import prepare_workers
 from lendlens.operators.joins import broadcast_if_small, join_groups
 from lendlens.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def drop_near_duplicates(
 def _with_components(docs: DataFrame, width: int, scheme: PrefixScheme, quota: int) -> DataFrame:
     if width < 1 or quota < 1:
         raise ValueError("width and quota must be at least 1")
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     summarized = docs.withColumns({"text_hash": text_hash(), "set": set_summary(width)})
     members = materialize(summarized.select("doc_id", "text_hash", "set.*"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.llm import arrays
-from lendlens.llm.workers import ship_code
+from lendlens.llm.workers import prepare_workers
 from lendlens.session import shuffle_partitions
 from lendlens.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def top_k_search(
     if min(k, block_size, shard_size, batch_size) < 1:
         raise ValueError("k and all sizes must be at least 1")
     spark = vectors.sparkSession
-    ship_code(spark)
+    prepare_workers(spark)
     vectors = _usable(vectors)
     queries = materialize(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
     shards = max(math.ceil(vectors.count() / shard_size), 1)

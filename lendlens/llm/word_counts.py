@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendlens.llm import arrays
 from lendlens.llm.corpus import whole_text
-from lendlens.llm.workers import share, ship_code
+from lendlens.llm.workers import prepare_workers, share
 from lendlens.sources.scratch import materialize
 
 END = ""
@@ -40,7 +40,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             words = tokens(batch["text"])
             yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.index)})
 
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, count long")
     return materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
 

@@ -10,29 +10,40 @@ from weakref import WeakSet
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import SparkSession
 
+from lendlens.llm.arrays import SLICE_BYTES
 from lendlens.sources.files import Folder
 from lendlens.sources.scratch import scratch_folder
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_code(spark: SparkSession) -> None:
-    """Let tasks import this package even where it is not installed; done once per application."""
-    if spark.sparkContext in _supplied:
-        return
+def prepare_workers(spark: SparkSession) -> None:
+    """Let tasks import this package even where it is not installed, and keep their batches small.
+
+    Spark's own limit is 64 MB a batch, of which an executor and each of its workers hold several
+    copies. It is lowered for the session, unless the session has set one itself.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+    if spark.sparkContext not in _supplied:
+        _ship_code(spark)
+        _supplied.add(spark.sparkContext)
+
+
+def share[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
+    """Broadcast a model of bounded size. A worker keeps its copy, memo included, between tasks."""
+    prepare_workers(spark)
+    return spark.sparkContext.broadcast(model)
+
+
+def _ship_code(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         _add_sources(archive, resources.files("lendlens"), "lendlens")
     folder, name = Folder(spark, scratch_folder(spark)), f"lendlens-{uuid4().hex}.zip"
     folder.create(name, content.getvalue())
     spark.sparkContext.addPyFile(folder.path(name))
-    _supplied.add(spark.sparkContext)
-
-
-def share[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
-    """Broadcast a model of bounded size. A worker keeps its copy, memo included, between tasks."""
-    ship_code(spark)
-    return spark.sparkContext.broadcast(model)
 
 
 def _add_sources(archive: zipfile.ZipFile, package: Traversable, prefix: str) -> None:
