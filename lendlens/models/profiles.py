@@ -2,14 +2,17 @@
 
 Both models are regressions with one effect per label and a steady drift from year to year. The
 facts are first reduced to one weighted row per profile and year, which gives the same fit as the
-rows themselves, so the history is scanned once however many iterations the solver needs.
+rows themselves, so the history is scanned once however many iterations the solver needs. A label
+that the history lacks counts as average.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +25,6 @@ from lendlens.sources.warehouse import Facts, Warehouse
 SIZE_PROFILE = ("gender", "age_band", "sector_group", "scheme", "tenor_band")
 GENDER_PROFILE = ("scheme", "sector_group", "age_band", "financing_band")
 
-# The model learns an effect for this many labels. Rarer and unseen ones count as average.
-_MODEL_LABELS = 1024
 # A ridge penalty with the weight of this many rows, which keeps every effect finite.
 _PRIOR_ROWS = 1.0
 _WITHOUT_HISTORY = {"gaussian": 0.0, "binomial": 0.5}
@@ -93,17 +94,29 @@ def _learn(
         constant = least if rows else _WITHOUT_HISTORY[family]
         return lambda profiles: profiles.withColumn("prediction", F.lit(constant))
 
+    settings = {"weightCol": "weight", "regParam": _PRIOR_ROWS / rows, "standardization": False}
+    if family == "binomial":
+        training = _as_two_classes(training)
+        regression, prediction = LogisticRegression(**settings), vector_to_array("probability")[1]
+    else:
+        regression, prediction = LinearRegression(solver="l-bfgs", **settings), F.col("prediction")
+    labels_seen = training.select(F.explode("traits")).distinct().count()
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="effects", vocabSize=_MODEL_LABELS),
+        CountVectorizer(inputCol="traits", outputCol="effects", vocabSize=labels_seen),
         VectorAssembler(inputCols=["effects", "years_ago"], outputCol="features"),
-        GeneralizedLinearRegression(
-            family=family, weightCol="weight", regParam=_PRIOR_ROWS / rows, tol=1e-3
-        ),
+        regression,
     ]
     model = Pipeline(stages=stages).fit(training)
 
     def predict(profiles: DataFrame) -> DataFrame:
         described = profiles.withColumns({"traits": traits, "years_ago": F.lit(0)})
-        return model.transform(described).select(*profiles.columns, "prediction")
+        return model.transform(described).select(*profiles.columns, prediction.alias("prediction"))
 
     return predict
+
+
+def _as_two_classes(training: DataFrame) -> DataFrame:
+    """Each row, whose `label` is a share, as one of label 1 and one of 0 that divide its weight."""
+    ones = F.col("weight") * F.col("label")
+    classes = F.stack(F.lit(2), F.lit(1.0), ones, F.lit(0.0), F.col("weight") - ones)
+    return training.select("traits", "years_ago", classes.alias("label", "weight"))

@@ -1,9 +1,11 @@
 """Segments of districts that finance a similar mix of trades."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lendlens.functions.text import known
 from lendlens.operators.joins import join_groups
@@ -12,8 +14,6 @@ from lendlens.sources.scratch import materialize
 from lendlens.sources.warehouse import Warehouse
 from lendlens.tables import AREA
 
-# k-means looks at this many of the commonest sector groups. Distances are measured over all.
-_CLUSTERED_GROUPS = 64
 # k-means can settle in a poor local optimum, so the best of several starts is kept.
 _SEEDS = (1, 2, 3)
 
@@ -61,16 +61,29 @@ def _mixes(facts: DataFrame, min_rows: int) -> DataFrame:
 
 
 def _k_means(districts: DataFrame, segments: int) -> DataFrame:
-    weights = grouped_totals(districts.select(F.inline("mix")), ["sector_group"], ["fraction"])
-    commonest = weights.orderBy(F.desc("fraction"), "sector_group").take(_CLUSTERED_GROUPS)
-    axes, mix = F.lit(sorted(row.sector_group for row in commonest)), F.map_from_entries("mix")
-    fractions = F.transform(axes, lambda group: F.zeroifnull(F.try_element_at(mix, group)))
-    points = districts.withColumn("features", array_to_vector(fractions))
+    points = materialize(_with_features(districts))
     fits = [KMeans(k=segments, seed=seed, predictionCol="segment").fit(points) for seed in _SEEDS]
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*districts.columns, "segment")
 
 
+def _with_features(districts: DataFrame) -> DataFrame:
+    """Add each mix as a sparse vector that has an axis for every sector group."""
+    parts = districts.select(*AREA, F.inline("mix"))
+    axes = StringIndexer(inputCol="sector_group", outputCol="axis").fit(parts)
+    entries = F.sort_array(F.collect_list(F.struct("axis", "fraction")))
+    # MLlib has no function that makes a sparse vector, but reads one from its JSON form.
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(len(axes.labelsArray[0])).alias("size"),
+        entries["axis"].cast("array<int>").alias("indices"),
+        entries["fraction"].alias("values"),
+    )
+    features = F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))[0]
+    vectors = axes.transform(parts).groupBy(*AREA).agg(features.alias("features"))
+    return districts.join(vectors, list(AREA))
+
+
 def _fill_empty_segments(assigned: DataFrame, segments: int) -> DataFrame:
     """Give each segment that k-means left empty the mix that fits its own segment worst."""
     used = {row.segment for row in assigned.select("segment").distinct().collect()}

@@ -167,6 +167,34 @@ def test_a_few_distinct_mixes_get_a_segment_each(spark, mixes):
     assert_rows([row[3:] for row in rows], [(segment, 0.0) for segment in range(mixes)] * 2)
 
 
+def test_the_rarest_of_many_sector_groups_can_decide_the_segments(spark):
+    rows = [
+        fact(district=f"{kind}-{twin}", sector_group=group, borrowers=borrowers)
+        for kind in range(5)
+        for twin in range(20)
+        for group, borrowers in [
+            *((f"common {n}", 1000 + (n == twin)) for n in range(64)),
+            (f"rare {kind}", 900),
+        ]
+    ]
+    found = segment_districts(frame(spark, rows)).collect()
+    assert len({(row.district[0], row.segment) for row in found}) == 5
+    assert max(row.distance for row in found) < 1e-4
+
+
+def test_each_of_five_thousand_labels_keeps_its_own_effect(spark, warehouse_of):
+    def lending(year: int) -> list[dict]:
+        sides = [{"gender": "F", "disbursed": 100}, {"gender": "M", "disbursed": 10_000}]
+        return [fact(loan_year=year, sector_group=str(n), **sides[n % 2]) for n in range(5000)]
+
+    warehouse = warehouse_of(facts_history=lending(2022) * 20, facts_current=lending(2023))
+    sizes = loan_size_model(spark, warehouse.root.location).collect()
+    assert len(sizes) == 5000
+    assert max(abs(row.predicted_size - row.actual_size) for row in sizes) < 0.2
+    chances = gender_imputation(spark, warehouse.root.location).collect()
+    assert max(abs(row.p_female - row.female_rows) for row in chances) < 0.2
+
+
 def test_segments_that_k_means_leaves_empty_are_filled(spark, monkeypatch):
     monkeypatch.setattr(segments, "_k_means", lambda rows, _: rows.withColumn("segment", F.lit(1)))
     rows = segment_districts(districts_with_mixes(spark, 4), segments=3).collect()
