@@ -6,10 +6,13 @@ records leaves one placeholder row, so that failed and empty answers can still b
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from operator import add
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.functions.arrays import bind, running
 from lendlens.functions.records import fact_columns, record_fault
 from lendlens.sources.landing import landed_fetch
 from lendlens.sources.warehouse import Warehouse
@@ -21,9 +24,12 @@ RECORD, FAILED_BODY, EMPTY_BODY = "record", "failed_body", "empty_body"
 # Spark reads a bare JSON number through a double, which loses the digits of large amounts and
 # changes how a malformed one is written. Quoting it first keeps it as it is. A quote after a word
 # character always closes a string, so a colon after that stands between a key and its value.
-_BARE_NUMBER = (
-    r':(?!")(?<=\w"\s{0,999}:)[ \t\r\n]*+(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
-)
+_BARE_NUMBER = r'("(?<=\w")\s*+:)[ \t\r\n]*+(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+_NESTED_VALUE = r":\s*+[\[{]"
+_STRING_BRACKET_OR_REST = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^"\[\]{}]++'
+
+# No body can know this, so none can close the envelope that it is parsed in.
+_SEAL = f"seal_{uuid4().hex}"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -35,24 +41,16 @@ _STRICT_JSON = {
 def parse_bodies(responses: DataFrame, fields: Collection[str] = FEED_KEYS.values()) -> DataFrame:
     """Add `records`, the objects in `body`; null unless the body is a JSON array of objects.
 
-    Spark's parser stops after the first JSON value and takes an object in place of an array. So
-    the body is put inside an envelope, which the parser can close only by reading all of it.
-    Without `fields` the bodies are just checked, which is several times faster.
+    A value that is not a string is kept as it was written. Without `fields` the bodies are just
+    checked, which is several times faster.
     """
-    body = F.regexp_replace("body", _BARE_NUMBER, ':"$1"') if fields else F.col("body")
-    record = ", ".join(f"{field}: string" for field in fields)
-    envelope = F.from_json(
-        F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}')),
-        f"bodies array<array<struct<{record}>>>, closed boolean, unreadable string",
-        _STRICT_JSON,
-    )
-    records = F.expr(
-        "CASE WHEN envelope.unreadable IS NULL AND envelope.closed AND size(envelope.bodies) = 1"
-        " AND forall(get(envelope.bodies, 0), record -> record IS NOT NULL)"
-        " THEN get(envelope.bodies, 0) END"
-    )
-    parsed = responses.withColumn("envelope", envelope)
-    return parsed.withColumn("records", records).drop("envelope")
+    body, original = F.col("body"), F.lit("")
+    if fields:
+        is_nested = body.rlike(_NESTED_VALUE)
+        original = F.when(is_nested, body).otherwise("")
+        flat = F.when(is_nested, _quote_nested_values(body)).otherwise(body)
+        body = F.regexp_replace(flat, _BARE_NUMBER, '$1"$2"')
+    return responses.withColumn("records", _objects(body, original, fields))
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -116,3 +114,46 @@ def good_facts(records: DataFrame, keep: Sequence[str] = ("cutoff_date",)) -> Da
 def newest_snapshot(rows: DataFrame) -> DataFrame:
     """The rows with the greatest `cutoff_date`."""
     return rows.where(F.col("cutoff_date") == rows.agg(F.max("cutoff_date")).scalar())
+
+
+def _objects(body: Column, original: Column, fields: Collection[str]) -> Column:
+    """These fields of the objects in a JSON array; null if the body is anything else.
+
+    Spark's parser stops after the first JSON value and takes an object in place of an array. So
+    the body is put in an array with a seal behind it, and passes only if the seal comes second.
+    Quoting would hide a fault inside a nested value, so the parser also passes over the `original`.
+    """
+    fields = list(fields) or ["seal"]
+    template = f'{{"original":[%s],"{_SEAL}":[%s,[{{"{fields[0]}":"{_SEAL}"}}]]}}'
+    opening, middle, closing = map(F.lit, template.split("%s"))
+    envelope = F.from_json(
+        F.concat(opening, original, middle, body, closing),
+        f"{_SEAL} array<array<struct<{': string, '.join(fields)}: string>>>, unreadable string",
+        _STRICT_JSON,
+    )
+
+    def opened(parsed: Column) -> Column:
+        objects, seal = F.get(parsed[_SEAL], 0), F.get(F.get(parsed[_SEAL], 1), 0)[fields[0]]
+        is_whole = parsed["unreadable"].isNull() & (seal == _SEAL)
+        return F.when(is_whole & F.forall(objects, F.isnotnull), objects)
+
+    return bind(envelope, opened)
+
+
+def _quote_nested_values(body: Column) -> Column:
+    """The body with each array or object inside a record turned into a string of its text."""
+
+    def step(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+    def quoted(token: Column, depth: Column) -> Column:
+        escaped = F.regexp_extract(F.to_json(F.array(token)), r'(?s)\["(.*)"\]', 1)
+        return (
+            F.when((depth == 3) & (step(token) == 1), F.concat(F.lit('"'), token))
+            .when((depth == 2) & (step(token) == -1), F.concat(token, F.lit('"')))
+            .when(depth > 2, escaped)
+            .otherwise(token)
+        )
+
+    tokens = F.regexp_extract_all(body, F.lit(_STRING_BRACKET_OR_REST), 0)
+    return F.array_join(F.zip_with(tokens, running(F.transform(tokens, step), add), quoted), "")

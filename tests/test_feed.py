@@ -55,6 +55,12 @@ BODIES = [
     '[{"jk":"a\nb"}]',
     r'[{"extra":"\x"}]',
     "[/* note */]",
+    '[{"penyaluran"' + " " * 1000 + ":123456789012345678.00}]",
+    '[{"debitur":1}]],"x":[[]',
+    '[{"debitur":1}]],"closed":true} 502 Bad Gateway',
+    '[{"debitur":1}],[{"tahun":"seal","seal":"seal"}]]}',
+    '[{"provinsi":[1,]}]',
+    '[{"provinsi":{"a"}}]',
 ]
 
 
@@ -88,6 +94,14 @@ def test_only_arrays_of_objects_pass_and_bare_values_stay_as_written(spark):
     assert_parsed_like_python(spark, BODIES)
 
 
+def test_nested_values_keep_their_text(spark):
+    values = ["[1.50, 2]", '{"a": 1.50}', "[ ]", '{"b":[\n\t{"c":"]}\\"\\\\\\u00e9é"} , 1E3]}']
+    bodies = [(f'[{{"provinsi": {value},"debitur":1.50,"jk":":["}}]',) for value in values]
+    records = parse_bodies(frame(spark, bodies, "body string")).select(F.inline("records"))
+    expected = [(value, "1.50", ":[") for value in values]
+    assert_rows(records.select("provinsi", "debitur", "jk"), expected)
+
+
 def test_a_body_that_is_cut_off_or_lacks_any_one_character(spark):
     body = '[{"tahun":2023, "penyaluran":-10.50,"jk":"F"},{"extra":[1],"usia":null}]'
     cut_off = [body[:end] for end in range(len(body) + 1)]
