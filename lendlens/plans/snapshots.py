@@ -120,20 +120,13 @@ def next_cell_versions(versions: DataFrame, snapshot: DataFrame, day: date) -> D
     )
 
 
-def latest_cells(known: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """One row per cell: the last date on which it was seen, and its sums on that date.
+def latest_cells(snapshots: DataFrame) -> DataFrame:
+    """Each cell with its sums in the newest snapshot that has it.
 
-    `known` is an earlier result, and `snapshots` are further rows of any dates.
+    Earlier results may be among the rows, which gives the same as the rows that they came from.
     """
-    sums = pooled([snapshot_cells(snapshots), packed(known, CELL, "cell")])
-    same_day = _timeline().rangeBetween(Window.currentRow, Window.currentRow)
-    rows = sums.withColumn("cell_hash", F.xxhash64("cell")).select(
-        "cell",
-        "cutoff_date",
-        F.sum("borrowers").over(same_day).alias("borrowers"),
-        F.sum("disbursed").over(same_day).cast(AMOUNT_TOTAL).alias("disbursed"),
-        F.lead("cutoff_date").over(_timeline()).isNull().alias("is_last"),
-    )
+    sums = snapshot_cells(snapshots).withColumn("cell_hash", F.xxhash64("cell"))
+    rows = sums.withColumn("is_last", F.lead("cutoff_date").over(_timeline()).isNull())
     return rows.where("is_last").select("cell.*", "cutoff_date", *MEASURES)
 
 

@@ -34,6 +34,10 @@ class Folder:
         paths = (match.getPath().toString() for match in matches)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The contents of a small file."""
         stream = self._fs.open(self._resolve(name))

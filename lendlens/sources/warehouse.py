@@ -17,8 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
-from dataclasses import asdict, dataclass, field
-from hashlib import sha256
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -68,6 +67,15 @@ class Version:
             self.number + 1, columns.jsonValue(), kept + written, self.keeps_initial, hidden, tag
         )
 
+    def only(self, folders: Sequence[str]) -> Version:
+        """A part of this version, for reading some of its folders without listing the others."""
+        return Version(self.number, self.columns, list(folders))
+
+    def folders_of(self, partitions: Collection) -> list[str]:
+        """The folders that jobs have written for these partition values, oldest first."""
+        wanted = set(map(_partition_name, partitions))
+        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+
 
 def table_scan(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read Parquet files with a declared schema, so that no footer is opened to infer one."""
@@ -171,21 +179,31 @@ class Warehouse:
         self._publish(table, after.extended(rows.schema, self.write_load(table, rows), set(), tag))
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, emptied: Collection = (), *, tag: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        emptied: Collection = (),
+        *,
+        after: Version | None = None,
+        tag: str | None = None,
     ) -> None:
         """Replace the partitions that occur in `rows` or in `emptied`, and rewrite no other."""
-        after = self.version(table)
+        after = after or self.version(table)
         rows = _conformed(rows, table, after)
         written = self.write_load(table, rows)
-        replaced = {_NULL_PARTITION if value is None else str(value) for value in emptied}
-        replaced.update(map(_partition_of, written))
+        replaced = {*map(_partition_name, emptied), *map(_partition_of, written)}
         self._publish(table, after.extended(rows.schema, written, replaced, tag))
 
+    def rewrite(self, table: Table, after: Version, folders: Sequence[str], change: Change) -> None:
+        """Put `change(their rows)` in the place of some folders of the latest version, `after`."""
+        written = self.write_load(table, change(self.read(table, after.only(folders))))
+        kept = [folder for folder in after.folders if folder not in folders]
+        self._publish(table, replace(after, number=after.number + 1, folders=kept + written))
+
     def derived(self, table: Table, source: Table, derive: Change) -> DataFrame:
-        """`derive(source)`, stored as `table` and made anew only when `source` has other files."""
-        rows = self.read(source)
-        files = "\n".join([*sorted(rows.inputFiles()), str(stored_bytes(rows))])
-        tag = f"{source.name} {sha256(files.encode()).hexdigest()}"
+        """`derive(source)`, stored as `table` and made anew only when `source` has changed."""
+        numbers, rows = self._version_numbers(source), self.read(source)
+        tag = f"{source.name} version {numbers} of {stored_bytes(rows)} bytes"
         if self.version(table).tag != tag:
             self.replace(table, derive(rows), tag=tag)
         return self.read(table)
@@ -193,7 +211,8 @@ class Warehouse:
     def write_load(self, table: Table, rows: DataFrame) -> list[str]:
         """Write `rows` where no reader looks yet, and name the folders that hold them."""
         load = f"{table.name}/load=x{uuid4().hex}"
-        rows.write.parquet(self.root.path(load), partitionBy=table.partition_by)
+        levels = [table.partition_by, *table.subfolders] if table.partition_by else None
+        rows.write.parquet(self.root.path(load), partitionBy=levels)
         return self.root.glob(f"{load}/{table.partition_by}=*") if table.partition_by else [load]
 
     def unused_loads(self) -> list[str]:
@@ -204,6 +223,10 @@ class Warehouse:
         used = {"/".join(folder.split("/")[:2]) for folder in folders}
         return [self.root.path(load) for load in loads if load not in used]
 
+    def _version_numbers(self, table: Table) -> list[int]:
+        inherited = self.parent._version_numbers(table) if self.parent else []
+        return [*inherited, self.version(table).number]
+
     def _columns(self, table: Table, version: Version) -> StructType:
         if not version.number and table.schema is None:
             raise LookupError(f"no job has written {table.name} in {self.root.location}")
@@ -239,6 +262,10 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _partition_name(value: object) -> str:
+    return _NULL_PARTITION if value is None else str(value)
+
+
 def _conformed(rows: DataFrame, table: Table, version: Version) -> DataFrame:
     """`rows` with the columns of the files that they will be read together with."""
     columns = StructType.fromJson(version.columns) if version.number else table.schema

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lendlens.functions.records import fact_columns, record_fault
-from lendlens.operators.joins import partitions_shared_with
 from lendlens.operators.merge import upsert
 from lendlens.operators.totals import pooled
 from lendlens.plans.feed import EMPTY_BODY, FAILED_BODY, decode_responses, is_record, parse_bodies
+from lendlens.plans.snapshots import snapshot_dates
 from lendlens.sources.landing import FETCH
+from lendlens.sources.scratch import cached
 from lendlens.sources.warehouse import Warehouse, no_rows, table_scan
+from lendlens.streaming.compaction import compact
 from lendlens.streaming.runner import for_each_batch, progress_folder, replay
 from lendlens.tables import FEED_KEYS, FEED_RESPONSES, Table
 
@@ -74,23 +76,26 @@ def drop_resent_bodies(warehouse: Warehouse, responses: DataFrame) -> DataStream
     """Store each body of a fetch once, so that a retry of the source counts no borrower twice.
 
     The stored digests are the job's memory, so a copy is known however late it comes, and only the
-    dates in the batch are looked up. Copies within a batch are reduced to one id before any
-    shuffle; `dropDuplicates` would send them all, with their bodies, to one task.
+    few folders of the batch's own dates are opened. Copies within a batch are reduced to one id
+    before any shuffle; `dropDuplicates` would send them all, with their bodies, to one task.
     """
     identity = [*FETCH, "body_sha256"]
     digest = {"body_sha256": F.sha2("body", 256), "body_bytes": F.octet_length("body").cast("long")}
 
     def write(batch: DataFrame, tag: str) -> None:
-        arrived = batch.where(F.col("body").isNotNull()).withColumns(digest)
-        stored = warehouse.read_or_empty(UNIQUE_RESPONSES, like=arrived)
-        seen = partitions_shared_with(stored, arrived, "cutoff_date")
-        copies = pooled([arrived, seen.select(identity)], fill_missing=True)
-        firsts = copies.groupBy(identity).agg(
-            F.min("response_id").alias("response_id"),
-            F.every(F.isnotnull("response_id")).alias("is_new"),
-        )
-        passed = arrived.join(firsts.where("is_new"), "response_id", "left_semi")
-        warehouse.append(UNIQUE_RESPONSES, passed, tag=tag)
+        with cached(batch.where(F.col("body").isNotNull()).withColumns(digest)) as arrived:
+            days, version = snapshot_dates(arrived), warehouse.version(UNIQUE_RESPONSES)
+            copies = [arrived]
+            if folders := version.folders_of(days):
+                seen = warehouse.read(UNIQUE_RESPONSES, version.only(folders))
+                copies.append(seen.select(identity))
+            firsts = pooled(copies, fill_missing=True).groupBy(identity).agg(
+                F.min("response_id").alias("response_id"),
+                F.every(F.isnotnull("response_id")).alias("is_new"),
+            )
+            passed = arrived.join(firsts.where("is_new"), "response_id", "left_semi")
+            warehouse.append(UNIQUE_RESPONSES, passed, tag=tag)
+        compact(warehouse, UNIQUE_RESPONSES, lambda rows: rows.hint("rebalance"), days)
 
     return for_each_batch(warehouse, UNIQUE_RESPONSES.name, responses, write)
 

@@ -1,7 +1,7 @@
 """Streaming jobs that follow cells and intermediaries from snapshot to snapshot.
 
-Their state grows with the data and never expires, so it lives in partitioned tables rather than in
-Spark's state store. A batch rewrites only the partitions it touches.
+Their state grows with the data and never expires, so it lives in tables rather than in Spark's
+state store.
 """
 
 from collections.abc import Collection
@@ -13,38 +13,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lendlens.functions.text import or_blank
-from lendlens.operators.joins import partitions_shared_with
 from lendlens.operators.totals import grouped_totals, pooled
 from lendlens.plans.feed import good_facts
 from lendlens.plans.snapshots import latest_cells, snapshot_dates
 from lendlens.sources.scratch import cached
 from lendlens.sources.warehouse import Warehouse
+from lendlens.streaming.compaction import compact
 from lendlens.streaming.runner import for_each_batch, replay
-from lendlens.tables import CELL, FEED_RECORDS, MEASURES, Table
+from lendlens.tables import FEED_RECORDS, Table
 
-LATEST_CELLS = Table("latest_cells", partition_by="loan_year")
+LATEST_CELLS = Table("latest_cells")
 LINKAGE_SNAPSHOTS = Table("linkage_snapshots", partition_by="cutoff_date")
 RESTATEMENT_ALERTS = Table("restatement_alerts", partition_by="cutoff_date")
 
 
 def track_cells(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
-    """Keep each cell's sums from the newest snapshot that has it, whenever its records arrive."""
+    """Keep each cell's sums from the newest snapshot that has it, whenever its records arrive.
+
+    A batch upserts by appending its own sums, so it costs what it holds. They are merged with the
+    earlier ones when the table is read or compacted.
+    """
 
     def write(batch: DataFrame, tag: str) -> None:
-        if warehouse.version(LATEST_CELLS).tag == tag:
-            return
-        stored = warehouse.read_or_empty(LATEST_CELLS, like=batch)
-        known = partitions_shared_with(stored, batch, "loan_year")
-        warehouse.replace_partitions(LATEST_CELLS, latest_cells(known, batch), tag=tag)
+        if warehouse.version(LATEST_CELLS).tag != tag:
+            warehouse.append(LATEST_CELLS, latest_cells(batch), tag=tag)
+        compact(warehouse, LATEST_CELLS, latest_cells)
 
     return for_each_batch(warehouse, LATEST_CELLS.name, good_facts(records), write)
 
 
 def tracked_cells(warehouse: Warehouse) -> DataFrame:
     """The cells that `track_cells` has stored; those the newest snapshot lacks are `withdrawn`."""
-    cells = warehouse.read(LATEST_CELLS)
-    withdrawn = F.col("cutoff_date") < cells.agg(F.max("cutoff_date")).scalar()
-    return cells.select(*CELL, "cutoff_date", *MEASURES, withdrawn.alias("withdrawn"))
+    stored = warehouse.read(LATEST_CELLS)
+    withdrawn = F.col("cutoff_date") < stored.agg(F.max("cutoff_date")).scalar()
+    return latest_cells(stored).withColumn("withdrawn", withdrawn)
 
 
 def watch_restatements(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:

@@ -18,11 +18,15 @@ AMOUNT_TOTAL = T.DecimalType(30, 2)
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. One without a declared schema is made by a job and starts out absent."""
+    """A stored table. One without a declared schema is made by a job and starts out absent.
+
+    A partition is what a job can replace by itself; `subfolders` only divide its files further.
+    """
 
     name: str
     schema: T.StructType | None = None
     partition_by: str | None = None
+    subfolders: tuple[str, ...] = ()
 
 
 def _schema(**columns: T.DataType) -> T.StructType:
@@ -137,15 +141,13 @@ CHARTS = Table(
 )
 JOB_FLAGS = Table("job_flags", _schema(job_name=TEXT, status=TEXT))
 
+SERVING_TABLES = (TARGETS, SUMMARY, PROVINCE_MAP, CHARTS)
 DECLARED_TABLES = (
     *FACT_TABLES,
     FEED_RESPONSES,
     FEED_RECORDS,
     OUTSTANDING,
     COORDINATES,
-    TARGETS,
-    SUMMARY,
-    PROVINCE_MAP,
-    CHARTS,
+    *SERVING_TABLES,
     JOB_FLAGS,
 )
