@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendlens.functions.arithmetic import amount_sum, ratio
 from lendlens.functions.dates import has_calendar_month
 from lendlens.functions.text import heaviest, known
-from lendlens.operators.joins import broadcast_if_small, partitions_shared_with
+from lendlens.operators.joins import broadcast_if_small, months_shared_with
 from lendlens.operators.labels import label_counts
 from lendlens.operators.totals import packed, pooled, side_by_side
 from lendlens.sources.scratch import materialize
@@ -23,10 +23,7 @@ def measure_overlap(facts: Facts) -> DataFrame:
     A row that is in one table m times and in the other n times is shared min(m, n) times. Only the
     history of months that are also current is shuffled.
     """
-    months = broadcast_if_small(materialize(facts.current.select(*MONTH).distinct()))
-    history = partitions_shared_with(facts.history, months, "loan_year")
-    same_month = [history[name].eqNullSafe(months[name]) for name in MONTH]
-    tables = facts._replace(history=history.join(months, same_month, "left_semi"))
+    tables = facts._replace(history=months_shared_with(*facts))
     sides = {
         side: packed(table, FACT_COLUMNS, "fact").withColumn("rows", F.lit(1))
         for side, table in tables._asdict().items()
@@ -98,14 +95,15 @@ def find_hierarchy_conflicts(facts: DataFrame) -> DataFrame:
 def find_unit_errors(facts: DataFrame, factor: int = 100) -> DataFrame:
     """The rows whose loan per borrower is over `factor` times the usual one in their band.
 
-    `usual_loan` is the band's geometric mean, which a few such rows hardly move.
+    `usual_loan` is the band's geometric mean, which a few such rows hardly move. The rows whose
+    band is null or `''` are a band of their own.
     """
     positive = (F.col("borrowers") > 0) & (F.col("disbursed") > 0)
-    lent = facts.where(positive & known("financing_band"))
+    lent = facts.where(positive).withColumn("band", F.coalesce("financing_band", F.lit("")))
     loan = ratio("disbursed", "borrowers")
-    bands = lent.groupBy("financing_band").agg(F.exp(F.avg(F.log(loan))).alias("usual_loan"))
+    bands = lent.groupBy("band").agg(F.exp(F.avg(F.log(loan))).alias("usual_loan"))
     return (
-        lent.join(broadcast_if_small(materialize(bands)), "financing_band")
+        lent.join(broadcast_if_small(materialize(bands)), "band")
         .select(*facts.columns, "usual_loan", (loan / F.col("usual_loan")).alias("times_usual"))
         .where(F.col("times_usual") > factor)
     )

@@ -86,10 +86,11 @@ FROM pairings QUALIFY count(*) OVER (PARTITION BY hierarchy, child) > 1
 """
 
 UNIT_ERROR_AUDIT = f"""
-SELECT *, exp(avg(ln(disbursed::DOUBLE / borrowers)) OVER (PARTITION BY financing_band))
+SELECT *,
+    exp(avg(ln(disbursed::DOUBLE / borrowers)) OVER (PARTITION BY coalesce(financing_band, '')))
         AS usual_loan,
     disbursed::DOUBLE / borrowers / usual_loan AS times_usual
-FROM {ALL_FACTS} WHERE borrowers > 0 AND disbursed > 0 AND financing_band <> ''
+FROM {ALL_FACTS} WHERE borrowers > 0 AND disbursed > 0
 QUALIFY times_usual > 100
 """
 

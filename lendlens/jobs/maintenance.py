@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlens.jobs.daily import remember_history
 from lendlens.operators.labels import relabel, spelling_corrections
 from lendlens.operators.totals import counted_totals, grouped_totals, packed, pooled, side_by_side
 from lendlens.period import RUN_YEAR
@@ -40,6 +41,7 @@ def archive_year(warehouse: Warehouse, year: int) -> bool:
     closed = F.col("loan_year").eqNullSafe(year)
     if current.where(closed).isEmpty():
         return False
+    remember_history(warehouse)
     warehouse.replace_partitions(FACTS_HISTORY, current.where(closed))
     warehouse.replace(FACTS_CURRENT, current.where(~closed), after=version)
     return True
@@ -81,6 +83,7 @@ def standardize_labels(warehouse: Warehouse) -> None:
     """
     warehouse.replace(LABEL_CORRECTIONS, spelling_corrections(warehouse.all_facts(), LABELS))
     corrected = relabel(warehouse.read(LABEL_CORRECTIONS))
+    remember_history(warehouse)
     for table in FACT_TABLES:
         warehouse.update(table, corrected)
 

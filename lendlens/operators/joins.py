@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.sources.files import stored_bytes
+from lendlens.sources.scratch import materialize
+from lendlens.tables import MONTH
 
 BROADCAST_FILE_BYTES = 8 * 2**20
 
@@ -41,3 +43,10 @@ def partitions_shared_with(table: DataFrame, other: DataFrame, column: str) -> D
     """
     values = other.select(column).distinct().agg(F.collect_list(column)).scalar()
     return table.where(F.array_contains(values, F.col(column)) | F.isnull(column))
+
+
+def months_shared_with(facts: DataFrame, other: DataFrame) -> DataFrame:
+    """The fact rows of the months, null ones included, that occur in `other`."""
+    months = broadcast_if_small(materialize(other.select(*MONTH).distinct()))
+    years = partitions_shared_with(facts, months, "loan_year")
+    return years.join(months, [years[name].eqNullSafe(months[name]) for name in MONTH], "left_semi")

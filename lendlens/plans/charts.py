@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.functions.text import or_blank
+from lendlens.operators.joins import months_shared_with
 from lendlens.operators.labels import totals_per_label
 from lendlens.operators.merge import insert_missing, update_matched, upsert
 from lendlens.operators.scopes import in_every_scope, year_scope
@@ -148,8 +149,12 @@ def stored_dimension_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlap_free_charts(spark: SparkSession, data_dir: str, year: int = RUN_YEAR) -> DataFrame:
     """The all-years charts with nothing counted twice and no subtotal dropped.
 
-    The current facts restate all of `year`, so the history's older state of it is left out.
+    If the current facts hold `year`, they restate all of it and the history's older state is left
+    out. In other years, a row that one table has m times and the other n times counts max(m, n).
     """
     history, current = Warehouse(spark, data_dir).facts()
-    closed = history.where(~F.col("loan_year").eqNullSafe(year))
-    return charts_for_scope([closed, current], ALL_YEARS, merge="all")
+    in_year = F.col("loan_year").eqNullSafe(year)
+    restated, late = current.where(in_year), current.where(~in_year)
+    closed = history if restated.isEmpty() else history.where(~in_year)
+    only_current = late.exceptAll(months_shared_with(history, late))
+    return charts_for_scope([closed, restated, only_current], ALL_YEARS, merge="all")

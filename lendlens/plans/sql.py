@@ -27,8 +27,11 @@ STORED_DIMENSION_CHARTS = (
 
 OVERLAP_FREE_CHARTS = f"""
 WITH facts AS (
-    SELECT * REPLACE ('both' AS table_name) FROM {sided()} f
-    WHERE f.table_name = 'facts_current' OR loan_year IS DISTINCT FROM 2023)
+    SELECT 'both' AS table_name, * FROM (
+        FROM facts_current UNION ALL (
+            FROM facts_history WHERE loan_year IS DISTINCT FROM 2023
+                OR NOT EXISTS (FROM facts_current WHERE loan_year = 2023)
+            EXCEPT ALL FROM facts_current)))
 SELECT chart_type, label, 'all' AS scope, borrowers, disbursed, share_pct
 FROM {with_shares(sliced("facts"), "chart_type", label="label")}
 """

@@ -11,7 +11,7 @@ from lendlens.jobs.maintenance import (
 )
 from lendlens.operators.labels import relabel, spelling_corrections
 from lendlens.operators.totals import counted_totals
-from lendlens.plans.charts import charts_for_every_scope
+from lendlens.plans.charts import charts_for_every_scope, overlap_free_charts
 from lendlens.sources.scratch import materialize
 from lendlens.sources.warehouse import Warehouse
 from lendlens.tables import FACTS_CURRENT, FACTS_HISTORY, MONTH
@@ -81,3 +81,18 @@ def test_corrections_too_large_to_broadcast_give_the_same_table(spark):
     corrected = relabel(corrections, broadcast_bytes=0)(facts)
     assert_rows(corrected.groupBy("linkage").agg(F.count("*")), [("a b", 3), ("c", 1), (None, 1)])
     assert_rows(corrected, relabel(corrections)(facts))
+
+
+def test_overlap_free_charts_count_shared_rows_once_before_and_after_a_year_end(warehouse_of):
+    shared = [fact(loan_year=2032, borrowers=1000), fact(loan_year=None, borrowers=10_000)]
+    warehouse = warehouse_of(
+        facts_history=[fact(borrowers=7), fact(loan_year=2022), *shared, shared[0]],
+        facts_current=[fact(borrowers=20), fact(loan_year=2022, borrowers=300), *shared, shared[1]],
+    )
+
+    def borrowers() -> int:
+        return overlap_free_charts(warehouse.spark, warehouse.root.location).first().borrowers
+
+    assert borrowers() == 22_321
+    archive_year(warehouse, 2023)
+    assert borrowers() == 22_321
