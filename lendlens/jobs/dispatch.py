@@ -62,6 +62,13 @@ def dispatch(warehouse: Warehouse, job_name: str, scope: Scope, run_time: dateti
     return Handled(RAN, result)
 
 
+def busy_jobs(warehouse: Warehouse, job_names: Sequence[str]) -> list[str]:
+    """Those of the jobs that have a flag and would be refused as busy."""
+    flags = warehouse.read(JOB_FLAGS).where(F.col("job_name").isin(*job_names)).collect()
+    idle = {flag.job_name for flag in flags if flag.status == IDLE}
+    return sorted({flag.job_name for flag in flags} - idle)
+
+
 def reset_flags(warehouse: Warehouse) -> None:
     """Mark every job idle. Use it only when none is running."""
     _release(warehouse, F.lit(True))

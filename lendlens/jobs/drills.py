@@ -7,6 +7,8 @@ own storage before it is needed. Run the drills on a sandbox.
 from contextlib import suppress
 from datetime import date, datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ class Outage(RuntimeError):
 
 
 class FailingWarehouse(Warehouse):
-    """The same tables, but a write of `failing` dies with about half of its rows on disk."""
+    """The same tables, but in a write of `failing` the last task fails on its last row."""
 
     def __init__(self, warehouse: Warehouse, failing: Table):
         super().__init__(warehouse.spark, warehouse.root.location, warehouse.parent)
@@ -33,8 +35,17 @@ class FailingWarehouse(Warehouse):
     def write_load(self, table: Table, rows: DataFrame) -> list[str]:
         if table != self._failing:
             return super().write_load(table, rows)
-        super().write_load(table, rows.sample(fraction=0.5, seed=0))
-        raise Outage(f"stopped while writing {table.name}")
+        message, number = f"stopped while writing {table.name}", F.monotonically_increasing_id()
+        # Sorted as the writer wants them, so that the rows before the last do reach its files.
+        rows = rows.sortWithinPartitions(table.partition_by or rows.columns[0])
+        last = rows.select(number.alias("number")).agg(F.max("number")).first()[0]
+        try:
+            super().write_load(table, rows.where(F.assert_true(number != last, message).isNull()))
+        except (PySparkException, Py4JJavaError) as error:
+            if message not in str(error):
+                raise
+            raise Outage(message) from error
+        raise Outage(f"{message}, which had no row to fail on")
 
 
 def ingest_drill(warehouse: Warehouse, run_date: date) -> DataFrame:

@@ -1,15 +1,15 @@
 """The ingest: replace the current facts with a snapshot, but never with a broken one."""
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lendlens.functions.records import record_fault
-from lendlens.operators.totals import pooled
+from lendlens.jobs.daily import remember_history
+from lendlens.operators.totals import counted_totals, pooled
 from lendlens.period import RUN_DATE
 from lendlens.plans.feed import (
     decode_responses,
@@ -22,8 +22,8 @@ from lendlens.plans.feed import (
 )
 from lendlens.plans.snapshots import merge_cells
 from lendlens.sources.landing import FETCH, land_responses, landed_responses
-from lendlens.sources.warehouse import Warehouse, no_rows
-from lendlens.tables import FACTS_CURRENT, FEED_RECORDS, FEED_RESPONSES, Table
+from lendlens.sources.warehouse import Warehouse
+from lendlens.tables import FACTS_CURRENT, FACTS_HISTORY, FEED_RECORDS, FEED_RESPONSES, MONTH, Table
 
 log = logging.getLogger(__name__)
 
@@ -82,29 +82,50 @@ def ingest_snapshot(warehouse: Warehouse, run_date: date, allow_empty: bool = Fa
     return load_snapshot(warehouse, snapshot_read(warehouse, run_date), allow_empty)
 
 
+def fetch_verdicts(responses: DataFrame) -> dict[tuple[date, int], Verdict]:
+    """The verdict on each fetch, oldest first, from one pass over them all. Refusals are logged."""
+    counts = snapshot_validate(decode_responses(responses), FETCH).collect()
+    verdicts = {(day, year): verdict_on(*found) for day, year, *found in sorted(counts)}
+    for (day, year), verdict in verdicts.items():
+        if verdict.outcome != LOADED:
+            log.warning("fetch of %s on %s refused: %s", year, day, verdict)
+    return verdicts
+
+
 def ingest_backlog(warehouse: Warehouse) -> DataFrame:
     """Try every landed fetch, oldest first; a refusal does not hold up the later ones.
 
-    All fetches are validated in one pass, which leaves a row of counts for each. Returns each
-    fetch's verdict with the size of the stored table after it.
+    Returns each fetch's verdict with the size of the stored table after it.
     """
-    counts = snapshot_validate(decode_responses(landed_responses(warehouse)), FETCH)
-    report = [no_rows(warehouse.spark, StructType.fromDDL(_BACKLOG_REPORT))]
-    for cutoff_date, request_year, *found in sorted(counts.collect()):
-        verdict = verdict_on(*found)
+
+    def table_size() -> Row:
+        return warehouse.read(FACTS_CURRENT).agg(F.count("*"), F.sum("borrowers")).first()
+
+    report, size = [], table_size()
+    for fetch, verdict in fetch_verdicts(landed_responses(warehouse)).items():
         if verdict.outcome == LOADED:
-            snapshot_replace(warehouse, snapshot_read(warehouse, cutoff_date, request_year))
-        else:
-            log.warning("fetch of %s on %s refused: %s", request_year, cutoff_date, verdict)
-        entry = {"cutoff_date": cutoff_date, "request_year": request_year, **asdict(verdict)}
-        report.append(
-            warehouse.read(FACTS_CURRENT).agg(
-                *(F.lit(value).alias(name) for name, value in entry.items()),
-                F.count("*").alias("table_rows"),
-                F.sum("borrowers").alias("table_borrowers"),
-            )
-        )
-    return pooled(report)
+            snapshot_replace(warehouse, snapshot_read(warehouse, *fetch))
+            size = table_size()
+        report.append((*fetch, *astuple(verdict), *size))
+    return warehouse.spark.createDataFrame(report, _BACKLOG_REPORT).coalesce(1)
+
+
+def reload_closed_years(warehouse: Warehouse, run_date: date) -> None:
+    """Correct the history: each earlier year's newest sound fetch replaces that year.
+
+    A fetch's records of other years are ignored, and a year without such records stays as it is.
+    All years change in one step, and no other year is rewritten.
+    """
+    closed = landed_responses(warehouse).where(F.col("request_year") < run_date.year)
+    verdicts = fetch_verdicts(closed).items()
+    newest = {year: day for (day, year), verdict in verdicts if verdict.outcome == LOADED}
+    years = [
+        good_facts(snapshot_read(warehouse, day, year), keep=()).where(F.col("loan_year") == year)
+        for year, day in newest.items()
+    ]
+    if years:
+        remember_history(warehouse)
+        warehouse.replace_partitions(FACTS_HISTORY, pooled(years))
 
 
 def archive_fetch(warehouse: Warehouse, run_date: date) -> None:
@@ -114,13 +135,15 @@ def archive_fetch(warehouse: Warehouse, run_date: date) -> None:
     warehouse.replace_partitions(FEED_RECORDS, records.withColumn("record_id", record_id))
 
 
-def load_with_quarantine(warehouse: Warehouse, cutoff_date: date | None = None) -> bool:
+def load_with_quarantine(
+    warehouse: Warehouse, cutoff_date: date | None = None, allow_empty: bool = False
+) -> bool:
     """Load an archived snapshot, by default the newest, even though some of its records are bad.
 
     The bad ones go to the quarantine with their raw fields and a reason, in place of whatever an
     earlier run left there for that date. The good ones become the current facts and keep their
     `record_id`, so every record can be traced to one of the two tables. Without any good record the
-    current facts stay as they are, and the result is false.
+    current facts stay as they are and the result is false, unless `allow_empty` is set.
     """
     archive = warehouse.read(FEED_RECORDS)
     cutoff_date = cutoff_date or archive.agg(F.max("cutoff_date")).first()[0]
@@ -128,7 +151,7 @@ def load_with_quarantine(warehouse: Warehouse, cutoff_date: date | None = None)
     bad = records.withColumn("reason", record_fault()).where(F.col("reason").isNotNull())
     warehouse.replace_partitions(QUARANTINE, bad, [cutoff_date])
     good = good_facts(records, keep=["record_id"])
-    if good.isEmpty():
+    if not allow_empty and good.isEmpty():
         log.warning("no good record on %s, the current facts stay as they are", cutoff_date)
         return False
     warehouse.replace(FACTS_CURRENT, good)
@@ -165,16 +188,25 @@ def snapshot_ingest_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_backlog(sandbox_with_landing(spark, data_dir))
 
 
+def history_year_reload(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Correct closed years from the source, replacing each by its newest sound fetch.
+
+    A trial run in a sandbox; returns rows and sums per month of the history afterwards.
+    """
+    warehouse = sandbox_with_landing(spark, data_dir)
+    reload_closed_years(warehouse, run_date)
+    return counted_totals(warehouse.read(FACTS_HISTORY), MONTH)
+
+
 def feed_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest snapshot's good records and set the bad ones aside, rather than refuse it.
 
     A trial run in a sandbox; returns each record as a fact, or with the reason it is bad.
     """
     warehouse = Warehouse(spark, data_dir).sandbox()
-    loaded = load_with_quarantine(warehouse)
-    facts = warehouse.read(FACTS_CURRENT) if loaded else no_rows(spark, FACTS_CURRENT.schema)
+    load_with_quarantine(warehouse, allow_empty=True)
     set_aside = warehouse.read(QUARANTINE).select("record_id", "reason")
-    return pooled([set_aside, facts], fill_missing=True)
+    return pooled([set_aside, warehouse.read(FACTS_CURRENT)], fill_missing=True)
 
 
 def snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:

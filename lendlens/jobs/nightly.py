@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.jobs.charts import run_charts
+from lendlens.jobs.dispatch import busy_jobs
 from lendlens.jobs.headline import run_headline
-from lendlens.jobs.ingest import load_snapshot
+from lendlens.jobs.ingest import LOADED, load_snapshot
 from lendlens.operators.totals import grouped_totals
 from lendlens.period import ALL_YEARS, LAST_MONTH_END
 from lendlens.plans.charts import LIVE_CHARTS
@@ -20,37 +21,34 @@ from lendlens.tables import CHARTS, FACTS_CURRENT, FACTS_HISTORY, Table
 log = logging.getLogger(__name__)
 
 HISTORY_ROLLUP = Table("history_rollup")
+CURRENT_ROLLUP = Table("current_rollup")
+STEPS = ("ingest", "headline", "charts")
+
+FeedReader = Callable[[Warehouse, date], DataFrame]
+
+
+class JobRunning(RuntimeError):
+    """The chain was not started, because one of its jobs holds its busy flag."""
 
 
 def run_nightly(
-    warehouse: Warehouse,
-    run_date: date,
-    read_feed: Callable[[Warehouse, date], DataFrame] = archived_snapshot,
+    warehouse: Warehouse, run_date: date, read_feed: FeedReader = archived_snapshot
 ) -> dict[str, object]:
     """Load the run date's snapshot, then refresh headline figures and charts.
 
+    Raises `JobRunning` if one of those jobs is busy. The chain sets no flags itself, since they
+    would block its restart. Instead each finished step leaves a marker, and a restart for the same
+    date picks up where it stopped.
+
     A refused snapshot does not stop the chain: the dashboard is refreshed from the facts it has.
-    Each finished step leaves a marker, so a restart for the same date picks up where it stopped.
-    The markers take the place of the busy flags, which would block that restart.
+    But the ingest is then tried again on every restart, and once it loads, so are the refreshes.
     Pass `snapshot_read` as `read_feed` to load from the landing zone instead of the archive.
 
     Returns the result of each step that ran, by its name.
     """
-    run_time = datetime.combine(run_date, datetime.now().time())
-    steps = {
-        "ingest": lambda: load_snapshot(warehouse, read_feed(warehouse, run_date)),
-        "headline": lambda: run_headline(warehouse, ALL_YEARS, run_time, _facts(warehouse)),
-        "charts": lambda: run_charts(warehouse, ALL_YEARS, facts=_facts(warehouse)),
-    }
-    results = {}
-    for name, step in steps.items():
-        marker = f"_nightly/{run_date}/{name}.done"
-        if warehouse.root.exists(marker):
-            log.info("%s has already finished for %s", name, run_date)
-            continue
-        results[name] = step()
-        warehouse.root.create(marker)
-    return results
+    if busy := busy_jobs(warehouse, STEPS):
+        raise JobRunning(f"busy: {', '.join(busy)}")
+    return _run_chain(warehouse, run_date, read_feed)
 
 
 def nightly_refresh(
@@ -61,15 +59,39 @@ def nightly_refresh(
     A trial run in a sandbox; returns the stored charts afterwards.
     """
     warehouse = Warehouse(spark, data_dir).sandbox()
-    run_nightly(warehouse, run_date)
+    _run_chain(warehouse, run_date, archived_snapshot)
     return warehouse.read(CHARTS)
 
 
-def _facts(warehouse: Warehouse) -> Facts:
-    """The facts, with stored sums standing in for the history.
+def _run_chain(warehouse: Warehouse, run_date: date, read_feed: FeedReader) -> dict[str, object]:
+    def marker(outcome: str, step: str) -> str:
+        return f"_nightly/{run_date}/{outcome}/{step}.done"
+
+    results, outcome = {}, LOADED
+    if not warehouse.root.exists(marker(LOADED, "ingest")):
+        results["ingest"] = verdict = load_snapshot(warehouse, read_feed(warehouse, run_date))
+        outcome = verdict.outcome
+        if outcome == LOADED:
+            warehouse.root.create(marker(LOADED, "ingest"))
+
+    run_time = datetime.combine(run_date, datetime.now().time())
+    refreshes = {"headline": partial(run_headline, run_time=run_time), "charts": run_charts}
+    for name, refresh in refreshes.items():
+        if warehouse.root.exists(marker(outcome, name)):
+            log.info("%s has already finished for %s", name, run_date)
+            continue
+        results[name] = refresh(warehouse, ALL_YEARS, facts=_rolled_up_facts(warehouse))
+        warehouse.root.create(marker(outcome, name))
+    return results
+
+
+def _rolled_up_facts(warehouse: Warehouse) -> Facts:
+    """Stored sums that stand in for the facts, so that a table is scanned once after each change.
 
     The history is by far the larger table and rarely changes, so most nights need not scan it.
     """
-    shown = ["loan_year", "province", *LIVE_CHARTS]
-    history = warehouse.derived(HISTORY_ROLLUP, FACTS_HISTORY, partial(grouped_totals, keys=shown))
-    return Facts(history, warehouse.read(FACTS_CURRENT))
+    roll_up = partial(grouped_totals, keys=["loan_year", "province", *LIVE_CHARTS])
+    return Facts(
+        warehouse.derived(HISTORY_ROLLUP, FACTS_HISTORY, roll_up),
+        warehouse.derived(CURRENT_ROLLUP, FACTS_CURRENT, roll_up),
+    )

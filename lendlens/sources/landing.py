@@ -2,7 +2,7 @@
 
 A *fetch* is all answers to one request, that is, to one year and one cut-off date. Together they
 should carry a full snapshot of that year. Each fetch has its own folder, so loading one never
-lists or opens the files of another.
+lists or opens the files of another. A delivery is published in one step, so no job sees half of it.
 """
 
 from datetime import date
@@ -10,58 +10,62 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.operators.joins import partitions_shared_with
 from lendlens.sources.warehouse import Warehouse, no_rows
-from lendlens.tables import FEED_RESPONSES
+from lendlens.tables import FEED_RESPONSES, Table
 
 FETCH = ("cutoff_date", "request_year")
 
-_LANDING = "landing"
+LANDING = Table("landing", partition_by="cutoff_date", subfolders=("request_year",))
 
 
-class EmptyAnswer(ValueError):
-    """A saved answer has no content, so its fetch is incomplete."""
+class FaultyDelivery(ValueError):
+    """Saved answers that cannot be filed as a fetch."""
 
 
-def response_files(spark: SparkSession, location: str, cutoff_date: date) -> DataFrame:
-    """Saved answers, one whole body per file, as the responses for a date and its year.
+def response_files(
+    spark: SparkSession, location: str, cutoff_date: date, year: int | None = None
+) -> DataFrame:
+    """Saved answers, one whole body per file, as the fetch of a date and, by default, its year.
 
-    A response is identified by its date and its path. Spark passes over a file of zero bytes, which
-    would make a failed fetch look sound, so such a file raises `EmptyAnswer`.
+    A response is identified by its date and its file's name, whatever folder it is delivered in.
+    Two files of one name raise `FaultyDelivery`. So does a file of zero bytes, because Spark passes
+    over it, which would make a failed fetch look sound.
     """
     files, day = spark.read.format("binaryFile").load(location), F.lit(cutoff_date)
-    if files.count() != len(files.inputFiles()):
-        raise EmptyAnswer(f"{location} holds a file of zero bytes")
+    name = F.substring_index("path", "/", -1)
+    read, names = files.agg(F.count("*"), F.count_distinct(name)).first()
+    if read != len(files._jdf.inputFiles()):
+        raise FaultyDelivery(f"{location} holds a file of zero bytes")
+    if read != names:
+        raise FaultyDelivery(f"{location} holds several files of one name")
     return files.select(
-        F.xxhash64(day, "path").alias("response_id"),
+        F.xxhash64(day, name).alias("response_id"),
         day.alias("cutoff_date"),
-        F.year(day).alias("request_year"),
+        F.lit(year or cutoff_date.year).alias("request_year"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.col("content").cast("string").alias("body"),
     )
 
 
 def land_responses(warehouse: Warehouse, responses: DataFrame) -> None:
-    """File the responses that are not there yet, so that a repeated delivery doubles nothing."""
-    landed = partitions_shared_with(landed_responses(warehouse), responses, "cutoff_date")
-    responses.join(landed, "response_id", "left_anti").write.parquet(
-        warehouse.root.path(_LANDING), mode="append", partitionBy=["request_year", "cutoff_date"]
-    )
+    """File responses. One that has landed before is replaced, so a new attempt doubles nothing."""
+    version = warehouse.version(LANDING)
+    if version.folders:
+        days = [row.cutoff_date for row in responses.select("cutoff_date").distinct().collect()]
+        landed = warehouse.read(LANDING, version.only(version.folders_of(days)))
+        responses = responses.unionByName(landed.join(responses, "response_id", "left_anti"))
+    warehouse.replace_partitions(LANDING, responses, after=version)
 
 
 def landed_responses(warehouse: Warehouse) -> DataFrame:
     """The responses of every fetch."""
-    return _read(warehouse, _LANDING)
+    return warehouse.read_or_empty(LANDING, like=no_rows(warehouse.spark, FEED_RESPONSES.schema))
 
 
 def landed_fetch(warehouse: Warehouse, cutoff_date: date, request_year: int) -> DataFrame:
     """The responses of one fetch; none if it never arrived."""
-    return _read(warehouse, f"{_LANDING}/request_year={request_year}/cutoff_date={cutoff_date}")
-
-
-def _read(warehouse: Warehouse, folder: str) -> DataFrame:
-    schema = FEED_RESPONSES.schema
-    if not warehouse.root.exists(folder):
-        return no_rows(warehouse.spark, schema)
-    reader = warehouse.spark.read.schema(schema).option("basePath", warehouse.root.path(_LANDING))
-    return reader.parquet(warehouse.root.path(folder)).select(*schema.names)
+    version = warehouse.version(LANDING)
+    for folder in version.folders_of([cutoff_date]):
+        if warehouse.root.exists(fetch := f"{folder}/request_year={request_year}"):
+            return warehouse.read(LANDING, version.only([fetch]))
+    return no_rows(warehouse.spark, FEED_RESPONSES.schema)

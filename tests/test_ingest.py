@@ -2,16 +2,29 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from lendlens.jobs.drills import FailingWarehouse, Outage
-from lendlens.jobs.ingest import QUARANTINE, ingest_snapshot, load_with_quarantine, merge_snapshot
+from lendlens.jobs.ingest import (
+    QUARANTINE,
+    ingest_snapshot,
+    load_with_quarantine,
+    merge_snapshot,
+    reload_closed_years,
+)
 from lendlens.period import LAST_MONTH_END, RUN_DATE
 from lendlens.plans.feed import snapshot_read
-from lendlens.sources.landing import land_responses, landed_responses, response_files
+from lendlens.sources.landing import (
+    LANDING,
+    FaultyDelivery,
+    land_responses,
+    landed_responses,
+    response_files,
+)
 from lendlens.sources.warehouse import Warehouse
-from lendlens.tables import FACTS_CURRENT, FEED_RECORDS, FEED_RESPONSES
+from lendlens.tables import FACTS_CURRENT, FACTS_HISTORY, FEED_RECORDS, FEED_RESPONSES
 from tests.builders import fact, fields, frame, record, response
 from tests.compare import assert_rows
 
@@ -71,7 +84,7 @@ def test_an_empty_snapshot_is_loaded_only_on_request(landed):
 def test_only_the_files_of_the_run_date_are_read(landed):
     warehouse = landed(response([]), response([], LAST_MONTH_END), response([], request_year=2022))
     files = snapshot_read(warehouse, RUN_DATE).inputFiles()
-    assert files and all("/request_year=2023/cutoff_date=2023-05-05/" in name for name in files)
+    assert files and all("/cutoff_date=2023-05-05/request_year=2023/" in name for name in files)
 
 
 def test_saved_answers_land_once_however_often_they_are_delivered(spark, warehouse_of, tmp_path):
@@ -83,12 +96,64 @@ def test_saved_answers_land_once_however_often_they_are_delivered(spark, warehou
     assert ingest_snapshot(warehouse, day).records == 2
 
 
+def test_a_delivery_from_a_second_folder_replaces_the_first(spark, warehouse_of, tmp_path):
+    warehouse, sound = warehouse_of(), json.dumps([fields(borrowers=7)])
+    for attempt, body in enumerate(["service down", sound, sound]):
+        folder = tmp_path / str(attempt)
+        folder.mkdir()
+        (folder / "part.json").write_text(body)
+        land_responses(warehouse, response_files(spark, str(folder), RUN_DATE))
+    assert ingest_snapshot(warehouse, RUN_DATE).outcome == "loaded"
+    assert_rows(warehouse.read(FACTS_CURRENT).select("borrowers"), [(7,)])
+    with pytest.raises(FaultyDelivery, match="one name"):
+        response_files(spark, f"{tmp_path}/*", RUN_DATE)
+
+
+def test_a_fetch_whose_landing_stopped_is_refused(spark, warehouse_of, monkeypatch):
+    def stop(*arguments):
+        raise Outage
+
+    warehouse = warehouse_of(facts_current=OLD)
+    responses = frame(spark, [response([fields()]) for _ in range(20)], FEED_RESPONSES.schema)
+    with pytest.raises(Outage):
+        land_responses(FailingWarehouse(warehouse, LANDING), responses)
+    with pytest.raises(Outage), monkeypatch.context() as patch:
+        patch.setattr(warehouse, "_publish", stop)
+        land_responses(warehouse, responses.limit(10))
+    assert ingest_snapshot(warehouse, RUN_DATE).outcome == "empty"
+    land_responses(warehouse, responses)
+    assert ingest_snapshot(warehouse, RUN_DATE).records == 20
+
+
+def test_a_closed_year_takes_its_newest_sound_fetch_and_only_its_own_records(spark, landed, caplog):
+    def fetch(day: int, year: int, *records: dict) -> dict:
+        return response([fields(**each) for each in records], date(2023, 5, day), request_year=year)
+
+    warehouse = landed(
+        fetch(1, 2022, {"loan_year": 2022, "borrowers": 10}),
+        fetch(2, 2022, {"loan_year": 2022, "borrowers": 20}, {"loan_year": 2020}),
+        fetch(3, 2022, {"loan_year": 2022, "borrowers": "n/a"}),
+        fetch(3, 2021, {"loan_year": 2020}),
+        fetch(3, 2023, {"borrowers": 30}),
+    )
+    years = [2020, 2021, 2022, 2022, 2023, None]
+    warehouse.replace(FACTS_HISTORY, frame(spark, [fact(loan_year=year) for year in years]))
+    with pytest.raises(Outage):
+        reload_closed_years(FailingWarehouse(warehouse, FACTS_HISTORY), RUN_DATE)
+    assert warehouse.read(FACTS_HISTORY).count() == 6 and "bad_records" in caplog.text
+    for _ in range(2):
+        reload_closed_years(warehouse, RUN_DATE)
+        history = warehouse.read(FACTS_HISTORY).select("loan_year", "borrowers")
+        assert_rows(history, [(2020, 1), (2021, 1), (2022, 20), (2023, 1), (None, 1)])
+
+
 def test_rows_of_a_stopped_load_stay_out_of_the_table(spark, landed):
     warehouse = landed(response([fields(borrowers=n) for n in range(40)]))
-    with pytest.raises(Outage):
+    with pytest.raises(Outage) as outage:
         ingest_snapshot(FailingWarehouse(warehouse, FACTS_CURRENT), RUN_DATE)
     (leftovers,) = warehouse.unused_loads()
-    assert 0 < spark.read.parquet(leftovers).count() < 40
+    assert "stopped while writing" in str(outage.value.__cause__)
+    assert not Path(leftovers, "_SUCCESS").exists()
     assert_rows(warehouse.read(FACTS_CURRENT), frame(spark, OLD))
 
     restarted = Warehouse(spark, warehouse.root.location)
@@ -108,11 +173,13 @@ def test_the_quarantine_keeps_raw_fields_and_earlier_dates_and_doubles_nothing(s
     )
 
 
-def test_a_snapshot_without_a_good_record_does_not_wipe_the_facts(spark, warehouse_of):
+def test_a_snapshot_without_a_good_record_wipes_the_facts_only_on_request(spark, warehouse_of):
     warehouse = warehouse_of(feed_records=[record(borrowers="n/a")], facts_current=OLD)
     assert not load_with_quarantine(warehouse)
     assert warehouse.read(QUARANTINE).count() == 1
     assert_rows(warehouse.facts().current, frame(spark, OLD))
+    assert load_with_quarantine(warehouse, allow_empty=True)
+    assert_rows(warehouse.facts().current, [])
 
 
 def test_merging_a_snapshot_again_changes_no_figure(warehouse_of):

@@ -142,6 +142,23 @@ def test_from_a_saved_answer_to_the_dashboard_on_the_command_line(warehouse, cli
     assert_rows(warehouse.read(FEED_RECORDS).select("cutoff_date", "debitur"), [(RUN_DATE, "7")])
 
 
+def test_a_refused_night_fails_again_until_a_sound_fetch_has_landed(warehouse, cli, tmp_path):
+    assert [cli("nightly", "--run-date", RUN_DATE) for _ in range(2)] == [1, 1]
+    assert warehouse.read(CHARTS).first().borrowers == 502
+    (tmp_path / "answer.json").write_text(json.dumps([fields(borrowers=7)]))
+    assert cli("land", tmp_path, "--run-date", RUN_DATE) == 0
+    assert cli("nightly", "--run-date", RUN_DATE) == 0
+    assert warehouse.read(SUMMARY).first().total_borrowers == 9
+    assert warehouse.read(CHARTS).first().borrowers == 9
+
+
+def test_the_night_does_not_start_beside_a_running_job(warehouse, cli, monkeypatch, capsys):
+    monkeypatch.setitem(JOBS, "headline", lambda *request: cli("nightly", "--from-archive"))
+    assert dispatch(warehouse, "headline", "all", RUN_TIME).result == 1
+    assert "refused: busy: headline" in capsys.readouterr().out
+    assert warehouse.version(CHARTS).number == 0
+
+
 def test_a_fetch_with_an_empty_file_is_not_landed(warehouse, cli, tmp_path):
     (tmp_path / "first.json").write_text(json.dumps([fields()]))
     (tmp_path / "second.json").touch()
