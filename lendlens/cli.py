@@ -8,15 +8,15 @@ from datetime import date, datetime
 from functools import partial
 
 from lendlens.catalog import ready_made_queries
-from lendlens.jobs import charts, daily, database, ingest, maintenance
+from lendlens.jobs import charts, daily, database, ingest, maintenance, release
 from lendlens.jobs.dispatch import JOBS, RAN, dispatch, reset_flags
-from lendlens.jobs.nightly import run_nightly
+from lendlens.jobs.nightly import JobRunning, run_nightly
 from lendlens.period import ALL_YEARS, parse_scope
 from lendlens.plans.feed import archived_snapshot, snapshot_read
 from lendlens.reports.borrowers import store_filter_cube
 from lendlens.session import build_session
 from lendlens.sources.database import DatabaseTable
-from lendlens.sources.landing import EmptyAnswer, land_responses, response_files
+from lendlens.sources.landing import FaultyDelivery, land_responses, response_files
 from lendlens.sources.warehouse import Warehouse, table_scan
 from lendlens.streaming import dashboard, responses, snapshots
 from lendlens.streaming.runner import catch_up, read_inbox
@@ -38,9 +38,11 @@ PLAIN_COMMANDS = {
     "standardize-labels": maintenance.standardize_labels,
     "store-cell-versions": daily.store_cell_versions,
     "store-filter-cube": store_filter_cube,
+    "publish-release": release.publish_release,
 }
 DATED_COMMANDS = {
     "archive-fetch": ingest.archive_fetch,
+    "reload-closed-years": ingest.reload_closed_years,
     "advance-cell-versions": daily.advance_cell_versions,
 }
 DATABASE_COMMANDS = {"export-facts": database.export_facts, "import-facts": database.import_facts}
@@ -79,7 +81,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("lendlens").setLevel(logging.INFO)
     try:
         options.handler(Warehouse(build_session(options.master), options.warehouse), options)
-    except (Refused, EmptyAnswer) as reason:
+    except (Refused, FaultyDelivery, JobRunning) as reason:
         print(f"refused: {reason}")
         return 1
     return 0
@@ -144,7 +146,19 @@ def _call(job: Callable, warehouse: Warehouse, options: Namespace) -> None:
 
 def _land(warehouse: Warehouse, options: Namespace) -> None:
     """File saved answers of the source service, one body per file, as the fetch of a date."""
-    land_responses(warehouse, response_files(warehouse.spark, options.files, options.run_date))
+    answers = response_files(warehouse.spark, options.files, options.run_date, options.year)
+    land_responses(warehouse, answers)
+
+
+def _publish_dashboard(warehouse: Warehouse, options: Namespace) -> None:
+    """Refresh the targets, summary, map and charts in the dashboard's database."""
+    database.publish_dashboard(warehouse, options.url, options.scope, options.run_time)
+
+
+def _import_table(warehouse: Warehouse, options: Namespace) -> None:
+    """Replace a table, such as the history or the balances, with that of a database."""
+    source = DatabaseTable(options.url, options.source or options.table)
+    database.import_table(warehouse, TABLES[options.table], source, options.slice_by)
 
 
 def _archive_year(warehouse: Warehouse, options: Namespace) -> None:
@@ -206,6 +220,7 @@ def _parser() -> ArgumentParser:
     nightly.add_argument("--from-archive", action="store_true", help="load from feed_records")
     land = command("land", _land)
     land.add_argument("files", help="a file, folder or glob")
+    land.add_argument("--year", type=int, help="the year requested, if not the run date's")
     dated = [
         *(command(name, partial(_call, job), job) for name, job in DATED_COMMANDS.items()),
         command("load-with-quarantine", _load_with_quarantine),
@@ -231,6 +246,15 @@ def _parser() -> ArgumentParser:
     replace.add_argument("table", choices=TABLES)
     replace.add_argument("files")
 
+    publish = command("publish-dashboard", _publish_dashboard)
+    publish.add_argument("url", help="the JDBC address")
+    publish.add_argument("scope", type=parse_scope)
+    publish.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
+    pull = command("import-table", _import_table)
+    pull.add_argument("url", help="the JDBC address")
+    pull.add_argument("table", choices=TABLES)
+    pull.add_argument("--source", help="the table's name in the database, if it differs")
+    pull.add_argument("--slice-by", help="a number column by which to read in parallel")
     for name, job in DATABASE_COMMANDS.items():
         sub = command(name, partial(_call, job), job)
         sub.add_argument("url", help="the JDBC address")

@@ -52,6 +52,19 @@ SELECT cutoff_date, request_year, failed_bodies, records, bad_records, outcome,
 FROM states
 """
 
+HISTORY_YEAR_RELOAD = f"""
+WITH newest AS (
+    SELECT request_year, max(cutoff_date) AS cutoff_date FROM {FETCHES}
+    WHERE request_year < 2023 AND failed_bodies = 0 AND bad_records = 0 AND records > 0
+    GROUP BY ALL),
+reloaded AS (
+    SELECT {FACT_COLUMNS} FROM {DECODED_RECORDS} SEMI JOIN newest USING (cutoff_date, request_year)
+    WHERE loan_year = request_year)
+SELECT loan_year, loan_month, count(*) AS row_count, {SUMS}
+FROM (FROM reloaded UNION ALL SELECT h.* FROM facts_history h ANTI JOIN reloaded USING (loan_year))
+GROUP BY ALL
+"""
+
 _NEWEST = "cutoff_date = (SELECT max(cutoff_date) FROM feed_records)"
 
 FEED_QUARANTINE_LOAD = f"""
@@ -204,3 +217,20 @@ FROM (SELECT chart_type, label, count(*) AS n, {SUMS} FROM {sliced(ALL_FACTS, LA
 WHERE {folded("label")} <> ''
 QUALIFY raw_label <> standard_label
 """
+
+OPEN_DATA_RELEASE = f"""
+WITH labels AS (
+    SELECT loan_year, coalesce(province, '') AS province, coalesce(district, '') AS district,
+        chart_type, coalesce(label, '') AS label, {SUMS}
+    FROM {sliced(ALL_FACTS)} f WHERE f.borrowers > 0 AND loan_year IS NOT NULL GROUP BY ALL),
+judged AS (
+    SELECT *, CASE WHEN borrowers < 10 THEN 'small'
+        WHEN row_number() OVER w = 2 AND lag(borrowers) OVER w < 10 THEN 'cover'
+        ELSE 'shown' END AS status
+    FROM labels
+    WINDOW w AS (PARTITION BY loan_year, province, district, chart_type ORDER BY borrowers, label))
+SELECT loan_year, province, district, chart_type, label, status,
+    if(status = 'shown', borrowers, NULL) AS borrowers,
+    if(status = 'shown', disbursed, NULL) AS disbursed
+FROM judged
+"""
