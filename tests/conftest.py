@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lendlens import Warehouse, build_session
 from tests.awkward import awkward_tables
@@ -59,3 +59,9 @@ def empty_data(tmp_path_factory) -> str:
 def warehouse_of(spark, tmp_path_factory) -> Callable[..., Warehouse]:
     """Makes a warehouse from rows given by table name; the other tables are empty."""
     return lambda **rows: Warehouse(spark, write_tables(tmp_path_factory.mktemp("tables"), **rows))
+
+
+@pytest.fixture
+def query_on(spark, warehouse_of) -> Callable[..., DataFrame]:
+    """Runs a ready-made query on rows given by table name; the other tables are empty."""
+    return lambda query, **rows: query(spark, warehouse_of(**rows).root.location)
