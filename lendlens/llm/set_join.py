@@ -23,8 +23,8 @@ from lendlens.sources.scratch import materialize
 _QUOTA_GROWTH = 16
 # A signature's sets are paired in cells of about this many on either side.
 _CELL_SIDE = 512
-# Pairs are verified in tiles, which hold two blocks of fewer than 2**19 tokens or 2**10 sets.
-_BLOCK_TOKEN_BITS, _BLOCK_SET_BITS = 19, 10
+# Pairs are verified in tiles, which hold two blocks of fewer than 2**19 tokens or 2**8 sets.
+_BLOCK_TOKEN_BITS, _BLOCK_SET_BITS = 19, 8
 _SIGNATURES = pa.list_(pa.struct([("signature", pa.int64()), ("cap", pa.int64())]))
 _SIDE = ("node", "size", "group")
 _PAIR = ("node_a", "node_b", "group_a", "group_b")
