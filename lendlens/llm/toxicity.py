@@ -22,7 +22,6 @@ from lendlens.llm.corpus import whole_text
 from lendlens.llm.transducers import Arc
 from lendlens.llm.workers import share
 from lendlens.operators.joins import broadcast_if_small
-from lendlens.session import shuffle_partitions
 from lendlens.sources.scratch import materialize
 
 THRESHOLD = 0.5
@@ -119,9 +118,7 @@ def fit_toxicity(
     examples = materialize(
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(sample), "doc_id")
-        .withColumn("example", F.xxhash64("text"))
-        .repartition(shuffle_partitions(docs.sparkSession), "example")
-        .groupBy("example", "text")
+        .groupBy(F.xxhash64("text").alias("example"), "text")
         .agg(F.max("toxic").alias("toxic"))
     )
     model = ToxicityModel(words, _learn_stems(examples, min_examples, min_precision))
