@@ -15,10 +15,17 @@ from lendlens.operators.joins import months_shared_with
 from lendlens.operators.labels import totals_per_label
 from lendlens.operators.merge import insert_missing, update_matched, upsert
 from lendlens.operators.scopes import in_every_scope, year_scope
-from lendlens.operators.totals import TABLE_NO, Merge, grouped_totals, merged_shares, numbered
+from lendlens.operators.totals import (
+    TABLE_NO,
+    Merge,
+    grouped_totals,
+    merged_shares,
+    numbered,
+    pooled,
+)
 from lendlens.period import ALL_YEARS, RUN_YEAR, Scope, parse_scope
 from lendlens.sources.warehouse import Warehouse
-from lendlens.tables import CHARTS, MEASURES
+from lendlens.tables import CHARTS, FACT_COLUMNS, MEASURES
 
 LIVE_CHARTS = ("gender", "age_band", "tenor_band", "contract_type", "scheme")
 ALL_CHARTS = (*LIVE_CHARTS, "financing_band")
@@ -156,5 +163,12 @@ def overlap_free_charts(spark: SparkSession, data_dir: str, year: int = RUN_YEAR
     in_year = F.col("loan_year").eqNullSafe(year)
     restated, late = current.where(in_year), current.where(~in_year)
     closed = history if restated.isEmpty() else history.where(~in_year)
-    only_current = late.exceptAll(months_shared_with(history, late))
+    only_current = _beyond(late, months_shared_with(history, late))
     return charts_for_scope([closed, restated, only_current], ALL_YEARS, merge="all")
+
+
+def _beyond(facts: DataFrame, others: DataFrame) -> DataFrame:
+    """Each row that `facts` has more often than `others`, with the sums of its surplus copies."""
+    signed = [rows.withColumn("copies", F.lit(sign)) for rows, sign in ((facts, 1), (others, -1))]
+    surplus = grouped_totals(pooled(signed), FACT_COLUMNS, ["copies"]).where(F.col("copies") > 0)
+    return surplus.withColumns({name: F.col(name) * F.col("copies") for name in MEASURES})
