@@ -8,16 +8,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from lendlens.tables import DECLARED_TABLES
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for table in DECLARED_TABLES:
-        connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
