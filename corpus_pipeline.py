@@ -11,7 +11,7 @@ from lendlens.llm.corpus import read_table
 from lendlens.llm.jaccard import drop_near_duplicates
 from lendlens.llm.pii import mask_pii
 from lendlens.llm.quality import keep_good_quality
-from lendlens.llm.queries import packing_manifest, toxicity_model
+from lendlens.llm.queries import toxicity_model, training_pieces
 from lendlens.llm.toxicity import keep_non_toxic
 from lendlens.sources.scratch import materialize
 
@@ -38,8 +38,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row, with its sequence. A null or empty text is one end token."""
-    return packing_manifest(docs)
+    """Every row's pieces, with their ids and sequences. A null or empty text is one end token."""
+    return training_pieces(docs)
 
 
 STAGES = [

@@ -65,13 +65,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens: where each piece goes."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The pieces of `pack_documents`, with a CRC-32 of their ids in place of the ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of `pack_documents` by the production vocabulary, with a CRC-32 of their ids."""
     pieces = pack_documents(docs, tokenizer_file(WORD_VOCABULARY))
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    origin, checksum = ("doc_id", "piece", "start", "length"), F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*origin, checksum, "sequence_id", "offset", "ids")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,14 @@ import math
 import re
 import zlib
 
-import duckdb
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from lendlens.llm import queries, sql
 from lendlens.llm.corpus import read_table, tokenizer_file
-from tests.compare import assert_rows
-from tests.llm.corpora import ODD_TEXTS, SCHEMAS, document_rows, write_corpus
+from tests.compare import assert_rows, duck
+from tests.llm.corpora import ODD_TEXTS, document_rows, write_corpus
 
 LEADING_COLUMNS = {
     queries.bpe_round_trip: "doc_id bigint, n_tokens bigint, ids_sha256 string, "
@@ -56,9 +55,7 @@ def corpus(request, sample_data, tmp_path_factory) -> str:
     ],
 )
 def test_query_matches_its_sql(spark, corpus, query, statement):
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{corpus}/{name}.parquet").create_view(name)
+    connection = duck(corpus)
     expected = connection.sql(statement)
     assert_rows(query(spark, corpus).select(expected.columns), expected.fetchall())
 
