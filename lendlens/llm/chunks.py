@@ -9,13 +9,14 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from lendlens.llm import arrays
 from lendlens.llm.arrays import Parts, byte_table
 
-MEMO_BYTES = 96 * 2**20
-_ENTRY_OVERHEAD_BYTES = 130
+MEMO_BYTES = 24 * 2**20
 
+_NOTHING_KNOWN = pa.record_batch([[], []], pa.schema({"chunk": pa.string(), "packed": pa.binary()}))
 _WHITE_SPACE = string.whitespace.encode()
 # The first bytes of the UTF-8 forms of all other Unicode white space.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -55,26 +56,29 @@ class Chunker:
 class Memo:
     """Remembers the numbers, packed as bytes of `dtype`, that `encode` gives for each chunk.
 
-    It starts afresh when it holds `MEMO_BYTES`, which costs time and changes no result.
+    It is two Arrow arrays, which take a quarter of the memory of a dictionary. It starts afresh
+    when they hold `MEMO_BYTES`, which costs time and changes no result.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], dtype: np.dtype | str):
         self._encode, self._dtype = encode, np.dtype(dtype)
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
+        self._known = _NOTHING_KNOWN
 
     def expand(self, chunks: Parts) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all chunks in the order of the texts, and their bounds chunk by chunk."""
-        packed = pa.array(self._look_up(arrays.python_values(chunks.distinct)), pa.large_binary())
-        data, bounds = arrays.raw_bytes(packed.take(chunks.index))
+        packed = self._look_up(chunks.distinct.cast(pa.string()))
+        data, bounds = arrays.raw_bytes(packed.cast(pa.large_binary()).take(chunks.index))
         return data.view(self._dtype), bounds // self._dtype.itemsize
 
-    def _look_up(self, chunks: list[str]) -> list[bytes]:
-        if self._bytes > MEMO_BYTES:
-            self._known, self._bytes = {}, 0
-        found = list(map(self._known.get, chunks))
-        missing = [place for place, packed in enumerate(found) if packed is None]
-        for place, packed in zip(missing, self._encode([chunks[place] for place in missing])):
-            found[place] = self._known[chunks[place]] = packed
-            self._bytes += _ENTRY_OVERHEAD_BYTES + len(chunks[place]) + len(packed)
-        return found
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        known = self._known if self._known.nbytes <= MEMO_BYTES else _NOTHING_KNOWN
+        # The memo probes the chunks, so that the hash table is built on the smaller side.
+        wanted = pc.index_in(known["chunk"], value_set=chunks)
+        rows = np.full(len(chunks), -1)
+        rows[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid())
+        missing = np.flatnonzero(rows < 0)
+        rows[missing] = len(known) + np.arange(len(missing))
+        new = chunks.take(missing)
+        packed = list(self._encode(arrays.python_values(new)))
+        self._known = pa.concat_batches([known, pa.record_batch([new, packed], known.schema)])
+        return self._known["packed"].take(rows)
