@@ -88,15 +88,19 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
-def by_slices(compute: Callable[..., pa.Array], texts: pa.Array, *more: pa.Array) -> pa.Array:
+def by_slices(
+    compute: Callable[..., pa.Array], texts: pa.Array, *more: pa.Array, size: int = SLICE_BYTES
+) -> pa.Array:
     """`compute(texts, *more)`, a slice at a time so that memory does not follow the batch size."""
     columns = (texts, *more)
-    return pa.concat_arrays([compute(*(c[rows] for c in columns)) for rows in slices(texts)])
+    return pa.concat_arrays([compute(*(c[rows] for c in columns)) for rows in slices(texts, size)])
 
 
-def sliced_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def sliced_batches(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that are never empty and hold one slice of `column` each."""
-    return (batch[rows] for batch in batches if len(batch) for rows in slices(batch[column]))
+    return (batch[rows] for batch in batches if len(batch) for rows in slices(batch[column], size))
 
 
 def index_parts(parts: pa.Array, bounds: np.ndarray) -> Parts:

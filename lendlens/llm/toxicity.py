@@ -22,6 +22,7 @@ from lendlens.llm.corpus import whole_text
 from lendlens.llm.transducers import Arc
 from lendlens.llm.workers import share
 from lendlens.operators.joins import broadcast_if_small
+from lendlens.operators.totals import pooled
 from lendlens.sources.scratch import materialize
 
 THRESHOLD = 0.5
@@ -165,28 +166,26 @@ def _learn_stems(examples: DataFrame, min_examples: int, min_precision: float) -
     """
     lowered = F.replace(F.lower("text"), F.lit("’"), F.lit("'"))
     words = F.array_distinct(F.regexp_extract_all(lowered, F.lit(_WORD), 0))
-    word = F.concat("word", F.lit(" "))
-    starts = (F.when(F.length("word") > n, F.left("word", F.lit(n))) for n in STEM_LENGTHS)
-    stems = (
-        examples.select("example", "toxic", F.explode_outer(words).alias("word"))
-        .select("example", "toxic", F.explode(F.array(word, *starts)).alias("stem"))
-        .dropna()
-        .groupBy("stem", "example", "toxic")
+    stems = F.flatten(F.transform(words, _stems_of))
+    in_toxic = (
+        examples.where("toxic")
+        .select("example", F.explode_outer(stems).alias("stem"))
+        .groupBy("stem", "example")
         .count()
     )
-    toxic = F.col("toxic")
+    in_clean = examples.where("NOT toxic").select(F.explode_outer(F.array_distinct(stems)))
     # Whole numbers, so that equal evidence ties exactly in whatever order it is summed.
-    strength = F.sum(F.when(toxic, F.floor(100 * F.log2(F.col("count") + 1))).otherwise(-200))
+    strength = F.sum(F.coalesce(F.floor(100 * F.log2(F.col("count") + 1)), F.lit(-200)))
     candidates = materialize(
-        stems.groupBy("stem")
-        .agg(F.count_if(toxic).alias("toxic"), F.count("*").alias("n"), strength.alias("strength"))
-        .where((toxic >= min_examples) & (toxic >= min_precision * F.col("n")))
+        pooled([in_toxic, in_clean.toDF("stem")], fill_missing=True)
+        .groupBy("stem")
+        .agg(F.count("example").alias("toxic"), F.count("*").alias("n"), strength.alias("strength"))
+        .where(F.col("toxic") >= F.greatest(F.lit(min_examples), min_precision * F.col("n")))
         .select("stem", "strength")
     )
     best = F.max("strength").over(Window.partitionBy("example"))
     elected = (
-        stems.where(toxic)
-        .join(broadcast_if_small(candidates), "stem")
+        in_toxic.join(broadcast_if_small(candidates), "stem")
         .withColumn("best", best)
         .where(2 * F.col("strength") > F.col("best"))
         .groupBy("stem", "strength")
@@ -204,6 +203,11 @@ def _learn_stems(examples: DataFrame, min_examples: int, min_precision: float) -
     return frozenset(strengths) - needlessly_short
 
 
+def _stems_of(word: Column) -> Column:
+    starts = F.array(*(F.substring(word, 1, n) for n in STEM_LENGTHS))
+    return F.array_append(F.array_remove(starts, word), F.concat(word, F.lit(" ")))
+
+
 def _learn_rates(examples: DataFrame, model: ToxicityModel) -> dict[str, float]:
     """Fit each pattern's rate by expectation-maximisation, with its weight as one clause seen."""
     rows = examples.withColumn("found", _matches(examples.sparkSession, model))
