@@ -7,7 +7,7 @@ overlaps. Both are in text order, so the join is a merge inside the task and no
 A *layout* is an array of `(name, length)`: consecutive sections, measured in code points.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import Literal, get_args
 
@@ -29,9 +29,11 @@ LINES = r"[^\n]*+\n|[^\n]++"
 SENTENCES = r"(?!\z)(?:[^.!?\n]++|[.!?]++(?!\s))*+[.!?]*+\s*+"
 
 _COUNTS = (
-    "array<struct<section: int, name: string, start: long, end: long,"
-    " n_tokens: long, n_crossing: long, token_share: double>>"
+    "doc_id long, section int, name string, start long, end long,"
+    " n_tokens long, n_crossing long, token_share double"
 )
+# Every token takes several 64-bit offsets, so slices are smaller here than for ids.
+_SLICE_BYTES = arrays.SLICE_BYTES // 4
 
 
 def pattern_layout(pattern: str, name: str) -> Column:
@@ -76,32 +78,30 @@ def section_token_counts(
         raise ValueError(f"rule must be one of {get_args(Rule)}")
     tokenizer = share(docs.sparkSession, ChunkedTokenizer(tokenizer_file))
 
-    @F.arrow_udf(_COUNTS)
-    def count_tokens(texts: pa.Array, layouts: pa.Array) -> pa.Array:
-        return arrays.by_slices(partial(_attribute, tokenizer.value, rule), texts, layouts)
+    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.sliced_batches(batches, "text", _SLICE_BYTES):
+            yield _attribute(batch, tokenizer.value, rule)
 
-    counted = docs.select("doc_id", count_tokens(whole_text(), layout).alias("sections"))
-    return counted.select("doc_id", F.inline_outer("sections"))
+    columns = (F.col("doc_id").cast("long"), layout.alias("layout"), whole_text().alias("text"))
+    return docs.select(*columns).mapInArrow(count_tokens, _COUNTS)
 
 
 def _section(name: str, content: Column) -> Column:
     return F.struct(F.lit(name).alias("name"), F.length(content).alias("length"))
 
 
-def _attribute(
-    tokenizer: ChunkedTokenizer, rule: Rule, texts: pa.Array, layouts: pa.Array
-) -> pa.Array:
-    text_bounds = arrays.bounds_of(pc.utf8_length(texts).to_numpy())
-    names, edges, bounds = _tile(layouts, text_bounds)
-    origins = text_bounds[arrays.row_numbers(bounds)]
-    sections = arrays.struct_array(
-        section=arrays.places(bounds).astype(np.int32),
-        name=names,
-        start=edges[:-1] - origins,
-        end=edges[1:] - origins,
-        **_count_spans(*tokenizer.spans(texts), edges, rule),
-    )
-    return arrays.list_array(sections, bounds)
+def _attribute(docs: pa.RecordBatch, tokenizer: ChunkedTokenizer, rule: Rule) -> pa.RecordBatch:
+    text_bounds = arrays.bounds_of(pc.utf8_length(docs["text"]).to_numpy())
+    names, edges, bounds = _tile(docs["layout"], text_bounds)
+    row = arrays.row_numbers(bounds)
+    sections = {
+        "doc_id": docs["doc_id"].take(row),
+        "section": arrays.places(bounds).astype(np.int32),
+        "name": names,
+        "start": edges[:-1] - text_bounds[row],
+        "end": edges[1:] - text_bounds[row],
+    }
+    return pa.record_batch(sections | _count_spans(*tokenizer.spans(docs["text"]), edges, rule))
 
 
 def _tile(layouts: pa.Array, text_bounds: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
