@@ -4,18 +4,80 @@ Documents with the same set of shingles become one *class*, however many they ar
 provably have no partner are set aside, and `set_join` links the others.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.llm.corpus import join_back, text_hash
 from lendlens.llm.prefixes import PrefixScheme
-from lendlens.llm.set_join import similar_groups, size_class
+from lendlens.llm.set_join import similar_groups, similar_pairs, size_class
 from lendlens.llm.shingles import isolated_texts, set_summary, token_set
 from lendlens.llm.workers import prepare_workers
 from lendlens.operators.joins import broadcast_if_small, join_groups
 from lendlens.sources.scratch import materialize
 
 
+class JaccardJoin(NamedTuple):
+    """The whole join, without expanding copies into pairs. A class is named by its least `doc_id`.
+
+    `members` has, per row, `doc_id`, `n_shingles`, `class_id` and `n_links`, the number of other
+    rows that it links with. `links` has each pair of linked classes once: `class_a`, `class_b`
+    (the lesser first), the sizes of their `overlap` and `union`, and the ratio `jaccard`.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+def jaccard_join(
+    docs: DataFrame, width: int = 5, scheme: PrefixScheme = PrefixScheme()
+) -> JaccardJoin:
+    """Find all links between documents, as `near_duplicates` defines them, and how close each is.
+
+    Copies cost nothing, but n different texts that all resemble each other have n * (n - 1) / 2
+    links. To deduplicate, use `near_duplicates`, which needs only about n of those.
+
+    A text that is null or has no word is a class by itself, without links. A repeated row links
+    with its repeats. Rows that share or lack an id are classed by their own texts, so their classes
+    may share or lack a name too. Further columns are ignored, and an empty table gives no rows.
+    """
+    members, classes, sets = _classify(docs, width, scheme)
+    copies = members.groupBy("fingerprint").agg(F.count("*").alias("copies"))
+    classes = materialize(
+        classes.join(copies, "fingerprint").select(
+            "fingerprint", "node", "copies", F.col("first.doc_id").alias("class_id")
+        )
+    )
+    pairs = similar_pairs(sets, scheme)
+    for end in "ab":
+        named = classes.select(F.col("node").alias(f"node_{end}"), F.struct("*").alias(end))
+        pairs = pairs.join(broadcast_if_small(named), f"node_{end}")
+    pairs = materialize(pairs)
+
+    both_ways = F.stack(F.lit(2), "node_a", "b.copies", "node_b", "a.copies")
+    partners = pairs.select(both_ways.alias("node", "rows")).groupBy("node").agg(F.sum("rows"))
+    counted = classes.join(partners.toDF("node", "partners"), "node", "left").withColumn(
+        "n_links", F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
+    )
+    in_order = F.array_sort(F.array("a.class_id", "b.class_id"))
+    return JaccardJoin(
+        members.join(counted, "fingerprint", "left").select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("class_id", "doc_id").alias("class_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        ),
+        pairs.select(
+            in_order[0].alias("class_a"),
+            in_order[1].alias("class_b"),
+            "overlap",
+            "union",
+            (F.col("overlap") / F.col("union")).alias("jaccard"),
+        ),
+    )
+
+
 def near_duplicates(
     docs: DataFrame, width: int = 5, scheme: PrefixScheme = PrefixScheme(), quota: int = 1024
 ) -> DataFrame:
@@ -54,20 +116,27 @@ def drop_near_duplicates(
     return joined.where(finding.isNull()).union(repeated).drop(name)
 
 
-def _with_components(docs: DataFrame, width: int, scheme: PrefixScheme, quota: int) -> DataFrame:
-    if width < 1 or quota < 1:
-        raise ValueError("width and quota must be at least 1")
+def _identity() -> Column:
+    """Orders rows by id, those without one last, and then by text."""
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash")
+
+
+def _classify(
+    docs: DataFrame, width: int, scheme: PrefixScheme
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored tables of the rows, of their classes, and of the sets that may have a partner."""
+    if width < 1:
+        raise ValueError("width must be at least 1")
     prepare_workers(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     summarized = docs.withColumns({"text_hash": text_hash(), "set": set_summary(width)})
     members = materialize(summarized.select("doc_id", "text_hash", "set.*"))
 
-    identity = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_hash")
     near_each_other = (size_class(F.col("size")), "least", "fingerprint")
     classes = materialize(
         members.where(F.col("size") > 0)
         .groupBy("fingerprint", "size", "least")
-        .agg(F.min(identity).alias("first"))
+        .agg(F.min(_identity()).alias("first"))
         .orderBy(*near_each_other)
         .select("fingerprint", "size", "first", F.monotonically_increasing_id().alias("node"))
     )
@@ -76,14 +145,20 @@ def _with_components(docs: DataFrame, width: int, scheme: PrefixScheme, quota: i
     )
     texts, contender = join_back(docs, contenders, "inner")
     sets = texts.select(contender["node"].alias("node"), token_set(width).alias("tokens"))
-    groups = similar_groups(materialize(sets.dropDuplicates(["node"])), scheme, quota)
+    return members, classes, materialize(sets.dropDuplicates(["node"]))
 
+
+def _with_components(docs: DataFrame, width: int, scheme: PrefixScheme, quota: int) -> DataFrame:
+    if quota < 1:
+        raise ValueError("quota must be at least 1")
+    members, classes, sets = _classify(docs, width, scheme)
+    groups = similar_groups(sets, scheme, quota)
     grouped = classes.join(broadcast_if_small(groups), "node", "left").select(
         "fingerprint", "first", F.coalesce("group", "node").alias("group")
     )
     firsts = grouped.groupBy("group").agg(F.min("first").alias("first"))
     components = join_groups(grouped.drop("first"), firsts, "group")
-    first = F.coalesce("first", identity)
+    first = F.coalesce("first", _identity())
     return members.join(components, "fingerprint", "left").withColumns(
         {"component_id": first["doc_id"], "is_first_text": first["text_hash"] == F.col("text_hash")}
     )

@@ -1,17 +1,18 @@
-"""The connected components of an exact similarity join of token sets.
+"""An exact similarity join of token sets: its links, or only their connected components.
 
-Sets that share a signature of `prefixes` are candidates, but a crowd of near copies must not be
-compared pair by pair. So every signature first ties its sets to one hub. After that, only sets in
+Sets that share a signature of `prefixes` are candidates. For components, a crowd of near copies is
+not compared pair by pair: every signature first ties its sets to one hub. After that, only sets in
 different *groups* (the components found so far) are paired, under a quota that keeps each pass
 linear. The quota grows until every signature has been worked through, so no link is lost.
 """
 
+import math
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from lendlens.llm import arrays
@@ -28,6 +29,7 @@ _BLOCK_TOKEN_BITS, _BLOCK_SET_BITS = 19, 8
 _SIGNATURES = pa.list_(pa.struct([("signature", pa.int64()), ("cap", pa.int64())]))
 _SIDE = ("node", "size", "group")
 _PAIR = ("node_a", "node_b", "group_a", "group_b")
+_LINK = ("node_a", "node_b", "overlap", "union")
 
 
 def size_class(size: Column) -> Column:
@@ -35,6 +37,22 @@ def size_class(size: Column) -> Column:
     return F.length(F.bin(size))
 
 
+def similar_pairs(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """Every link once: `node_a`, the greater `node_b`, and the sizes of `overlap` and `union`.
+
+    `sets` is as for `similar_groups`. No task holds more than a cell of candidates or a tile.
+    """
+    sets = materialize(_by_frequency(sets))
+    entries = _entries(sets, scheme).withColumn("group", F.col("node"))
+    contested = entries.join(broadcast_if_small(materialize(_contests(entries))), "signature")
+
+    def verify(tile_pairs: pa.Table, tile_sets: pa.Table) -> pa.Table:
+        return _links_of_tile(tile_pairs, tile_sets, scheme)
+
+    tiles = _tiles(_pairs_across_groups(contested, quota=math.inf), sets)
+    return tiles.applyInArrow(verify, ", ".join(f"{name} long" for name in _LINK))
+
+
 def similar_groups(sets: DataFrame, scheme: PrefixScheme, quota: int) -> DataFrame:
     """The `group` of every `node` that is not the least of its component; `group` is that least.
 
@@ -141,7 +159,7 @@ def _contests(entries: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_across_groups(entries: DataFrame, quota: int) -> DataFrame:
+def _pairs_across_groups(entries: DataFrame, quota: float) -> DataFrame:
     """Pair outsiders with all sets of other groups, or with a share where they exceed the quota.
 
     The leader's members never meet each other, and a large signature is spread over a grid.
@@ -170,7 +188,17 @@ def _pairs_across_groups(entries: DataFrame, quota: int) -> DataFrame:
 
 
 def _merged_groups(candidates: DataFrame, sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """Verify candidates: for each group that they join to a lesser one, as `node`, its new `group`.
+    """Verify candidates: each group that they join to a lesser one, as `node`, and its `group`."""
+
+    def verify(tile_pairs: pa.Table, tile_sets: pa.Table) -> pa.Table:
+        return _merges_of_tile(tile_pairs, tile_sets, scheme)
+
+    links = _tiles(candidates, sets).applyInArrow(verify, "group long, joins long")
+    return connected_components(links).withColumnRenamed("root", "group")
+
+
+def _tiles(candidates: DataFrame, sets: DataFrame) -> PandasCogroupedOps:
+    """The distinct candidates by tile, beside the sets that they name.
 
     A set is sent once to each tile that needs it, however many of the tile's pairs it is in.
     """
@@ -185,13 +213,7 @@ def _merged_groups(candidates: DataFrame, sets: DataFrame, scheme: PrefixScheme)
         .distinct()
         .join(sets.select("node", "size", F.col("shared.token").alias("tokens")), "node")
     )
-
-    def verify(tile_pairs: pa.Table, tile_sets: pa.Table) -> pa.Table:
-        return _verify_tile(tile_pairs, tile_sets, scheme)
-
-    tiles = pairs.groupBy("tile").cogroup(supplied.groupBy("tile"))
-    links = tiles.applyInArrow(verify, "group long, joins long")
-    return connected_components(links).withColumnRenamed("root", "group")
+    return pairs.groupBy("tile").cogroup(supplied.groupBy("tile"))
 
 
 def _block(side: Column) -> tuple[Column, Column]:
@@ -201,11 +223,26 @@ def _block(side: Column) -> tuple[Column, Column]:
     return bits, F.floor(side["node"] / run)
 
 
-def _verify_tile(pairs: pa.Table, sets: pa.Table, scheme: PrefixScheme) -> pa.Table:
-    """Count each pair's overlap, unless earlier pairs have already joined its two groups."""
+def _sizes_and_tokens(sets: pa.Table) -> tuple[dict[int, int], dict[int, np.ndarray]]:
     nodes = sets["node"].to_pylist()
-    sizes = dict(zip(nodes, sets["size"].to_pylist()))
     tokens = {node: row.values.to_numpy() for node, row in zip(nodes, sets["tokens"])}
+    return dict(zip(nodes, sets["size"].to_pylist())), tokens
+
+
+def _links_of_tile(pairs: pa.Table, sets: pa.Table, scheme: PrefixScheme) -> pa.Table:
+    """Count each pair's overlap, and keep the pairs that are similar enough."""
+    sizes, tokens = _sizes_and_tokens(sets)
+    links = []
+    for a, b in zip(pairs["node_a"].to_pylist(), pairs["node_b"].to_pylist()):
+        overlap = len(np.intersect1d(tokens[a], tokens[b], assume_unique=True))
+        if scheme.links(overlap, sizes[a], sizes[b]):
+            links.append((a, b, overlap, sizes[a] + sizes[b] - overlap))
+    return pa.table(list(np.array(links, np.int64).reshape(-1, len(_LINK)).T), _LINK)
+
+
+def _merges_of_tile(pairs: pa.Table, sets: pa.Table, scheme: PrefixScheme) -> pa.Table:
+    """Count each pair's overlap, unless earlier pairs have already joined its two groups."""
+    sizes, tokens = _sizes_and_tokens(sets)
     parents: dict[int, int] = {}
     root = partial(_root, parents)
     for a, b, *groups in zip(*(pairs[name].to_numpy().tolist() for name in _PAIR)):

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from lendlens.llm import set_join
-from lendlens.llm.jaccard import drop_near_duplicates, near_duplicates
+from lendlens.llm.jaccard import drop_near_duplicates, jaccard_join, near_duplicates
 from lendlens.llm.prefixes import PrefixScheme
 from lendlens.llm.shingles import isolated_texts
 from lendlens.sources.scratch import materialize
@@ -14,11 +14,16 @@ from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, WORD, documents, prose, with_clashing_columns
 
 
-def by_all_pairs(texts: list[str | None], width: int = 5, pct: int = 80) -> list[tuple]:
+def shingled(texts: list[str | None], width: int) -> list[set]:
     sets = []
     for words in (re.findall(WORD.encode(), (text or "").encode().lower()) for text in texts):
         starts = range(max(len(words) - width + 1, bool(words)))
         sets.append({tuple(words[start : start + width]) for start in starts})
+    return sets
+
+
+def by_all_pairs(texts: list[str | None], width: int = 5, pct: int = 80) -> list[tuple]:
+    sets = shingled(texts, width)
     components = list(range(len(sets)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if (shared := len(a & b)) and 100 * shared >= pct * (len(a) + len(b) - shared):
@@ -92,6 +97,47 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, scheme,
     assert_rows(found.drop("text_hash"), by_all_pairs(texts, width, scheme.similarity_pct))
 
 
+@pytest.mark.parametrize("width, scheme", [(5, PrefixScheme()), (2, PrefixScheme(60, 1, 4))])
+def test_links_and_their_counts_equal_those_of_all_pairs(spark, monkeypatch, width, scheme):
+    monkeypatch.setattr(set_join, "_CELL_SIDE", 8)
+    monkeypatch.setattr(set_join, "_BLOCK_SET_BITS", 4)
+    draw, texts = random.Random(width), [*ODD_TEXTS, *ODD_TEXTS]
+    for seed, words in enumerate([8, 30, 66, 130, 260]):
+        family = [prose(seed + 1, words)]
+        for _ in range(50):
+            family.append(edited(draw.choice(family[:3]), draw.randint(0, 3), draw))
+        texts += family
+    draw.shuffle(texts)
+    sets = shingled(texts, width)
+    classes = [sets.index(tokens) if tokens else n for n, tokens in enumerate(sets)]
+    links, n_links = set(), Counter()
+    for (i, a), (j, b) in combinations(enumerate(sets), 2):
+        overlap = len(a & b)
+        union = len(a) + len(b) - overlap
+        if overlap and 100 * overlap >= scheme.similarity_pct * union:
+            n_links.update([i, j])
+            if a != b:
+                links.add((*sorted([classes[i], classes[j]]), overlap, union, overlap / union))
+
+    found = jaccard_join(with_clashing_columns(documents(spark, texts)), width, scheme)
+    assert len(links) > 500
+    assert_rows(found.links, list(links))
+    assert_rows(found.members, [(n, len(s), classes[n], n_links[n]) for n, s in enumerate(sets)])
+
+
+def test_links_of_rows_that_repeat_or_lack_an_id(spark):
+    long, short, other = numbered(0, 104), numbered(0, 84), numbered(200, 250)
+    doc_ids, texts = zip((7, long), (7, long), (None, short), (7, other), (8, None), (9, ""))
+    members, links = jaccard_join(documents(spark, texts, doc_ids))
+    assert_rows(links, [(7, None, 80, 100, 0.8)])
+    alone = [(7, 46, 7, 0), (8, 0, 8, 0), (9, 0, 9, 0)]
+    assert_rows(members, [(7, 100, 7, 2), (7, 100, 7, 2), (None, 80, None, 2), *alone])
+
+
+def test_an_empty_table_has_no_members_and_no_links(spark):
+    assert all(table.isEmpty() for table in jaccard_join(documents(spark, [])))
+
+
 def test_the_threshold_is_included_and_links_form_chains(spark):
     chain = [numbered(5000 + 10 * step, 5104 + 10 * step) for step in reversed(range(20))]
     texts = [numbered(0, 104), numbered(0, 84), numbered(200, 304), numbered(200, 283), *chain]
