@@ -5,11 +5,13 @@ number of edges never grows, a chain of n nodes takes about log n steps, and no
 node's neighbours in one place.
 """
 
+from itertools import repeat
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.operators.joins import join_groups
-from lendlens.sources.scratch import materialize
+from lendlens.sources.scratch import materialize, materialize_steps
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,9 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     high, low = F.greatest(*links.columns), F.least(*links.columns)
     edges = links.where(high != low).select(high.alias("node"), low.alias("root"))
     edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    if _are_stars(edges):
+        return edges
+    return materialize_steps(edges, repeat(lambda last: _small_star(_large_star(last))), _are_stars)
 
 
 def with_component(nodes: DataFrame, links: DataFrame, node_id: str) -> DataFrame:

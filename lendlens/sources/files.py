@@ -66,12 +66,20 @@ class Folder:
         """Make a folder, with its parents, unless it is there."""
         self._fs.mkdirs(self._resolve(name))
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a folder with a new name that lasts until the application ends; its location."""
-        name = f"{prefix}-{uuid4().hex}"
-        self.make_folder(name)
-        self._fs.deleteOnExit(self._resolve(name))
-        return self.path(name)
-
     def _resolve(self, name: str):
         return self._new_path(self.path(name))
+
+
+class TemporaryFolder(Folder):
+    """A folder made under a new name. It lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/lendlens-{uuid4().hex}")
+        self._itself = self._new_path(self.location)
+        self._fs.mkdirs(self._itself)
+        self._fs.deleteOnExit(self._itself)
+
+    def discard(self) -> None:
+        """Remove the folder now, with all that was written to it."""
+        if self._fs.delete(self._itself, True):
+            self._fs.cancelDeleteOnExit(self._itself)

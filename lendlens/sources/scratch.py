@@ -1,12 +1,16 @@
 """Intermediate results, kept where every executor can read them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlens.sources.files import Folder
+from lendlens.sources.files import TemporaryFolder
+
+# The tables that the running chain of `materialize_steps` holds, the oldest first.
+_step_tables: ContextVar[list[TemporaryFolder]] = ContextVar("step_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one. It is removed when the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary("lendlens")
+    return TemporaryFolder(spark, shared_folder(spark)).location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,9 +37,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, so a join broadcasts it when it is small and shuffles it when it is not.
     """
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _step_tables.get([]).append(folder)
+    rows.write.parquet(folder.path("rows"))
+    return spark.read.schema(rows.schema).parquet(folder.path("rows"))
+
+
+def materialize_steps(
+    rows: DataFrame,
+    steps: Iterable[Callable[[DataFrame], DataFrame]],
+    until: Callable[[DataFrame], bool] = lambda rows: False,
+) -> DataFrame:
+    """Pass `rows` through the steps, storing each result; the last, or the first to meet `until`.
+
+    Once a result is stored, the one before it is removed, as is whatever the step materialized on
+    the way. A chain of any length so needs the room of one step. The given rows are left alone.
+    """
+    latest: list[TemporaryFolder] = []
+    for step in steps:
+        tables = latest.copy()
+        outer = _step_tables.set(tables)
+        try:
+            rows = materialize(step(rows))
+        finally:
+            _step_tables.reset(outer)
+        latest = [tables.pop()]
+        for spent in tables:
+            spent.discard()
+        if until(rows):
+            break
+    _step_tables.get([]).extend(latest)
+    return rows
 
 
 @contextmanager
