@@ -4,6 +4,8 @@ A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder. It wor
 stage before it kept, and all but the last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from lendlens.llm.pii import mask_pii
 from lendlens.llm.quality import keep_good_quality
 from lendlens.llm.queries import toxicity_model, training_pieces
 from lendlens.llm.toxicity import keep_non_toxic
-from lendlens.sources.scratch import materialize
+from lendlens.sources.scratch import materialize_steps
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +56,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, writing each result as Parquet to the shared folder.
 
-    An empty table, or one that a stage empties, gives no rows.
+    A result is removed once the next is written, so the folder holds two at most. An empty table,
+    or one that a stage empties, gives no rows.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return materialize_steps(read_table(spark, sf_dir, "documents"), steps)

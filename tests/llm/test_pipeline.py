@@ -1,7 +1,8 @@
 """The insult and the e-mail address here are made up for the tests."""
 
 import corpus_pipeline
-from lendlens.sources.scratch import materialize
+from lendlens.sources.files import Folder
+from lendlens.sources.scratch import materialize, shared_folder
 from tests.compare import assert_rows
 from tests.llm.corpora import document_rows, prose, table, with_clashing_columns, write_corpus
 
@@ -34,9 +35,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_rows(corpus_pipeline.pack(spark, docs, folder).where("piece = 0").select("doc_id"), left)
 
 
-def test_a_run_packs_the_documents_that_pass_every_stage(spark, tmp_path):
+def test_a_run_packs_the_documents_that_pass_every_stage_and_stores_only_them(spark, tmp_path):
+    shared = Folder(spark, shared_folder(spark))
+    tables_before = len(shared.glob("*/rows"))
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=ROWS)).collect()
     assert {piece.doc_id for piece in pieces} == {*range(len(CLEAN)), 104, 106}
+    assert len(shared.glob("*/rows")) == tables_before + 1
+    assert shared.glob("*/lendlens-*.zip"), "executors that start later still need the code"
 
 
 def test_a_run_on_empty_tables_has_no_pieces(spark, tmp_path):
