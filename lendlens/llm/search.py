@@ -5,7 +5,8 @@ Each dimension is a term, or two where values can be negative: a negative weight
 block's minimum as a positive one is by its maximum.
 
 Vectors are hashed into shards and queries into batches, both of bounded size. One task searches one
-shard for one batch, and Spark merges the shards' results.
+shard for one batch, and Spark merges the shards' results. Every shard is sent to every batch, so
+both are made as large as a task can hold.
 """
 
 import math
@@ -24,6 +25,10 @@ _BLOCKS = "shard int, ids array<long>, forward array<long>, maxima array<long>,
 _LONG = np.iinfo(np.int64)
 # Marks a place in a result that is not filled yet. Real scores are clipped to lie above it.
 _UNFILLED = _LONG.min
+# A shard or a batch has at most so many vectors, and so many components in all (32 MB).
+_SIDE_VECTORS, _SIDE_COMPONENTS = 2**16, 2**22
+# The queries of a batch whose bounds and matches are in memory together.
+_QUERIES_AT_ONCE = 2048
 
 
 def quantize(embeddings: DataFrame, scale: float = 64) -> DataFrame:
@@ -42,8 +47,8 @@ def top_k_search(
     queries: DataFrame,
     k: int = 20,
     block_size: int = 64,
-    shard_size: int = 8192,
-    batch_size: int = 2048,
+    shard_size: int | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Each query's `k` highest scores: `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -53,16 +58,17 @@ def top_k_search(
 
     Rows with a null id or vector take no part, and a repeated row counts once. Of different queries
     with one id, the least vector is used. Missing or null components are 0. A score beyond 64 bits
-    is clipped to them. The three sizes change speed and memory, never the result.
+    is clipped to them. The three sizes change speed and memory, never the result; those left
+    out follow from the number and width of the vectors.
     """
-    if min(k, block_size, shard_size, batch_size) < 1:
+    if any(size is not None and size < 1 for size in (k, block_size, shard_size, batch_size)):
         raise ValueError("k and all sizes must be at least 1")
     spark = vectors.sparkSession
     prepare_workers(spark)
     vectors = _usable(vectors)
     queries = materialize(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    shards = max(math.ceil(vectors.count() / shard_size), 1)
-    batches = max(math.ceil(queries.count() / batch_size), 1)
+    batches = _parts(queries, batch_size)
+    shards = _parts(vectors, shard_size, wanted=math.ceil(shuffle_partitions(spark) / batches))
 
     def build(rows: pa.Table) -> pa.Table:
         return build_blocks(rows, block_size)
@@ -143,6 +149,17 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
 
 
+def _parts(rows: DataFrame, size: int | None, wanted: int = 1) -> int:
+    """How many parts of `size` vectors the rows make; without a size, of as many as fit a task.
+
+    To keep `wanted` tasks busy, parts may shrink to an eighth of what fits.
+    """
+    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    fitting = min(_SIDE_VECTORS, _SIDE_COMPONENTS / (width or 1))
+    size = size or min(max(count / wanted, fitting / 8), fitting)
+    return max(math.ceil(count / math.ceil(size)), 1)
+
+
 def _hashed_into(groups: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups)).cast("int")
 
@@ -179,11 +196,14 @@ def _search_shard(blocks: pa.Table, batch: pa.Table, k: int) -> pa.Table:
     names = ["query_id", "vec_id", "score"]
     if not len(blocks) or not len(batch):
         return pa.table([pa.array([], pa.int64())] * 3, names)
-    query_ids = batch["vec_id"].to_numpy()
-    search = BlockSearch(blocks, query_ids, batch["vector"].combine_chunks(), k)
-    search.run()
-    filled = np.nonzero(search.scores != _UNFILLED)
-    return pa.table([query_ids[filled[0]], search.ids[filled], search.scores[filled]], names)
+    found = []
+    for queries in batch.combine_chunks().to_batches(_QUERIES_AT_ONCE):
+        query_ids = queries["vec_id"].to_numpy()
+        search = BlockSearch(blocks, query_ids, queries["vector"], k)
+        search.run()
+        filled = np.nonzero(search.scores != _UNFILLED)
+        found.append([query_ids[filled[0]], search.ids[filled], search.scores[filled]])
+    return pa.concat_tables(pa.table(columns, names) for columns in found)
 
 
 def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
