@@ -99,14 +99,15 @@ class BlockSearch:
 
     def __init__(self, blocks: pa.Table, query_ids: np.ndarray, weights: pa.Array, k: int):
         maxima, minima = (_matrix(blocks[name].combine_chunks()) for name in ("maxima", "minima"))
-        self._weights = _matrix(weights, maxima.shape[1])
+        extremes, whole_weights = np.hstack([maxima, minima]), _matrix(weights, maxima.shape[1])
+        self._weights = whole_weights.astype(_exact_type(whole_weights, extremes))
         self._query_ids = query_ids
         self._blocks = [
             (ids.values.to_numpy(), forward.values.to_numpy().reshape(len(ids), -1))
             for ids, forward in zip(blocks["ids"], blocks["forward"])
         ]
         signed = np.hstack([self._weights.clip(min=0), self._weights.clip(max=0)])
-        self._bounds = _products(signed, np.hstack([maxima, minima]))
+        self._bounds = _products(signed, extremes)
         self.scores = np.full((len(query_ids), k), _UNFILLED)
         self.ids = np.zeros_like(self.scores)
         self.blocks_scored = 0
@@ -131,10 +132,10 @@ class BlockSearch:
         """The queries, scores and ids, in three rows, of all matches that beat a k-th best."""
         ids, forward = self._blocks[block]
         scores = _products(self._weights[queries], forward)
-        kth_score, kth_id = self.scores[queries, -1:], self.ids[queries, -1:]
-        better = (scores > kth_score) | ((scores == kth_score) & (ids < kth_id))
-        row, column = np.nonzero(better & (ids != self._query_ids[queries, None]))
-        return np.stack([queries[row], scores[row, column], ids[column]])
+        row, column = np.divmod(np.flatnonzero(scores >= self.scores[queries, -1:]), len(ids))
+        query, score, vec_id = matches = np.stack([queries[row], scores[row, column], ids[column]])
+        better = (score > self.scores[query, -1]) | (vec_id < self.ids[query, -1])
+        return matches[:, better & (vec_id != self._query_ids[query])]
 
     def _keep_best(self, matches: list[np.ndarray]) -> None:
         size, k = self.scores.shape
@@ -208,16 +209,21 @@ def _search_shard(blocks: pa.Table, batch: pa.Table, k: int) -> pa.Table:
 
 def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     """Vectors as rows, padded with zeros or cut to `width`; by default as wide as the longest."""
-    bounds = arrays.list_bounds(vectors)
-    matrix = np.zeros((len(vectors), max(np.diff(bounds).max(), width or 1)), np.int64)
-    matrix[arrays.row_numbers(bounds), arrays.places(bounds)] = vectors.flatten().fill_null(0)
+    lengths = np.diff(arrays.list_bounds(vectors))
+    matrix = np.zeros((len(vectors), max(lengths.max(), width or 1)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().fill_null(0)
     return matrix[:, :width]
 
 
-def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All inner products, exactly: in floating point if that holds them, else as big integers."""
-    a, b = left.astype(np.float64), right.astype(np.float64)
-    if np.abs(a).max() * np.abs(b).max() * a.shape[1] < 2**53:
-        return (a @ b.T).astype(np.int64)
-    exact = left.astype(object) @ right.astype(object).T
-    return exact.clip(-_LONG.max, _LONG.max).astype(np.int64)
+def _exact_type(weights: np.ndarray, extremes: np.ndarray) -> type:
+    """Floating point if that holds every score within these extremes, else big integers."""
+    weight, value = (np.abs(matrix.astype(np.float64)).max() for matrix in (weights, extremes))
+    return np.float64 if weight * value * weights.shape[1] < 2**53 else object
+
+
+def _products(weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """All inner products, worked out in the type of the weights and clipped to 64 bits."""
+    products = weights @ vectors.astype(weights.dtype).T
+    if products.dtype == object:
+        products = products.clip(-_LONG.max, _LONG.max)
+    return products.astype(np.int64)
