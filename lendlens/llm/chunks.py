@@ -17,6 +17,8 @@ from lendlens.llm.arrays import Parts, byte_table
 MEMO_BYTES = 24 * 2**20
 
 _NOTHING_KNOWN = pa.record_batch([[], []], pa.schema({"chunk": pa.string(), "packed": pa.binary()}))
+# What an entry takes beside its contents: one offset in each of the two arrays.
+_ENTRY_BYTES = 8
 _WHITE_SPACE = string.whitespace.encode()
 # The first bytes of the UTF-8 forms of all other Unicode white space.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -56,13 +58,13 @@ class Chunker:
 class Memo:
     """Remembers the numbers, packed as bytes of `dtype`, that `encode` gives for each chunk.
 
-    It is two Arrow arrays, which take a quarter of the memory of a dictionary. It starts afresh
-    when they hold `MEMO_BYTES`, which costs time and changes no result.
+    It is two Arrow arrays, which take a quarter of the memory of a dictionary. When they hold
+    `MEMO_BYTES`, the least used quarter is forgotten, which costs time and changes no result.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], dtype: np.dtype | str):
         self._encode, self._dtype = encode, np.dtype(dtype)
-        self._known = _NOTHING_KNOWN
+        self._known, self._uses = _NOTHING_KNOWN, np.zeros(0, np.float32)
 
     def expand(self, chunks: Parts) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all chunks in the order of the texts, and their bounds chunk by chunk."""
@@ -71,7 +73,9 @@ class Memo:
         return data.view(self._dtype), bounds // self._dtype.itemsize
 
     def _look_up(self, chunks: pa.Array) -> pa.Array:
-        known = self._known if self._known.nbytes <= MEMO_BYTES else _NOTHING_KNOWN
+        if self._known.nbytes > MEMO_BYTES:
+            self._make_room()
+        known = self._known
         # The memo probes the chunks, so that the hash table is built on the smaller side.
         wanted = pc.index_in(known["chunk"], value_set=chunks)
         rows = np.full(len(chunks), -1)
@@ -81,4 +85,13 @@ class Memo:
         new = chunks.take(missing)
         packed = list(self._encode(arrays.python_values(new)))
         self._known = pa.concat_batches([known, pa.record_batch([new, packed], known.schema)])
+        self._uses = np.pad(self._uses, (0, len(missing)))
+        self._uses[rows] += 1
         return self._known["packed"].take(rows)
+
+    def _make_room(self) -> None:
+        """Keep the most used entries. Their uses fade, so the memo follows a change of language."""
+        sizes = sum(pc.binary_length(column).to_numpy() for column in self._known.columns)
+        by_use = np.argsort(-self._uses, kind="stable")
+        kept = by_use[np.cumsum(sizes[by_use] + _ENTRY_BYTES) <= 0.75 * MEMO_BYTES]
+        self._known, self._uses = self._known.take(kept), 0.75 * self._uses[kept]
