@@ -59,7 +59,7 @@ def add_one_scores(
     """
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     short = counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-    common = share(docs.sparkSession, _most_frequent(short, common_words).toArrow())
+    common = share(docs.sparkSession, most_frequent(short, common_words).toArrow())
 
     @F.arrow_udf("n_tokens long, n_common long, log_counts double, others array<string>")
     def look_up_common(texts: pa.Array) -> pa.Array:
@@ -88,8 +88,8 @@ def add_one_scores(
     )
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` words: those above a count that is read off a histogram of 256 steps."""
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows: those above a count that is read off a histogram of 256 steps."""
     step = F.floor(4 * F.log2("count"))
     taken = 0
     for level, words in sorted(counts.groupBy(step).count().collect(), reverse=True):
