@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.jobs.daily import remember_history
+from lendlens.operators.cells import cell_totals
 from lendlens.operators.labels import relabel, spelling_corrections
-from lendlens.operators.totals import counted_totals, grouped_totals, packed, pooled, side_by_side
+from lendlens.operators.totals import counted_totals, grouped_totals, pooled, side_by_side
 from lendlens.period import RUN_YEAR
 from lendlens.sources.warehouse import Warehouse
 from lendlens.tables import (
-    CELL,
     FACT_TABLES,
     FACTS_CURRENT,
     FACTS_HISTORY,
@@ -54,10 +54,9 @@ def compact_history(warehouse: Warehouse) -> None:
     """
     version = warehouse.version(FACTS_HISTORY)
     history = warehouse.read(FACTS_HISTORY, version).withColumn("source_rows", F.lit(1))
-    cells = grouped_totals(packed(history, CELL, "cell"), ["cell"], _COMPACTED)
     warehouse.replace(
         FACTS_HISTORY,
-        cells.select("cell.*", *_COMPACTED),
+        cell_totals(history, _COMPACTED),
         after=version,
         check=lambda compacted: check_yearly_totals(history, compacted),
     )
