Shuffle each record once in stream_current_snapshot

Symptom: stream_current_snapshot shuffled 652 MB for 22 MB of feed records (1.7 million rows).
Evidence: Every batch and the final read shuffled the same wide rows twice, by cell and date for the sums and by cell for the window; summing first took a batch only from 563,886 to 558,735 rows.
Fix: Shuffle by cell once and take the sums in the window's own sort. Cells with thousands of records are found first and summed where they lie, so a hot cell cannot fill one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 900 -> 940 s, shuffle 6.58 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.91 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4514 -> 3110 s, shuffle 34.79 -> 18.56 GB, spill 16.30 -> 6.56 GB, read 4.83 -> 7.03 GB, longest task 58 -> 51 s, peak JVM execution memory of a task 1611 -> 1611 MB; with hot keys, at 1 GB of input CPU 780 -> 877 s, shuffle 6.93 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.94 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -1,11 +1,11 @@
 """What changes from one snapshot to the next.
 
 A *snapshot* is all good records of one `cutoff_date` and restates the whole year to date. The
-functions here take `snapshots`: fact rows with that date, as `good_facts` returns them. Records
-are summed per cell and date before any window, so a window holds one row per snapshot at most.
+functions here take `snapshots`: fact rows with that date, as `good_facts` returns them. A cell with
+very many records is summed per date before any window, so no window holds a large share of them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -17,10 +17,16 @@ from lendlens.functions.text import or_blank
 from lendlens.operators.joins import broadcast_if_small, join_groups
 from lendlens.operators.totals import grouped_totals, packed, pooled, side_by_side
 from lendlens.plans.feed import good_facts
+from lendlens.session import shuffle_partitions
 from lendlens.sources.scratch import materialize
 from lendlens.sources.warehouse import Warehouse
 from lendlens.tables import AMOUNT_TOTAL, CELL, FEED_RECORDS, MEASURES, MONTH
 
+# A cell is crowded from about 2,500 records in one snapshot.
+_SAMPLED_SHARE = 0.002
+_SAMPLED_IN_CROWD = 5
+_CROWDS_PER_TASK = 10
+
 
 def snapshot_dates(snapshots: DataFrame) -> list[date]:
     """The dates that have a snapshot, in order: one per day at most."""
@@ -120,13 +126,15 @@ def next_cell_versions(versions: DataFrame, snapshot: DataFrame, day: date) -> D
     )
 
 
-def latest_cells(snapshots: DataFrame) -> DataFrame:
+def latest_cells(snapshots: DataFrame, summed: bool = False) -> DataFrame:
     """Each cell with its sums in the newest snapshot that has it.
 
     Earlier results may be among the rows, which gives the same as the rows that they came from.
+    `summed` says that all rows are such results, which spares the scan for crowded cells.
     """
-    sums = snapshot_cells(snapshots).withColumn("cell_hash", F.xxhash64("cell"))
-    rows = sums.withColumn("is_last", F.lead("cutoff_date").over(_timeline()).isNull())
+    crowds = [] if summed else _crowded_cells(_cell_sample(snapshots))
+    is_last = F.lead("cell_hash").over(_timeline()).isNull()
+    rows = _with_snapshot_sums(snapshots, crowds).withColumn("is_last", is_last)
     return rows.where("is_last").select("cell.*", "cutoff_date", *MEASURES)
 
 
@@ -226,6 +234,44 @@ def _timeline() -> WindowSpec:
     return Window.partitionBy("cell_hash", "cell").orderBy("cutoff_date")
 
 
+def _with_snapshot_sums(snapshots: DataFrame, crowds: Sequence[int]) -> DataFrame:
+    """The rows in the order of `_timeline`, each with the sums of its `cell` and `cutoff_date`.
+
+    A snapshot has about one record per cell, so summing before the shuffle would save nothing and
+    cost a second one. The rows are shuffled once, by cell, and summed in the sort that the windows
+    need anyway. Only the cells whose hashes are in `crowds` are summed first, lest one fill a task.
+    """
+    crowded = F.xxhash64(*CELL).isin(crowds)
+    others = packed(snapshots.where(~crowded), CELL, "cell")
+    summed = snapshot_cells(snapshots.where(crowded))
+    rows = pooled([summed, others.select(summed.columns)]).repartition("cell")
+    same_date = _timeline().rangeBetween(Window.currentRow, Window.currentRow)
+    return rows.withColumn("cell_hash", F.xxhash64("cell")).withColumns(
+        {
+            "borrowers": F.sum("borrowers").over(same_date),
+            "disbursed": F.sum("disbursed").over(same_date).cast(AMOUNT_TOTAL),
+        }
+    )
+
+
+def _cell_sample(snapshots: DataFrame) -> DataFrame:
+    """The `count` of rows per `cutoff_date` and `cell_hash`, which only a few random rows have."""
+    cell_hash = F.when(F.rand(seed=0) < _SAMPLED_SHARE, F.xxhash64(*CELL))
+    return snapshots.withColumn("cell_hash", cell_hash).groupBy("cutoff_date", "cell_hash").count()
+
+
+def _crowded_cells(sample: DataFrame) -> list[int]:
+    """The hashes of the cells that a `_cell_sample` shows to have very many records on one date.
+
+    They steer the plan and never the result. Only the largest are named, a few per shuffle task:
+    any other holds a small part of a task's rows.
+    """
+    crowds = sample.dropna(subset="cell_hash").where(F.col("count") >= _SAMPLED_IN_CROWD)
+    largest = crowds.groupBy("cell_hash").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"))
+    most = _CROWDS_PER_TASK * shuffle_partitions(sample.sparkSession)
+    return [row.cell_hash for row in largest.take(most)]
+
+
 def _dates(snapshots: DataFrame) -> DataFrame:
     """One row: the snapshots' dates in order. The calendar bounds it at one entry per day."""
     days = snapshots.select("cutoff_date").distinct()

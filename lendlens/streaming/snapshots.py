@@ -6,6 +6,7 @@ state store.
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +38,7 @@ def track_cells(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
     def write(batch: DataFrame, tag: str) -> None:
         if warehouse.version(LATEST_CELLS).tag != tag:
             warehouse.append(LATEST_CELLS, latest_cells(batch), tag=tag)
-        compact(warehouse, LATEST_CELLS, latest_cells)
+        compact(warehouse, LATEST_CELLS, partial(latest_cells, summed=True))
 
     return for_each_batch(warehouse, LATEST_CELLS.name, good_facts(records), write)
 
@@ -46,7 +47,7 @@ def tracked_cells(warehouse: Warehouse) -> DataFrame:
     """The cells that `track_cells` has stored; those the newest snapshot lacks are `withdrawn`."""
     stored = warehouse.read(LATEST_CELLS)
     withdrawn = F.col("cutoff_date") < stored.agg(F.max("cutoff_date")).scalar()
-    return latest_cells(stored).withColumn("withdrawn", withdrawn)
+    return latest_cells(stored, summed=True).withColumn("withdrawn", withdrawn)
 
 
 def watch_restatements(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
