Write label_standardization's fact tables without sorting them

Symptom: label_standardization spills on large fact tables, and already held 470 MB in one task on 4.5 million rows.
Evidence: The peak was in the rewrite of the history, where Spark sorted every full-width row of a task by year just to write one year's folder at a time.
Fix: For the two rewrites a task keeps a file open per year and streams its rows into them, as sessions from build_session already do. The caller's setting is restored afterwards.
Effect: at 1 GB of input CPU 854 -> 916 s, shuffle 0.05 -> 0.05 GB, spill 2.71 -> 0.00 GB, read 1.20 -> 1.17 GB, longest task 42 -> 43 s, peak JVM execution memory of a task 1145 -> 407 MB; at 6 GB of input CPU 3935 -> 3631 s, shuffle 0.38 -> 0.38 GB, spill 25.20 -> 0.00 GB, read 6.85 -> 6.85 GB, longest task 55 -> 43 s, peak JVM execution memory of a task 1544 -> 503 MB; with hot keys, at 1 GB of input CPU 990 -> 1040 s, shuffle 0.04 -> 0.04 GB, spill 2.66 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 1145 -> 407 MB.

@@ -8,6 +8,7 @@ from lendlens.operators.cells import cell_totals
 from lendlens.operators.labels import relabel, spelling_corrections
 from lendlens.operators.totals import counted_totals, grouped_totals, pooled, side_by_side
 from lendlens.period import RUN_YEAR
+from lendlens.session import unsorted_writes
 from lendlens.sources.warehouse import Warehouse
 from lendlens.tables import (
     FACT_TABLES,
@@ -83,8 +84,9 @@ def standardize_labels(warehouse: Warehouse) -> None:
     warehouse.replace(LABEL_CORRECTIONS, spelling_corrections(warehouse.all_facts(), LABELS))
     corrected = relabel(warehouse.read(LABEL_CORRECTIONS))
     remember_history(warehouse)
-    for table in FACT_TABLES:
-        warehouse.update(table, corrected)
+    with unsorted_writes(warehouse.spark):
+        for table in FACT_TABLES:
+            warehouse.update(table, corrected)
 
 
 def year_end_archive(spark: SparkSession, data_dir: str, year: int = RUN_YEAR) -> DataFrame:

@@ -1,9 +1,12 @@
 """A Spark session with the settings the library is tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -12,7 +15,7 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task meets only a few years or dates, so it can write them without sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    _OPEN_FILES: "16",
     # Keep a task's sketches, one per province and year, in a hash table.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Recording the Python line of every Column doubles the time it takes to build a plan.
@@ -31,3 +34,18 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """For a block, let tasks write each row straight to its partition's file, whatever the session.
+
+    By default a task first sorts all its rows by partition. Unpacked for that, they take many times
+    the room that they do in Parquet, and spill. A session's own limit of open files is kept.
+    """
+    before = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, before if int(before) > 0 else _SETTINGS[_OPEN_FILES])
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)

@@ -15,9 +15,11 @@ from lendlens.plans.charts import charts_for_every_scope, overlap_free_charts
 from lendlens.sources.scratch import materialize
 from lendlens.sources.warehouse import Warehouse
 from lendlens.tables import FACTS_CURRENT, FACTS_HISTORY, MONTH
-from tests.builders import fact, frame
+from tests.builders import fact, frame, settings_changed
 from tests.compare import assert_rows
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def test_a_year_end_that_stops_between_its_writes_loses_no_row(spark, warehouse_of):
     closed = [fact(borrowers=5)] * 2
@@ -75,6 +77,41 @@ def test_standard_labels_keep_rows_and_sums_and_need_no_second_pass(spark, awkwa
     assert warehouse.read(LABEL_CORRECTIONS).count() == 0
 
 
+def test_standard_labels_are_written_unsorted_in_any_session(spark, warehouse_of, monkeypatch):
+    rows = [fact(loan_year=year, gender=gender) for year in (2022, 2023) for gender in "FFf"]
+    warehouse, plans = warehouse_of(facts_history=rows, facts_current=rows), {}
+    write = warehouse.write_load
+
+    def write_and_keep_plan(table, rows):
+        folders = write(table, rows)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        plans[table] = executions.last().physicalPlanDescription()
+        return folders
+
+    monkeypatch.setattr(warehouse, "write_load", write_and_keep_plan)
+    with settings_changed(spark, {OPEN_FILES: "0"}):
+        standardize_labels(warehouse)
+        assert spark.conf.get(OPEN_FILES) == "0"
+    for table in (FACTS_HISTORY, FACTS_CURRENT):
+        assert "WriteFiles" in plans[table] and "Sort " not in plans[table]
+
+
+@pytest.mark.parametrize("years", [(2022, 2023), range(1990, 2030)], ids=["few", "many"])
+def test_standard_labels_keep_odd_rows_and_their_years(spark, warehouse_of, years):
+    def rows(spelling: str) -> list[dict]:
+        labels = ("F", "F", spelling, None, "", " ")
+        odd = [fact(loan_year=year, gender=label) for label in labels for year in (None, *years)]
+        return odd + [dict.fromkeys(fact())] * 2
+
+    warehouse = warehouse_of(facts_history=rows("f "))
+    with settings_changed(spark, {OPEN_FILES: "0"}):
+        standardize_labels(warehouse)
+    assert_rows(warehouse.facts().history, frame(spark, rows("F")))
+    assert_rows(warehouse.facts().current, [])
+    assert len(warehouse.partitions(FACTS_HISTORY)) == len(years) + 1
+
+
 def test_corrections_too_large_to_broadcast_give_the_same_table(spark):
     facts = frame(spark, [fact(linkage=name) for name in ("A  b", "a b", "a b", "c", None)])
     corrections = materialize(spelling_corrections(facts, ["linkage"]))
