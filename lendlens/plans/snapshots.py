Shuffle each record once in snapshot_version_history

Symptom: snapshot_version_history shuffled 427 MB for 69 MB of input, nearly all of it from 22 MB of feed records.
Evidence: The same 1.66 million wide rows were shuffled by cell and date for the sums (202 MB) and again by cell for the windows (224 MB); summing first removed only 2% of the rows.
Fix: Shuffle by cell once, take the sums in the windows' own sort and join the calendar after the shuffle. The scan that lists the dates also finds hot cells, which are still summed where they lie. snapshot_diff and charts_as_of share this plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 903 -> 855 s, shuffle 4.34 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 604 -> 323 MB; at 6 GB of input CPU 4100 -> 2742 s, shuffle 22.87 -> 12.29 GB, spill 6.26 -> 0.00 GB, read 4.17 -> 4.17 GB, longest task 94 -> 42 s, peak JVM execution memory of a task 1544 -> 323 MB; with hot keys, at 1 GB of input CPU 956 -> 981 s, shuffle 4.28 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 604 -> 403 MB.

@@ -283,14 +283,20 @@ def _year_to_date(snapshots: DataFrame) -> DataFrame:
 
 
 def _cells_with_neighbours(snapshots: DataFrame) -> DataFrame:
-    """Each cell's `sums` per snapshot, beside those of the adjacent snapshots (null if absent)."""
-    calendar = materialize(snapshot_calendar(snapshots))
+    """Each cell's `sums` per snapshot, beside those of the adjacent snapshots (null if absent).
+
+    The sample counts every row under its date, so one scan gives the calendar and the crowds.
+    """
+    sample = materialize(_cell_sample(snapshots))
+    calendar = materialize(snapshot_calendar(sample))
+    timeline = _timeline()
+    is_first_of_date = F.row_number().over(timeline) == F.rank().over(timeline)
     cells = (
-        snapshot_cells(snapshots)
-        .withColumns({"sums": F.struct(*MEASURES), "cell_hash": F.xxhash64("cell")})
+        _with_snapshot_sums(snapshots, _crowded_cells(sample))
+        .withColumns({"sums": F.struct(*MEASURES), "is_first_of_date": is_first_of_date})
+        .where("is_first_of_date")
         .join(broadcast_if_small(calendar), "cutoff_date")
     )
-    timeline = _timeline()
 
     def adjacent(shift: Callable[[str], Column], day: str) -> Column:
         present = shift("cutoff_date").over(timeline) == F.col(day)

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from lendlens.plans.feed import good_facts
-from lendlens.plans.snapshots import latest_cells
+from lendlens.plans.snapshots import cell_changes, cell_versions, latest_cells
 from lendlens.tables import FEED_RECORDS, MEASURES
 from tests.builders import record
 from tests.compare import assert_rows
+from tests.test_plan_shapes import final_plan
 
 FIRST, SECOND, THIRD = (date(2023, 1, day) for day in (10, 11, 15))
 
@@ -90,3 +91,33 @@ def test_the_latest_cells_of_odd_records(snapshots_of):
         ],
     )
     assert_rows(latest_cells(snapshots_of([])), [])
+
+
+@pytest.mark.parametrize("follow", [cell_versions, cell_changes])
+def test_versions_and_changes_take_one_shuffle_and_one_sort(snapshots_of, follow):
+    result = follow(snapshots_of([*steady_records(), record(THIRD)]))
+    assert shuffled_rows(result) == [101]
+    assert final_plan(result).count("\nSort ") == 1
+
+
+def test_a_crowded_cell_reaches_the_versions_as_one_row_per_date(snapshots_of):
+    versions = cell_versions(snapshots_of(crowded_records()))
+    assert shuffled_rows(versions) == [100 + 2, 2]
+    crowd = versions.where("linkage IS NULL").select("valid_from", "valid_to", *MEASURES)
+    assert_rows(crowd, [(FIRST, None, CROWD, 100 * CROWD)])
+
+
+def test_the_versions_of_odd_records(snapshots_of):
+    versions = cell_versions(snapshots_of(odd_records()))
+    assert versions.dtypes[-2:] == [("borrowers", "bigint"), ("disbursed", "decimal(30,2)")]
+    assert_rows(
+        versions.select("linkage", "valid_from", "valid_to", *MEASURES),
+        [
+            ("twice", FIRST, THIRD, 2, 200),
+            ("twice", THIRD, None, -3, 100),
+            (None, FIRST, SECOND, None, None),
+            (None, THIRD, None, None, None),
+            ("", FIRST, SECOND, 1, 100),
+        ],
+    )
+    assert_rows(cell_versions(snapshots_of([])), [])
